@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import models
+from tidemark.operators.estimates import distinct_estimate, frequent_keys, hash_sample, quantiles
 from tidemark.plans import platform as plan
 from tidemark.sources import platform_lines as src
 from tidemark.sources.tables import load
@@ -116,3 +118,55 @@ def user_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_rating_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings folded in line order with floating-point additions."""
     return plan.ordered_rating_fold(plan.rating_deltas(_records(spark, data_dir)))
+
+
+def approx_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Languages with at least 2% of problem submissions, with their counts."""
+    problems = _records(spark, data_dir).where(F.col("kind") == "problem")
+    return frequent_keys(problems, "language", 0.02, "problems_estimate")
+
+
+def approx_distinct_users_per_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions and estimated distinct users per competition."""
+    rows = _records(spark, data_dir).where(F.col("kind") == "competition")
+    return (rows.groupBy("competition_id")
+            .agg(F.count("*").alias("submissions"), distinct_estimate("user_id").alias("users_estimate")))
+
+
+def approx_runtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate runtime median, 90th and 99th percentile per category."""
+    rows = _records(spark, data_dir).where((F.col("kind") == "problem") & (F.col("runtime") > 0))
+    q = (rows.groupBy("category")
+         .agg(F.count("*").alias("n"), quantiles("runtime", [0.5, 0.9, 0.99]).alias("_q")))
+    return q.select("category", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                    F.col("_q")[2].alias("p99"))
+
+
+def sampled_category_pass_rates(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Pass rate per category estimated from a seeded 10% sample of problem submissions."""
+    problems = _records(spark, data_dir).where(F.col("kind") == "problem")
+    sample = hash_sample(problems, "line_id", 0.1, seed)
+    return (sample.groupBy("category")
+            .agg(F.count("*").alias("sampled"), F.count_if(F.col("status") == "Passed").alias("_passed"))
+            .select("category", "sampled", (F.col("_passed") / F.col("sampled")).alias("pass_rate_estimate")))
+
+
+def submission_pass_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted pass probability for held-out problem submissions (line_id divisible by 5).
+
+    Features: target encodings of category, difficulty, language and user over the training
+    rows, and the user's training-row count; never the row's own status or runtime.
+    """
+    labelled = (_records(spark, data_dir)
+                .where((F.col("kind") == "problem") & F.col("status").isin("Passed", "Failed", "TLE"))
+                .select("line_id", "user_id", "category", "difficulty", "language",
+                        (F.col("status") == "Passed").cast("double").alias("y"),
+                        (F.pmod(F.col("line_id"), F.lit(5)) != 0).alias("is_train")))
+    labelled = models.materialize(labelled)
+    prior = models.training_rate(labelled, "y", "is_train")
+    encoded = labelled
+    for key in ("category", "difficulty", "language", "user_id"):
+        encoded = models.target_encode(encoded, key, "y", "is_train", prior)
+    features = ["category_enc", "difficulty_enc", "language_enc", "user_id_enc", "user_id_n"]
+    scored = models.fit_and_score(encoded, features, "y", "is_train", "p_pass")
+    return scored.select("line_id", "p_pass", (F.col("p_pass") >= 0.5).alias("predicted"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import models
+from tidemark.operators.estimates import distinct_estimate, frequent_keys
 from tidemark.plans import requests as plan
 from tidemark.sources import request_log as src
 from tidemark.sources.tables import load
@@ -101,4 +103,39 @@ def approx_distinct_clients_per_endpoint(spark: SparkSession, data_dir: str) ->
     requests = src.request_records(_lines(spark, data_dir))
     return (requests.groupBy("endpoint")
             .agg(F.count("*").alias("requests"),
-                 F.approx_count_distinct("client_id", 0.01).cast("double").alias("clients_estimate")))
+                 distinct_estimate("client_id").alias("clients_estimate")))
+
+
+def approx_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients sending at least 1% of all parsed requests, with their request counts."""
+    requests = src.request_records(_lines(spark, data_dir))
+    return frequent_keys(requests, "client_id", 0.01, "requests_estimate")
+
+
+def request_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted refusal probability for held-out admitted requests (id ending in 0 or 5).
+
+    Features come from the request rows only, never from admission: whether the servers are
+    out, the capacity they imply, the number of logged requests for the same slot and
+    endpoint (load), capacity per unit of load, and a target encoding of the endpoint.
+    """
+    lines = _lines(spark, data_dir)
+    requests = src.request_records(lines)
+    load = requests.groupBy("slot", "endpoint").agg(F.count("*").cast("double").alias("load"))
+    admitted = admitted_from_lines(lines)
+    capacity = F.greatest(F.lit(src.SERVERS) - F.col("servers_down").try_cast("bigint"), F.lit(0)).cast("double")
+    rows = (admitted.join(load, ["slot", "endpoint"], "left")
+            .select("request_id", "endpoint",
+                    (F.col("actual_status") == "500").cast("double").alias("y"),
+                    (~F.col("request_id").rlike("[05]$")).alias("is_train"),
+                    F.col("outage").cast("double").alias("outage"),
+                    capacity.alias("capacity"),
+                    F.log1p(F.col("load")).alias("log_load"),
+                    (capacity / F.col("load")).alias("capacity_per_load")))
+    rows = models.materialize(rows)
+    prior = models.training_rate(rows, "y", "is_train")
+    encoded = models.target_encode(rows, "endpoint", "y", "is_train", prior)
+    features = ["outage", "capacity", "log_load", "capacity_per_load", "endpoint_enc"]
+    scored = models.fit_and_score(encoded, features, "y", "is_train", "p_refused")
+    return scored.select("request_id", "p_refused",
+                         F.when(F.col("p_refused") >= 0.5, "500").otherwise("200").alias("predicted_status"))
