@@ -1,0 +1,87 @@
+"""Idempotent merges into a keyed table kept as versioned Parquet folders.
+
+Layout under the table folder::
+
+    data/run=<version>/     the full table at that version
+    ledger/run=<version>/   ids of every batch merged so far
+    commits/run=<version>/  one row, written last: the version is visible once this exists
+
+A merge reads the newest committed version, skips the batch if its id is in the ledger,
+writes the merged table and ledger as a new version and commits it. Nothing is deleted, so
+a failed merge leaves only an uncommitted folder and can simply be retried. One writer per
+table is assumed (a streaming query's batches run one at a time).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidemark.sources.sinks import RUN, new_run_id, run_path
+
+ADD = "add"
+REPLACE = "replace"
+
+
+class KeyedTable:
+    """Totals keyed by ``keys``; ``values`` are added (``add``) or replaced (``replace``)."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType):
+        self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), list(keys), schema
+        self.values = [f.name for f in schema.fields if f.name not in self.keys]
+
+    def _dir(self, part: str) -> str:
+        return f"{self.path}/{part}"
+
+    def version(self) -> str | None:
+        """The newest committed version, or None for a new table."""
+        try:
+            commits = self.spark.read.parquet(self._dir("commits"))
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+        return commits.agg(F.max(RUN)).first()[0]
+
+    def read(self, version: str | None = None) -> DataFrame:
+        """The table at ``version`` (default: newest); empty for a new table."""
+        version = version or self.version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(run_path(self._dir("data"), version))
+
+    def merged_batches(self, version: str | None = None) -> DataFrame:
+        version = version or self.version()
+        if version is None:
+            return self.spark.createDataFrame([], "batch_id string")
+        return self.spark.read.parquet(run_path(self._dir("ledger"), version))
+
+    def merge(self, delta: DataFrame, batch_id: str, mode: str = ADD) -> bool:
+        """Merge ``delta`` as batch ``batch_id``; return False when it was merged before."""
+        version = self.version()
+        ledger = self.merged_batches(version)
+        if version is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return False
+        current = self.read(version)
+        incoming = delta.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if mode == ADD:
+            merged = (current.unionByName(incoming).groupBy(*self.keys)
+                      .agg(*[F.sum(v).cast(self._type(v)).alias(v) for v in self.values]))
+        elif mode == REPLACE:
+            merged = current.join(incoming.select(*self.keys), self.keys, "left_anti").unionByName(incoming)
+        else:
+            raise ValueError(f"unknown merge mode {mode!r}")
+        sequence = 0 if version is None else int(version.split("-")[0][1:]) + 1
+        new_version = new_run_id(sequence)
+        merged.write.parquet(run_path(self._dir("data"), new_version))
+        ledger.unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id string")) \
+            .write.parquet(run_path(self._dir("ledger"), new_version))
+        self.spark.createDataFrame([(batch_id,)], "batch_id string") \
+            .write.parquet(run_path(self._dir("commits"), new_version))
+        return True
+
+    def _type(self, name: str):
+        return self.schema[name].dataType
