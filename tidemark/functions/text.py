@@ -42,3 +42,15 @@ def whole_number(text: Column) -> Column:
 def token(tokens: Column, index: int) -> Column:
     """Token ``index`` (0-based), or null past the end."""
     return F.get(tokens, index)
+
+
+def evaluate_once(df, *named: Column):
+    """Add columns computed exactly once per row.
+
+    Catalyst pushes filters below projections by substituting the projected expressions, so
+    an expensive column (a tokenisation, a JSON parse) referenced by several later filters
+    and projections would be recomputed for each reference. Computing it inside a one-row
+    generator makes it an output of that generator, which later operators read instead of
+    recomputing.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*named))))

@@ -6,15 +6,17 @@ n-th non-outage row is served exactly when n <= capacity.
 
 Plan, built to survive one group holding a large share of all rows:
 
-1. Non-outage rows are ranked inside (group, salt) sub-groups, so a hot group is spread over
+1. Rows are ranked inside (group, outage, salt) sub-groups, so a hot group is spread over
    ``salt_buckets`` tasks.
 2. A row's rank in its group is at least its rank in its sub-group, and no capacity exceeds
-   ``bound = servers - trunc(min servers_down)``. Rows whose sub-group rank exceeds the bound
-   are refused without further work.
-3. The few remaining rows (at most ``bound x salt_buckets`` per group) are ranked per group; the
-   group's first row is among them, so it fixes the capacity there.
-
-The first window's shuffle is shared by both branches, and no row is joined back.
+   ``bound = servers - trunc(min servers_down)``. Only non-outage rows whose sub-group rank is
+   within the bound can be served; call them survivors.
+3. A second window puts a group's survivors (at most ``bound x salt_buckets`` rows) in one
+   partition and leaves every other row spread by its salt. Among survivors the row number
+   is the rank in the group, and the group's first non-outage row is always a survivor, so
+   its ``servers_down`` fixes the capacity there.
+
+Both windows run in one flow: no branch recomputes the input and no row is joined back.
 """
 
 from __future__ import annotations
@@ -30,44 +32,38 @@ def capacity_of(first_servers_down: Column, servers: int) -> Column:
     return (F.lit(servers) - first_servers_down.try_cast("bigint")).cast("bigint")
 
 
-def capacity_bound_of(rows: DataFrame, down_col: str = "servers_down", servers: int = 3) -> int:
-    """The largest capacity any group of ``rows`` (non-outage rows) can have."""
-    lowest = rows.agg(F.min(down_col).alias("m")).first()["m"]
-    return servers if lowest is None else servers - int(lowest)
+def capacity_bound_of(rows: DataFrame, down_col: str = "servers_down", servers: int = 3) -> Column:
+    """The largest capacity any group of ``rows`` (non-outage rows) can have.
+
+    A scalar subquery: Spark evaluates it once, inside the same query, before the filter
+    that uses it.
+    """
+    lowest = rows.agg(F.min(down_col).alias("m")).scalar()
+    return F.coalesce(capacity_of(lowest, servers), F.lit(servers).cast("bigint"))
 
 
 def admit(rows: DataFrame, group_cols: Sequence[str], order_col: str = "request_id",
           down_col: str = "servers_down", outage_col: str = "outage", servers: int = 3,
           salt_buckets: int = 32, status_col: str = "actual_status",
-          capacity_bound: int | None = None) -> DataFrame:
+          capacity_bound: Column | None = None) -> DataFrame:
     """Add ``status_col`` ('200' served, '500' refused) to every row of ``rows``.
 
     ``order_col`` must be unique within a group; ties would make "first" ambiguous.
-    ``capacity_bound`` must be at least every group's capacity; when not given it is computed
-    from ``rows`` with one small aggregate job. Callers that can bound it from a cheaper
-    input (such as all parsed requests) should pass it.
+    ``capacity_bound`` (a column, usually a scalar subquery) must be at least every group's
+    capacity; by default it comes from ``rows`` themselves. Callers that can bound it from a
+    cheaper input (such as all parsed requests) should pass that instead.
     """
     group = list(group_cols)
-    cols = rows.columns
-    refused = F.lit("500")
-    outages = rows.where(F.col(outage_col)).select(*cols, refused.alias(status_col))
-    candidates = rows.where(~F.col(outage_col))
-
-    bound = capacity_bound
-    if bound is None:
-        bound = capacity_bound_of(candidates, down_col, servers)
-
+    bound = capacity_bound if capacity_bound is not None else capacity_bound_of(
+        rows.where(~F.col(outage_col)), down_col, servers)
     salt = F.pmod(F.xxhash64(order_col), F.lit(salt_buckets))
-    by_sub_group = Window.partitionBy(*group, salt.alias("_salt")).orderBy(order_col)
-    ranked = candidates.withColumn("_sub_rank", F.row_number().over(by_sub_group))
-
-    beyond = (ranked.where(F.col("_sub_rank") > bound)
-              .select(*cols, refused.alias(status_col)))
-
-    by_group = Window.partitionBy(*group).orderBy(order_col)
-    near = ranked.where(F.col("_sub_rank") <= bound)
-    leaders = near.select(*cols, F.row_number().over(by_group).alias("_rank"),
-                          F.first(down_col).over(by_group).alias("_first_down"))
-    status = F.when(F.col("_rank") <= capacity_of(F.col("_first_down"), servers), "200").otherwise(refused)
-    decided = leaders.select(*cols, status.alias(status_col))
-    return outages.unionByName(beyond).unionByName(decided)
+    by_sub_group = Window.partitionBy(*group, outage_col, "_salt").orderBy(order_col)
+    ranked = (rows.withColumn("_salt", salt)
+              .withColumn("_sub_rank", F.row_number().over(by_sub_group)))
+    survivor = ~F.col(outage_col) & (F.col("_sub_rank") <= bound)
+    leaders = Window.partitionBy(*group, "_bucket").orderBy(order_col)
+    staged = ranked.withColumn("_bucket", F.when(survivor, F.lit(-1)).otherwise(F.col("_salt")))
+    decided = (staged.withColumn("_rank", F.row_number().over(leaders))
+               .withColumn("_first_down", F.first(down_col).over(leaders)))
+    served = (F.col("_bucket") == -1) & (F.col("_rank") <= capacity_of(F.col("_first_down"), servers))
+    return decided.select(*rows.columns, F.when(served, "200").otherwise("500").alias(status_col))

@@ -21,12 +21,12 @@ def frequent_keys(df: DataFrame, key: str, share: float, count_col: str = "count
 
     Counts are exact: a grouped count combines map-side, so its cost is one partial row per
     key and task, and the output is the bounded set of keys above the threshold (at most
-    1/share keys). The total is a one-row aggregate compared against each key's count.
+    1/share keys). The total is a scalar subquery compared against each key's count.
     """
     counts = df.groupBy(key).agg(F.count("*").alias(count_col))
-    total = counts.agg(F.sum(count_col).alias("_total"))
-    frequent = counts.join(F.broadcast(total), F.col(count_col) >= F.col("_total") * F.lit(share))
-    return frequent.select(key, F.col(count_col).cast("double").alias(count_col))
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.where(F.col(count_col) >= total * F.lit(share)).select(
+        key, F.col(count_col).cast("double").alias(count_col))
 
 
 def distinct_estimate(col: str, rsd: float = DISTINCT_RSD) -> Column:

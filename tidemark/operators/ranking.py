@@ -2,8 +2,8 @@
 
 None of them sends a whole group, or a whole table, to one task: the best row per group is a
 ``min`` over an ordering struct (combined map-side), top-n uses a window whose rank filter
-Spark turns into a per-partition limit before the shuffle, and extremes are a one-row
-aggregate joined back on the value.
+Spark turns into a per-partition limit before the shuffle, and extremes are a scalar
+subquery compared with each row.
 """
 
 from __future__ import annotations
@@ -51,6 +51,5 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence[str], keys: Sequence[Key
 
 def ties_at_extreme(df: DataFrame, value_col: str, largest: bool = True) -> DataFrame:
     """Rows whose ``value_col`` equals the column's maximum (or minimum), keeping all ties."""
-    extreme = (F.max if largest else F.min)(value_col).alias("_extreme")
-    target = df.agg(extreme)
-    return df.join(F.broadcast(target), F.col(value_col) == F.col("_extreme")).drop("_extreme")
+    extreme = df.agg((F.max if largest else F.min)(value_col)).scalar()
+    return df.where(F.col(value_col) == extreme)

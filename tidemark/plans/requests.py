@@ -7,7 +7,7 @@ capacity). Request ids compare as text, so 'r10' precedes 'r9'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.admission import admit, capacity_bound_of
@@ -51,7 +51,7 @@ def attach_predictions(first: DataFrame, predictions: DataFrame) -> DataFrame:
     return first.join(one_each, "request_id").select(*KEPT, "predicted_status")
 
 
-def admit_requests(paired: DataFrame, capacity_bound: int | None = None,
+def admit_requests(paired: DataFrame, capacity_bound: Column | None = None,
                    servers: int = SERVERS) -> DataFrame:
     """Status 200 or 500 per paired request from its (slot, endpoint) capacity."""
     admitted = admit(paired, ["slot", "endpoint"], servers=servers, capacity_bound=capacity_bound)
@@ -116,6 +116,6 @@ def client_revenue_by_endpoint(priced: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("revenue")))
 
 
-def request_capacity_bound(requests: DataFrame, servers: int = SERVERS) -> int:
+def request_capacity_bound(requests: DataFrame, servers: int = SERVERS) -> Column:
     """An upper bound on any group's capacity, from the parsed requests alone."""
     return capacity_bound_of(requests.where(~F.col("outage")), "servers_down", servers)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import finite_number, space_tokens, strip_ws, token, whole_number
+from tidemark.functions.text import evaluate_once, finite_number, space_tokens, strip_ws, token, whole_number
 
 TOPICS = ("problem", "competition", "solution")
 # A line reading exactly this after stripping is an end marker: it is neither routed nor counted.
@@ -38,9 +38,9 @@ def route_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
 
 
 def _tokenised(lines: DataFrame, text_col: str) -> DataFrame:
-    t = space_tokens(F.col(text_col))
-    return lines.select("line_id", F.col(text_col).alias("_raw"), t.alias("_t"),
-                        F.get(t, 0).alias("kind"), F.size(t).alias("_n"))
+    staged = evaluate_once(lines.select("line_id", F.col(text_col).alias("_raw")),
+                           space_tokens(F.col("_raw")).alias("_t"))
+    return staged.select("line_id", "_raw", "_t", F.get("_t", 0).alias("kind"), F.size("_t").alias("_n"))
 
 
 def _reason() -> Column:

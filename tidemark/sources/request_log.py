@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import finite_number, token, ws_tokens
+from tidemark.functions.text import evaluate_once, finite_number, token, ws_tokens
 
 # Capacity of every (slot, endpoint): a request is an outage when this many servers are down.
 SERVERS = 3
 
 
 def _tokenised(lines: DataFrame) -> DataFrame:
-    tokens = ws_tokens(F.col("line"))
-    staged = lines.select("line_id", "line", tokens.alias("_t"))
+    staged = evaluate_once(lines.select("line_id", "line"), ws_tokens(F.col("line")).alias("_t"))
     n = F.size("_t")
     sd_text = F.when(n == 5, token(F.col("_t"), 4)).otherwise(F.lit("0.0"))
     return staged.select("line_id", "line", "_t", n.alias("_n"), sd_text.alias("_sd_text"))
@@ -27,14 +26,14 @@ def request_records(lines: DataFrame, servers: int = SERVERS) -> DataFrame:
     """Valid request lines: four text tokens plus the numeric ``servers_down`` and ``outage``."""
     t = _tokenised(lines)
     sd = finite_number(F.col("_sd_text"))
-    return (t.where(F.col("_n").isin(4, 5))
+    return (evaluate_once(t.where(F.col("_n").isin(4, 5)), sd.alias("_sd"))
             .select("line_id",
                     token(F.col("_t"), 0).alias("request_id"),
                     token(F.col("_t"), 1).alias("client_id"),
                     token(F.col("_t"), 2).alias("endpoint"),
                     token(F.col("_t"), 3).alias("slot"),
                     F.col("_sd_text").alias("servers_down_text"),
-                    sd.alias("servers_down"))
+                    F.col("_sd").alias("servers_down"))
             .where(F.col("servers_down").isNotNull())
             .withColumn("outage", F.col("servers_down") >= servers))
 
