@@ -3,20 +3,21 @@ import os
 import pytest
 
 from sql_compare import duck, rows_of_spark, rows_of_sql
-from tidemark.queries import medals, platform, reports, requests
+from tidemark.queries import medals, platform, reports, requests, stores
 from tidemark.queries.medals_sql import ORACLES as MEDAL_SQL
 from tidemark.queries.platform_sql import ORACLES as PLATFORM_SQL
 from tidemark.queries.requests_sql import ORACLES as REQUEST_SQL
+from tidemark.queries.stores_sql import ORACLES as STORE_SQL
 
 
 def _query(name):
-    for module in (requests, platform, medals, reports):
+    for module in (requests, platform, medals, stores, reports):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
 
 
-CASES = [(name, _query(name), sql) for oracles in (REQUEST_SQL, PLATFORM_SQL, MEDAL_SQL)
+CASES = [(name, _query(name), sql) for oracles in (REQUEST_SQL, PLATFORM_SQL, MEDAL_SQL, STORE_SQL)
          for name, sql in oracles.items()]
 
 

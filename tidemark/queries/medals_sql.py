@@ -21,8 +21,8 @@ WITH athletes AS (
     FROM athletes a JOIN scored s ON a.id = s.id AND a.sport = s.sport AND a.year = s.year AND a.event = s.event
 ), tally AS (
     SELECT id, name, sport, CAST(sum(points) AS BIGINT) AS total_points,
-           CAST(count_if(medal = 'GOLD') AS BIGINT) AS gold, CAST(count_if(medal = 'SILVER') AS BIGINT) AS silver,
-           CAST(count_if(medal = 'BRONZE') AS BIGINT) AS bronze
+           CAST(count(*) FILTER (WHERE medal = 'GOLD') AS BIGINT) AS gold, CAST(count(*) FILTER (WHERE medal = 'SILVER') AS BIGINT) AS silver,
+           CAST(count(*) FILTER (WHERE medal = 'BRONZE') AS BIGINT) AS bronze
     FROM matched GROUP BY id, name, sport
 ), credited AS (
     SELECT a.country, a.coach_id, c.coach_name, a.id AS athlete_id, a.sport, a.event, a.year, s.medal, s.points
@@ -33,8 +33,8 @@ WITH athletes AS (
     WHERE a.country IN ('CHINA', 'INDIA', 'USA')
 ), coach_tally AS (
     SELECT country, coach_name, coach_id, CAST(sum(points) AS BIGINT) AS total_points,
-           CAST(count_if(medal = 'GOLD') AS BIGINT) AS gold, CAST(count_if(medal = 'SILVER') AS BIGINT) AS silver,
-           CAST(count_if(medal = 'BRONZE') AS BIGINT) AS bronze
+           CAST(count(*) FILTER (WHERE medal = 'GOLD') AS BIGINT) AS gold, CAST(count(*) FILTER (WHERE medal = 'SILVER') AS BIGINT) AS silver,
+           CAST(count(*) FILTER (WHERE medal = 'BRONZE') AS BIGINT) AS bronze
     FROM credited GROUP BY country, coach_name, coach_id
 ), athlete_ranks AS (
     SELECT *, row_number() OVER (PARTITION BY sport ORDER BY total_points DESC, gold DESC, silver DESC, bronze DESC,
@@ -53,8 +53,8 @@ ATHLETE_MEDALS = _STEPS + "SELECT * FROM matched"
 ATHLETE_TALLY = _STEPS + "SELECT * FROM tally"
 ATHLETE_YEAR_TALLY = _STEPS + """
 SELECT id, name, sport, year, CAST(sum(points) AS BIGINT) AS total_points,
-       CAST(count_if(medal = 'GOLD') AS BIGINT) AS gold, CAST(count_if(medal = 'SILVER') AS BIGINT) AS silver,
-       CAST(count_if(medal = 'BRONZE') AS BIGINT) AS bronze
+       CAST(count(*) FILTER (WHERE medal = 'GOLD') AS BIGINT) AS gold, CAST(count(*) FILTER (WHERE medal = 'SILVER') AS BIGINT) AS silver,
+       CAST(count(*) FILTER (WHERE medal = 'BRONZE') AS BIGINT) AS bronze
 FROM matched GROUP BY id, name, sport, year"""
 BEST_ATHLETE_PER_SPORT = _STEPS + """
 SELECT sport, id, name, total_points, gold, silver, bronze FROM athlete_ranks WHERE rank = 1"""
@@ -75,9 +75,9 @@ FROM (SELECT coalesce(list(name ORDER BY sport) FILTER (WHERE name IS NOT NULL),
              AS coaches
       FROM coach_ranks WHERE rank <= 5) c"""
 COUNTRY_MEDAL_TABLE = _STEPS + """
-SELECT country, year, CAST(count_if(medal = 'GOLD') AS BIGINT) AS gold, CAST(count_if(medal = 'SILVER') AS BIGINT) AS silver,
-       CAST(count_if(medal = 'BRONZE') AS BIGINT) AS bronze,
-       CAST(count_if(medal IS NULL OR medal NOT IN ('GOLD', 'SILVER', 'BRONZE')) AS BIGINT) AS other,
+SELECT country, year, CAST(count(*) FILTER (WHERE medal = 'GOLD') AS BIGINT) AS gold, CAST(count(*) FILTER (WHERE medal = 'SILVER') AS BIGINT) AS silver,
+       CAST(count(*) FILTER (WHERE medal = 'BRONZE') AS BIGINT) AS bronze,
+       CAST(count(*) FILTER (WHERE medal IS NULL OR medal NOT IN ('GOLD', 'SILVER', 'BRONZE')) AS BIGINT) AS other,
        CAST(sum(points) AS BIGINT) AS points
 FROM matched GROUP BY country, year"""
 COACHES_IN_MANY_COUNTRIES = _STEPS + """

@@ -69,8 +69,8 @@ WITH msgs AS (
 ), languages AS (
     SELECT language, CAST(count(*) AS BIGINT) AS problems FROM problems GROUP BY language
 ), categories AS (
-    SELECT category, CAST(count_if(status = 'Passed') AS BIGINT) AS passed, CAST(count(*) AS BIGINT) AS total,
-           count_if(status = 'Passed') / count(*) AS pass_rate
+    SELECT category, CAST(count(*) FILTER (WHERE status = 'Passed') AS BIGINT) AS passed, CAST(count(*) AS BIGINT) AS total,
+           count(*) FILTER (WHERE status = 'Passed') / count(*) AS pass_rate
     FROM problems GROUP BY category
 )
 """
@@ -88,16 +88,16 @@ PLATFORM_LINE_REJECTS = _STEPS + "SELECT line_id, line, kind, reason FROM judged
 LANGUAGE_COUNTS = _STEPS + "SELECT * FROM languages"
 CATEGORY_PASS_RATES = _STEPS + "SELECT * FROM categories"
 LANGUAGE_PASS_RATES = _STEPS + """
-SELECT language, CAST(count_if(status = 'Passed') AS BIGINT) AS passed, CAST(count(*) AS BIGINT) AS total,
-       count_if(status = 'Passed') / count(*) AS pass_rate
+SELECT language, CAST(count(*) FILTER (WHERE status = 'Passed') AS BIGINT) AS passed, CAST(count(*) AS BIGINT) AS total,
+       count(*) FILTER (WHERE status = 'Passed') / count(*) AS pass_rate
 FROM problems GROUP BY language"""
 MOST_USED_LANGUAGES = _STEPS + "SELECT * FROM languages WHERE problems = (SELECT max(problems) FROM languages)"
 HARDEST_CATEGORIES = _STEPS + """
 SELECT c.* FROM categories c
 WHERE NOT EXISTS (SELECT 1 FROM categories o WHERE o.passed * c.total < c.passed * o.total)"""
 DIFFICULTY_STATS = _STEPS + """
-SELECT category, difficulty, CAST(count(*) AS BIGINT) AS attempts, CAST(count_if(status = 'Passed') AS BIGINT) AS passed,
-       count_if(status = 'Passed') / count(*) AS pass_rate,
+SELECT category, difficulty, CAST(count(*) AS BIGINT) AS attempts, CAST(count(*) FILTER (WHERE status = 'Passed') AS BIGINT) AS passed,
+       count(*) FILTER (WHERE status = 'Passed') / count(*) AS pass_rate,
        avg(runtime) FILTER (WHERE runtime > 0) AS mean_runtime, max(runtime) FILTER (WHERE runtime > 0) AS max_runtime
 FROM records WHERE kind IN ('problem', 'competition') GROUP BY category, difficulty"""
 COMPETITION_POINTS = _STEPS + "SELECT * FROM points"
@@ -113,10 +113,10 @@ BEST_CONTRIBUTORS = _STEPS + """
 SELECT user_id, upvotes FROM upvotes
 WHERE upvotes >= 0 AND upvotes = (SELECT max(upvotes) FROM upvotes)"""
 USER_ACTIVITY_SUMMARY = _STEPS + """
-SELECT r.user_id, CAST(count_if(kind = 'problem') AS BIGINT) AS problems,
-       CAST(count_if(kind = 'competition') AS BIGINT) AS competitions,
-       CAST(count_if(kind = 'solution') AS BIGINT) AS solutions,
-       CAST(count_if(kind IN ('problem', 'competition') AND status = 'Passed') AS BIGINT) AS passed,
+SELECT r.user_id, CAST(count(*) FILTER (WHERE kind = 'problem') AS BIGINT) AS problems,
+       CAST(count(*) FILTER (WHERE kind = 'competition') AS BIGINT) AS competitions,
+       CAST(count(*) FILTER (WHERE kind = 'solution') AS BIGINT) AS solutions,
+       CAST(count(*) FILTER (WHERE kind IN ('problem', 'competition') AND status = 'Passed') AS BIGINT) AS passed,
        any_value(u.upvotes) AS upvotes, any_value(g.rating) AS rating
 FROM records r LEFT JOIN upvotes u ON r.user_id = u.user_id LEFT JOIN ratings g ON r.user_id = g.user_id
 GROUP BY r.user_id"""

@@ -56,7 +56,7 @@ WITH lines AS (
                 ELSE 0 END AS BIGINT) AS price
     FROM admitted
 ), billing AS (
-    SELECT client_id, CAST(count_if(correct) AS BIGINT) AS correct, CAST(count(*) AS BIGINT) AS total,
+    SELECT client_id, CAST(count(*) FILTER (WHERE correct) AS BIGINT) AS correct, CAST(count(*) AS BIGINT) AS total,
            CAST(coalesce(sum(price), 0) AS BIGINT) AS cost
     FROM priced GROUP BY client_id
 )
@@ -77,21 +77,21 @@ CLIENT_BILLING = _STEPS + "SELECT * FROM billing"
 BILLING_REPORT_LINES = _STEPS + "SELECT format('{} {}/{} {}', client_id, correct, total, cost) AS line FROM billing"
 REQUEST_BILLING_REPORT = CLIENT_BILLING
 ENDPOINT_SLOT_LOAD = _STEPS + """
-SELECT slot, endpoint, CAST(count(*) AS BIGINT) AS requests, CAST(count_if(outage) AS BIGINT) AS outage_requests,
+SELECT slot, endpoint, CAST(count(*) AS BIGINT) AS requests, CAST(count(*) FILTER (WHERE outage) AS BIGINT) AS outage_requests,
        CAST(3 - trunc(arg_min(servers_down, request_id) FILTER (WHERE NOT outage)) AS BIGINT) AS capacity,
-       CAST(count_if(actual_status = '200') AS BIGINT) AS served,
-       CAST(count_if(actual_status = '500') AS BIGINT) AS refused
+       CAST(count(*) FILTER (WHERE actual_status = '200') AS BIGINT) AS served,
+       CAST(count(*) FILTER (WHERE actual_status = '500') AS BIGINT) AS refused
 FROM admitted GROUP BY slot, endpoint"""
 PREDICTION_ACCURACY_BY_ENDPOINT = _STEPS + """
-SELECT endpoint, CAST(count(*) AS BIGINT) AS requests, CAST(count_if(correct) AS BIGINT) AS correct,
-       count_if(correct) / count(*) AS accuracy, CAST(count_if(actual_status = '200') AS BIGINT) AS served
+SELECT endpoint, CAST(count(*) AS BIGINT) AS requests, CAST(count(*) FILTER (WHERE correct) AS BIGINT) AS correct,
+       count(*) FILTER (WHERE correct) / count(*) AS accuracy, CAST(count(*) FILTER (WHERE actual_status = '200') AS BIGINT) AS served
 FROM priced GROUP BY endpoint"""
 PREDICTION_CONFUSION = _STEPS + """
 SELECT predicted_status, actual_status, CAST(count(*) AS BIGINT) AS requests
 FROM admitted GROUP BY predicted_status, actual_status"""
 CLIENT_REVENUE_BY_ENDPOINT = _STEPS + """
 SELECT client_id, endpoint, CAST(count(*) AS BIGINT) AS requests,
-       CAST(count_if(actual_status = '200') AS BIGINT) AS served, CAST(coalesce(sum(price), 0) AS BIGINT) AS revenue
+       CAST(count(*) FILTER (WHERE actual_status = '200') AS BIGINT) AS served, CAST(coalesce(sum(price), 0) AS BIGINT) AS revenue
 FROM priced GROUP BY client_id, endpoint"""
 
 ORACLES = {
