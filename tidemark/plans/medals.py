@@ -188,3 +188,8 @@ def athlete_coach_gaps(athletes: DataFrame, coaches: DataFrame) -> DataFrame:
               .when(~F.coalesce(F.array_contains("_sports", F.col("sport")), F.lit(False)), "other_sport"))
     return (joined.select("id", "year", "sport", "event", "coach_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def coach_year_tally(credited: DataFrame) -> DataFrame:
+    """Points and medal counts per (athlete country, coach name, coach id, games year)."""
+    return credited.groupBy("country", "coach_name", "coach_id", "year").agg(*_medal_counts())

@@ -119,3 +119,26 @@ def client_revenue_by_endpoint(priced: DataFrame) -> DataFrame:
 def request_capacity_bound(requests: DataFrame, servers: int = SERVERS) -> Column:
     """An upper bound on any group's capacity, from the parsed requests alone."""
     return capacity_bound_of(requests.where(~F.col("outage")), "servers_down", servers)
+
+
+def slot_refusal_timeline(admitted: DataFrame, minute_chars: int = 16) -> DataFrame:
+    """Served, refused and outage requests per minute and endpoint.
+
+    The minute is the slot text cut to ``minute_chars`` characters ('2026-05-04T12:00'), so
+    flash-sale minutes and their refusals stand out.
+    """
+    minute = F.substring("slot", 1, minute_chars)
+    return (admitted.groupBy(minute.alias("minute"), "endpoint")
+            .agg(F.count("*").alias("requests"),
+                 F.count_if(F.col("actual_status") == "200").alias("served"),
+                 F.count_if(F.col("actual_status") == "500").alias("refused"),
+                 F.count_if("outage").alias("outage_requests")))
+
+
+def duplicate_request_share(requests: DataFrame, first: DataFrame) -> DataFrame:
+    """Per client: parsed request lines, requests kept by deduplication, and the displaced share."""
+    logged = requests.groupBy("client_id").agg(F.count("*").alias("request_lines"))
+    kept = first.groupBy("client_id").agg(F.count("*").alias("kept"))
+    joined = logged.join(kept, "client_id", "left").withColumn("kept", F.coalesce("kept", F.lit(0)))
+    return joined.select("client_id", "request_lines", "kept",
+                         ((F.col("request_lines") - F.col("kept")) / F.col("request_lines")).alias("displaced_share"))

@@ -86,3 +86,10 @@ def category_net_by_city(stores: DataFrame) -> DataFrame:
                  F.sum(F.col("p.sums.r") - F.col("p.sums.c")).cast("double").alias("net_total"),
                  F.sum("p.sums.r").cast("double").alias("revenue_total"),
                  F.sum("p.sums.c").cast("double").alias("cogs_total")))
+
+
+def category_margin(sales: DataFrame) -> DataFrame:
+    """Net over revenue per category across all cities, from usable sales entries."""
+    return (sales.groupBy("category")
+            .agg(F.count("*").alias("entries"), F.sum("net").alias("net_total"), F.sum("revenue").alias("revenue_total"))
+            .withColumn("margin", F.try_divide(F.col("net_total"), F.col("revenue_total"))))

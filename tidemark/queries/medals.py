@@ -103,3 +103,8 @@ def unmatched_medals(spark: SparkSession, data_dir: str) -> DataFrame:
 def athlete_coach_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Athlete entries whose coach cannot be credited."""
     return plan.athlete_coach_gaps(_athletes(spark, data_dir), load(spark, data_dir, "coaches"))
+
+
+def coach_year_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points and medal counts per coach, athlete country and year."""
+    return plan.coach_year_tally(_coach_medals(spark, data_dir))

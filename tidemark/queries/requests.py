@@ -139,3 +139,14 @@ def request_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = models.fit_and_score(encoded, features, "y", "is_train", "p_refused")
     return scored.select("request_id", "p_refused",
                          F.when(F.col("p_refused") >= 0.5, "500").otherwise("200").alias("predicted_status"))
+
+
+def slot_refusal_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served and refused requests per minute and endpoint."""
+    return plan.slot_refusal_timeline(_admitted(spark, data_dir))
+
+
+def duplicate_request_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each client's request lines displaced by deduplication."""
+    requests = src.request_records(_lines(spark, data_dir))
+    return plan.duplicate_request_share(requests, plan.first_request_per_slot(requests))

@@ -45,3 +45,8 @@ def city_profit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_net_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per city and category."""
     return plan.category_net_by_city(_stores(spark, data_dir))
+
+
+def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net margin per store category."""
+    return plan.category_margin(plan.usable_store_sales(_stores(spark, data_dir)))
