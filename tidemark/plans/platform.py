@@ -135,38 +135,42 @@ def user_rating_history(deltas: DataFrame, chunk_lines: int = 1 << 16) -> DataFr
     """Each user's running rating after every scorable line, in line order.
 
     The running sum is exact (decimal) and therefore associative, so it is computed as a
-    parallel prefix sum: lines are cut into ``chunk_lines``-wide id ranges, each (user, range)
-    is summed and ranked on its own, and a small window over per-range totals supplies each
-    range's offset. No user's full history is ever sorted in one task.
+    parallel prefix sum: lines are cut into ``chunk_lines``-wide id ranges and each
+    (user, range) is summed in order on its own; the last running value of each range is its
+    total, and a small window over those totals gives each range its offset. No user's full
+    history is sorted in one task. (The totals branch reads the deltas a second time; it
+    needs fewer columns, so Spark does not share the first branch's shuffle.)
     """
     exact = deltas.select("line_id", "user_id", "delta",
                           scoring.exact_delta(F.col("delta")).alias("_d"),
                           F.floor(F.col("line_id") / chunk_lines).alias("_chunk"))
-    totals = exact.groupBy("user_id", "_chunk").agg(F.sum("_d").alias("_chunk_sum"))
+    within = Window.partitionBy("user_id", "_chunk").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+    running = exact.withColumn("_run", F.sum("_d").over(within))
+    totals = running.groupBy("user_id", "_chunk").agg(F.max_by("_run", "line_id").alias("_chunk_sum"))
     before = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("user_id", "_chunk",
                             F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("user_id", "_chunk").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-    running = exact.withColumn("_run", F.sum("_d").over(within)).join(offsets, ["user_id", "_chunk"])
-    return running.select("line_id", "user_id", "delta",
-                          scoring.rating_of(F.col("_offset") + F.col("_run")).alias("rating_after"))
+    return (running.join(offsets, ["user_id", "_chunk"])
+            .select("line_id", "user_id", "delta",
+                    scoring.rating_of(F.col("_offset") + F.col("_run")).alias("rating_after")))
 
 
 def ordered_rating_fold(deltas: DataFrame) -> DataFrame:
     """Ratings as a left fold in line order with IEEE double additions, starting at 1200.0.
 
     Floating-point addition is not associative, so this fold is sequential per user: a
-    running window sum (frame from the partition start) adds one row at a time in order. A
-    seed row per user carries the starting 1200.0, so the first addition is 0 + 1200.0. The
+    running window sum (frame from the partition start) adds one row at a time in order. The
+    first row of each user carries 1200.0 + its delta, so the running sum is exactly
+    (((1200.0 + d1) + d2) + ...). The exact decimal rating is summed in the same pass. The
     window spills to disk; a user with a very long history is still one sorted task.
     """
-    seeds = (deltas.groupBy("user_id").agg(F.min("line_id").alias("line_id"))
-             .select("user_id", F.lit(0).alias("_seq"), "line_id", F.lit(float(scoring.BASE_RATING)).alias("delta")))
-    rows = deltas.select("user_id", F.lit(1).alias("_seq"), "line_id", "delta").unionByName(seeds)
-    w = Window.partitionBy("user_id").orderBy("_seq", "line_id").rowsBetween(Window.unboundedPreceding, 0)
-    folded = rows.withColumn("_acc", F.sum("delta").over(w))
-    last = folded.groupBy("user_id").agg(F.max_by("_acc", F.struct("_seq", "line_id")).alias("_acc"))
-    exact = user_ratings(deltas).withColumnRenamed("rating", "_exact")
-    return (last.join(exact, "user_id")
-            .select("user_id", F.col("_acc").cast("bigint").alias("rating"),
-                    (F.col("_acc").cast("bigint") != F.col("_exact")).alias("differs")))
+    w = Window.partitionBy("user_id").orderBy("line_id")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    first = deltas.select("user_id", "line_id", "delta", (F.row_number().over(w) == 1).alias("_first"))
+    start = F.when(F.col("_first"), F.lit(float(scoring.BASE_RATING)) + F.col("delta")).otherwise(F.col("delta"))
+    folded = first.withColumn("_acc", F.sum(start).over(running))
+    per_user = (folded.groupBy("user_id")
+                .agg(F.max_by("_acc", "line_id").alias("_acc"),
+                     scoring.rating_of(F.sum(scoring.exact_delta(F.col("delta")))).alias("_exact")))
+    return per_user.select("user_id", F.col("_acc").cast("bigint").alias("rating"),
+                           (F.col("_acc").cast("bigint") != F.col("_exact")).alias("differs"))
