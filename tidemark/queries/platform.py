@@ -9,11 +9,11 @@ from tidemark.operators import models
 from tidemark.operators.estimates import distinct_estimate, frequent_keys, hash_sample, quantiles
 from tidemark.plans import platform as plan
 from tidemark.sources import platform_lines as src
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load_text_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "platform_lines")
+    return load_text_table(spark, data_dir, "platform_lines")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import jobs, platform, reports
 from tidemark.queries.medals import athlete_frames
 from tidemark.sources import platform_lines
-from tidemark.sources.tables import load, table_path
+from tidemark.sources.tables import load, load_text_table, table_path
 from tidemark.session import work_dir
 
 
@@ -26,12 +26,12 @@ def stream_source(data_dir: str, name: str) -> str:
 
 def store_profit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store job: JSON lines of profit and loss store counts per city, read back."""
-    return jobs.store_report_job(load(spark, data_dir, "store_docs"), work_dir(spark, "store_profit_report"))
+    return jobs.store_report_job(load_text_table(spark, data_dir, "store_docs"), work_dir(spark, "store_profit_report"))
 
 
 def request_billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request job: 'client correct/total cost' report lines, read back as rows."""
-    return jobs.billing_report_job(load(spark, data_dir, "request_log"), work_dir(spark, "request_billing_report"))
+    return jobs.billing_report_job(load_text_table(spark, data_dir, "request_log"), work_dir(spark, "request_billing_report"))
 
 
 def medal_rankings_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def platform_stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _topic_records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    routed = platform_lines.route_lines(load(spark, data_dir, "platform_lines")).where(F.col("topic") == topic)
+    routed = platform_lines.route_lines(load_text_table(spark, data_dir, "platform_lines")).where(F.col("topic") == topic)
     return platform_lines.parse_platform_records(routed, "message")
 
 
@@ -72,8 +72,8 @@ def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Run the store, request, medal and platform jobs; one row per written output."""
     out = out_dir or work_dir(spark, "run_all_reports")
     outputs = {
-        "store_profit_report": jobs.store_report_job(load(spark, data_dir, "store_docs"), f"{out}/stores"),
-        "request_billing_report": jobs.billing_report_job(load(spark, data_dir, "request_log"), f"{out}/requests"),
+        "store_profit_report": jobs.store_report_job(load_text_table(spark, data_dir, "store_docs"), f"{out}/stores"),
+        "request_billing_report": jobs.billing_report_job(load_text_table(spark, data_dir, "request_log"), f"{out}/requests"),
         "medal_rankings_report": jobs.medal_report_job(athlete_frames(spark, data_dir), load(spark, data_dir, "medals"),
                                                        load(spark, data_dir, "coaches"), f"{out}/medals"),
         "platform_stream_reports": jobs.platform_report_job(spark, stream_source(data_dir, "platform_lines"),

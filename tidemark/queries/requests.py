@@ -9,11 +9,11 @@ from tidemark.operators import models
 from tidemark.operators.estimates import distinct_estimate, frequent_keys
 from tidemark.plans import requests as plan
 from tidemark.sources import request_log as src
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load_text_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "request_log")
+    return load_text_table(spark, data_dir, "request_log")
 
 
 def admitted_from_lines(lines: DataFrame) -> DataFrame:
@@ -121,10 +121,10 @@ def request_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = _lines(spark, data_dir)
     requests = src.request_records(lines)
-    load = requests.groupBy("slot", "endpoint").agg(F.count("*").cast("double").alias("load"))
+    slot_load = requests.groupBy("slot", "endpoint").agg(F.count("*").cast("double").alias("load"))
     admitted = admitted_from_lines(lines)
     capacity = F.greatest(F.lit(src.SERVERS) - F.col("servers_down").try_cast("bigint"), F.lit(0)).cast("double")
-    rows = (admitted.join(load, ["slot", "endpoint"], "left")
+    rows = (admitted.join(slot_load, ["slot", "endpoint"], "left")
             .select("request_id", "endpoint",
                     (F.col("actual_status") == "500").cast("double").alias("y"),
                     (~F.col("request_id").rlike("[05]$")).alias("is_train"),

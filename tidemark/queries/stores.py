@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import stores as plan
 from tidemark.sources import store_docs as src
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load_text_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "store_docs")
+    return load_text_table(spark, data_dir, "store_docs")
 
 
 def _stores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,3 +14,18 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` (stored as ``<name>.parquet``) from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of raw text lines, spread over the cluster's cores when it has few splits.
+
+    Parsing text is CPU-heavy. A table stored as one file with one row group is scanned by a
+    single task, so it is spread round-robin over ``defaultParallelism`` tasks first. Inputs
+    that already have at least that many splits (any large input) are returned as they are,
+    so no extra shuffle is paid at scale.
+    """
+    df = load(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
