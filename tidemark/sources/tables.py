@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,3 +30,28 @@ def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_table(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Read a CSV table with a header row (or another format).
+
+    With a schema the types are taken as given and the files are read once; without one,
+    CSV types are inferred, which costs an extra pass over the files.
+    """
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+        reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    elif schema:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as ``line_id, file_name, line``.
+
+    ``line_id`` is unique within one read (not dense and not stable across reads); jobs that
+    need a stable order should keep an id in the data, as the stored tables do.
+    """
+    raw = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
+    return raw.select(F.monotonically_increasing_id().alias("line_id"), "file_name", "line")

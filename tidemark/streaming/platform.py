@@ -42,6 +42,19 @@ def read_lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigge
     return reader.parquet(source_dir)
 
 
+def read_event_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
+    """Lines from a message source as a stream: ``line_id`` and the UTF-8 ``line``.
+
+    For Kafka (``fmt='kafka'``, with the connector on the classpath) the id is built from the
+    partition and offset; for text files it is unique per micro-batch read.
+    """
+    stream = spark.readStream.format(fmt).options(**options).load()
+    if fmt == "kafka":
+        line_id = F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")
+        return stream.select(line_id.alias("line_id"), F.col("value").cast("string").alias("line"))
+    return stream.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").cast("string").alias("line"))
+
+
 def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
