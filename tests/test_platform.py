@@ -72,6 +72,7 @@ def test_unscorable_competitions_and_negative_upvotes(spark):
 
 
 def test_rejects(spark):
+    # Made-up platform lines, several deliberately malformed.
     texts = ["problem u1 p1 Arrays Easy s1 Passed Python", "problem u1 p1 Arrays  Easy s1 Passed 1",
              "solution u1 p1 s1 3.5", "solution u1 p1 s1 many", "solution u1", "Competition k1 u1",
              "heartbeat", "solution u1 p1 s1 Java 7", "problem  u1 p1 Arrays Easy s1 Passed Python 9"]

@@ -45,6 +45,7 @@ def test_statuses(spark):
 
 
 def test_parsing_and_rejects(spark):
+    # Made-up log lines, several deliberately malformed.
     texts = ["r1 c1 a/b s1 3", "r2 c1 a/b s1 NaN", "r3\tc1\ta/b\ts1", "  r4 200  ", "", "   ",
              "x", "a b c", "a b c d e f", "r5 c1 a/b s1 two", "r6 c1 a/b s1 -1.0", "r7 c1 a/b s1 2.5",
              "r8 c1 a/b s1 3d", "r9 c1 a/b s1 inf"]

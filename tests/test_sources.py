@@ -10,6 +10,7 @@ from tidemark.sources.sinks import publish, read_latest
 from tidemark.sources.store_docs import parse_store_docs, read_store_lines
 from tidemark.sources.tables import read_table, read_text_lines
 
+# A made-up athlete file.
 ATHLETE_CSV = "id,name,dob,sport,event,country,coach_id\n1,Ann,2000-01-02,swim,100m,usa,10\n2,Bo,,swim,200m,China,11\n"
 
 

@@ -60,6 +60,7 @@ def test_break_even_uses_exact_decimals(spark):
 
 
 def test_rejects_and_skips(spark):
+    # Made-up export lines, several deliberately broken.
     texts = ["", "  [", "]", "  ,",
              '{"city": "A", "categories": ["a"], "sales_data": {"a": {"revenue": "12", "cogs": 1}}},',
              '{"city": "A", "categories": ["a"], "sales_data": {"a": {"revenue": 1',
