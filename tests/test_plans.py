@@ -4,7 +4,6 @@ window ranks raw rows in a single partition."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.queries import medals, platform, requests, stores
 

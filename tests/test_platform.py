@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from conftest import lines_frame
 from tidemark.plans import platform as plan

@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from tidemark.plans import medals as plan
 from tidemark.sources import request_log
 from tidemark.sources.sinks import publish, read_latest

@@ -1,6 +1,4 @@
-import json
 
-from pyspark.sql import functions as F
 
 from tidemark.plans import stores as plan
 from tidemark.sources import store_docs as src

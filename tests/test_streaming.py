@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from test_platform import EVENTS
