@@ -96,11 +96,16 @@ def problem_stats_stream(messages: DataFrame, snapshot_dir: str, checkpoint_dir:
              .agg(F.count("*").alias("n"), F.count_if(F.col("status") == plan.PASSED).alias("passed")))
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("language").agg(F.sum("n").alias("problems"))
-        rates = (batch.groupBy("category").agg(F.sum("passed").alias("passed"), F.sum("n").alias("total"))
-                 .withColumn("pass_rate", F.col("passed") / F.col("total")))
-        publish(reports.problem_report_from(counts, rates), snapshot_dir, "json",
-                run_id=new_run_id(batch_id), single_file=True)
+        # The report reads the state several times; keep this batch's (small) state for it.
+        batch.persist()
+        try:
+            counts = batch.groupBy("language").agg(F.sum("n").alias("problems"))
+            rates = (batch.groupBy("category").agg(F.sum("passed").alias("passed"), F.sum("n").alias("total"))
+                     .withColumn("pass_rate", F.col("passed") / F.col("total")))
+            publish(reports.problem_report_from(counts, rates), snapshot_dir, "json",
+                    run_id=new_run_id(batch_id), single_file=True)
+        finally:
+            batch.unpersist()
 
     writer = state.writeStream.outputMode("complete").foreachBatch(snapshot)
     return _start(writer, checkpoint_dir, available_now)
