@@ -10,7 +10,7 @@ from tidemark.plans import jobs
 from tidemark.plans import platform as platform_plan
 from tidemark.plans import requests as request_plan
 from tidemark.plans import stores as store_plan
-from tidemark.queries.requests import admitted_from_lines
+from tidemark.plans.requests import admitted_from_lines
 from tidemark.sources import platform_lines, store_docs
 from tidemark.sources.tables import load
 

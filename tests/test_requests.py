@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from conftest import lines_frame
 from tidemark.operators.admission import admit
 from tidemark.plans import requests as plan
-from tidemark.queries.requests import admitted_from_lines
+from tidemark.plans.requests import admitted_from_lines
 from tidemark.sources import request_log as src
 
 # An invented gateway log mixing requests and predictions.

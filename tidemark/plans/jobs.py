@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import medals, requests, stores
-from tidemark.queries.requests import admitted_from_lines
 from tidemark.sources import platform_lines, request_log, store_docs
 from tidemark.sources.sinks import publish, read_latest
 from tidemark.streaming import platform as platform_streams
@@ -34,7 +33,7 @@ def store_report_job(lines: DataFrame, out_dir: str) -> DataFrame:
 def billing_report_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Bill every client and write 'client correct/total cost' lines; quarantine bad lines."""
     spark = lines.sparkSession
-    billing = requests.client_billing(requests.price_requests(admitted_from_lines(lines)))
+    billing = requests.client_billing(requests.price_requests(requests.admitted_from_lines(lines)))
     publish(requests.billing_lines(billing), f"{out_dir}/report", "text")
     publish(request_log.request_log_rejects(lines), f"{out_dir}/rejects")
     return parse_billing_lines(read_latest(spark, f"{out_dir}/report", "text", "value string"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.admission import admit, capacity_bound_of
+from tidemark.sources import request_log
 from tidemark.sources.request_log import SERVERS
 
 # List price of a served request per endpoint (exact, case-sensitive endpoint text).
@@ -142,3 +143,10 @@ def duplicate_request_share(requests: DataFrame, first: DataFrame) -> DataFrame:
     joined = logged.join(kept, "client_id", "left").withColumn("kept", F.coalesce("kept", F.lit(0)))
     return joined.select("client_id", "request_lines", "kept",
                          ((F.col("request_lines") - F.col("kept")) / F.col("request_lines")).alias("displaced_share"))
+
+
+def admitted_from_lines(lines: DataFrame) -> DataFrame:
+    """Parse, deduplicate, pair and admit the requests of a gateway log (``line_id, line``)."""
+    requests = request_log.request_records(lines)
+    paired = attach_predictions(first_request_per_slot(requests), request_log.prediction_records(lines))
+    return admit_requests(paired, capacity_bound=request_capacity_bound(requests))

@@ -16,15 +16,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_text_table(spark, data_dir, "request_log")
 
 
-def admitted_from_lines(lines: DataFrame) -> DataFrame:
-    """Parse, deduplicate, pair and admit the requests of a gateway log."""
-    requests = src.request_records(lines)
-    paired = plan.attach_predictions(plan.first_request_per_slot(requests), src.prediction_records(lines))
-    return plan.admit_requests(paired, capacity_bound=plan.request_capacity_bound(requests))
-
-
 def _admitted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return admitted_from_lines(_lines(spark, data_dir))
+    return plan.admitted_from_lines(_lines(spark, data_dir))
 
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +115,7 @@ def request_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     requests = src.request_records(lines)
     slot_load = requests.groupBy("slot", "endpoint").agg(F.count("*").cast("double").alias("load"))
-    admitted = admitted_from_lines(lines)
+    admitted = plan.admitted_from_lines(lines)
     capacity = F.greatest(F.lit(src.SERVERS) - F.col("servers_down").try_cast("bigint"), F.lit(0)).cast("double")
     rows = (admitted.join(slot_load, ["slot", "endpoint"], "left")
             .select("request_id", "endpoint",
