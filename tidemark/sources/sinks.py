@@ -52,8 +52,8 @@ def read_latest(spark: SparkSession, out_dir: str, fmt: str = "parquet",
                 raise
             return spark.createDataFrame([], schema)
         raise
-    newest = everything.agg(F.max(RUN).alias("_newest"))
-    return everything.join(F.broadcast(newest), F.col(RUN) == F.col("_newest")).drop(RUN, "_newest")
+    newest = everything.agg(F.max(RUN)).scalar()
+    return everything.where(F.col(RUN) == newest).drop(RUN)
 
 
 def _with_run(schema: str) -> str:
