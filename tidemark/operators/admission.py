@@ -7,7 +7,7 @@ n-th non-outage row is served exactly when n <= capacity.
 Plan, built to survive one group holding a large share of all rows:
 
 1. Rows are ranked inside (group, outage, salt) sub-groups, so a hot group is spread over
-   ``salt_buckets`` tasks.
+   ``salt_buckets`` tasks (by default as many as the job's shuffle partitions).
 2. A row's rank in its group is at least its rank in its sub-group, and no capacity exceeds
    ``bound = servers - trunc(min servers_down)``. Only non-outage rows whose sub-group rank is
    within the bound can be served; call them survivors.
@@ -44,7 +44,7 @@ def capacity_bound_of(rows: DataFrame, down_col: str = "servers_down", servers:
 
 def admit(rows: DataFrame, group_cols: Sequence[str], order_col: str = "request_id",
           down_col: str = "servers_down", outage_col: str = "outage", servers: int = 3,
-          salt_buckets: int = 32, status_col: str = "actual_status",
+          salt_buckets: int | None = None, status_col: str = "actual_status",
           capacity_bound: Column | None = None) -> DataFrame:
     """Add ``status_col`` ('200' served, '500' refused) to every row of ``rows``.
 
@@ -52,8 +52,12 @@ def admit(rows: DataFrame, group_cols: Sequence[str], order_col: str = "request_
     ``capacity_bound`` (a column, usually a scalar subquery) must be at least every group's
     capacity; by default it comes from ``rows`` themselves. Callers that can bound it from a
     cheaper input (such as all parsed requests) should pass that instead.
+    ``salt_buckets`` defaults to the session's shuffle partition count (at least 32), which is
+    sized to the data, so a hot group is split as finely as the rest of the job.
     """
     group = list(group_cols)
+    if salt_buckets is None:
+        salt_buckets = max(32, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bound = capacity_bound if capacity_bound is not None else capacity_bound_of(
         rows.where(~F.col(outage_col)), down_col, servers)
     salt = F.pmod(F.xxhash64(order_col), F.lit(salt_buckets))
