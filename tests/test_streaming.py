@@ -73,3 +73,12 @@ def test_keyed_table_merges_are_idempotent(spark, tmp_path):
     assert dict(map(tuple, table.read().collect())) == {"x": 11, "y": 2, "z": 3}
     assert table.merge(spark.createDataFrame([("y", 7)], SCHEMA), "c", REPLACE)
     assert dict(map(tuple, table.read().collect())) == {"x": 11, "y": 7, "z": 3}
+
+
+def test_publish_topics_as_files(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "topics")
+    deliver(spark, landing, EVENTS, 0)
+    st.publish_topics(st.read_lines_stream(spark, landing), "parquet", {"path": out},
+                      str(tmp_path / "ck")).awaitTermination()
+    counts = {r.topic: r["count"] for r in st.read_published_topic(spark, out).groupBy("topic").count().collect()}
+    assert counts == {"problem": 4, "competition": 4, "solution": 11}

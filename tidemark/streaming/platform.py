@@ -74,6 +74,19 @@ def kafka_frame(routed: DataFrame) -> DataFrame:
     return routed.select("topic", F.col("message").alias("value"))
 
 
+def publish_topics(lines: DataFrame, fmt: str, options: dict[str, str], checkpoint_dir: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Route a stream of lines and publish it: ``fmt='kafka'`` writes each message to the topic
+    named in its row (options such as ``kafka.bootstrap.servers`` pass through); any file format
+    writes ``topic=<name>`` folders under ``options['path']``."""
+    routed = route_lines(lines)
+    if fmt == "kafka":
+        writer = kafka_frame(routed).writeStream.format("kafka").options(**options)
+    else:
+        writer = routed.writeStream.format(fmt).partitionBy("topic").options(**options)
+    return _start(writer, checkpoint_dir, available_now)
+
+
 def read_topic(spark: SparkSession, topics_dir: str, topic: str) -> DataFrame:
     """One topic's messages as a stream (``line_id``, ``message``)."""
     stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(topics_dir)
