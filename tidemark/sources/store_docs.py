@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import strip_ws
+from tidemark.functions.text import evaluate_once, strip_ws
 
 EXACT = "decimal(38,10)"
 SALES_TYPE = "map<string,struct<revenue:double,cogs:double>>"
@@ -69,7 +69,9 @@ def classify_store_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("_doc").isNull(), "malformed")
               .when(city_ok & cats_ok & sales_ok, "ok")
               .otherwise("bad_field"))
-    ok = status == "ok"
+    # The checks run once per line; filters on the status read the stored result.
+    staged = evaluate_once(staged, status.alias("status"))
+    ok = F.col("status") == "ok"
     city = F.coalesce(F.variant_get(city_v, "$", "string"), F.lit("Unknown"))
     cats = F.coalesce(F.transform("_cats", lambda e: F.variant_get(e, "$", "string")),
                       F.array().cast("array<string>"))
@@ -81,7 +83,7 @@ def classify_store_lines(lines: DataFrame) -> DataFrame:
             F.try_variant_get(e["cogs"], "$", kind).alias("cogs")))
 
     return staged.select(
-        "line_id", "file_name", "line_no", "line", status.alias("status"),
+        "line_id", "file_name", "line_no", "line", "status",
         F.when(ok, city).alias("city"),
         F.when(ok, cats).alias("categories"),
         F.when(ok, typed("double")).alias("sales_data"),
