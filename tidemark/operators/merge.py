@@ -3,13 +3,14 @@
 Layout under the table folder::
 
     data/run=<version>/     the full table at that version
-    ledger/run=<version>/   ids of every batch merged so far
-    commits/run=<version>/  one row, written last: the version is visible once this exists
-
-A merge reads the newest committed version, skips the batch if its id is in the ledger,
-writes the merged table and ledger as a new version and commits it. Nothing is deleted, so
-a failed merge leaves only an uncommitted folder and can simply be retried. One writer per
-table is assumed (a streaming query's batches run one at a time).
+    commits/run=<version>/  one row naming the batch merged at that version, written last:
+                            the version is visible once this exists
+
+A merge reads the commit log once (newest version, and whether the batch id was merged
+before), writes the merged table as a new version and commits it with the batch id, so the
+commit log is also the ledger of merged batches. Nothing is deleted, so a failed merge leaves
+only an uncommitted folder and can simply be retried. One writer per table is assumed (a
+streaming query's batches run one at a time).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tidemark.sources.sinks import RUN, new_run_id, run_path
 
 ADD = "add"
 REPLACE = "replace"
+COMMIT_SCHEMA = "batch_id string"
 
 
 class KeyedTable:
@@ -36,15 +38,26 @@ class KeyedTable:
     def _dir(self, part: str) -> str:
         return f"{self.path}/{part}"
 
-    def version(self) -> str | None:
-        """The newest committed version, or None for a new table."""
+    def _commits(self) -> DataFrame | None:
         try:
-            commits = self.spark.read.parquet(self._dir("commits"))
+            return self.spark.read.parquet(self._dir("commits"))
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
-        return commits.agg(F.max(RUN)).first()[0]
+
+    def _state(self, batch_id: str | None) -> tuple[str | None, bool]:
+        """Newest committed version and whether ``batch_id`` was merged, in one small job."""
+        commits = self._commits()
+        if commits is None:
+            return None, False
+        seen = F.max((F.col("batch_id") == F.lit(batch_id)).cast("int")) if batch_id is not None else F.lit(0)
+        version, merged = commits.agg(F.max(RUN), seen).first()
+        return version, bool(merged)
+
+    def version(self) -> str | None:
+        """The newest committed version, or None for a new table."""
+        return self._state(None)[0]
 
     def read(self, version: str | None = None) -> DataFrame:
         """The table at ``version`` (default: newest); empty for a new table."""
@@ -53,35 +66,31 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(run_path(self._dir("data"), version))
 
-    def merged_batches(self, version: str | None = None) -> DataFrame:
-        version = version or self.version()
-        if version is None:
-            return self.spark.createDataFrame([], "batch_id string")
-        return self.spark.read.parquet(run_path(self._dir("ledger"), version))
-
-    def merge(self, delta: DataFrame, batch_id: str, mode: str = ADD) -> bool:
-        """Merge ``delta`` as batch ``batch_id``; return False when it was merged before."""
-        version = self.version()
-        ledger = self.merged_batches(version)
-        if version is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return False
-        current = self.read(version)
+    def merged_batches(self) -> DataFrame:
+        """Ids of every batch merged so far."""
+        commits = self._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return commits.select("batch_id")
+
+    def merge(self, delta: DataFrame, batch_id: str, mode: str = ADD) -> str | None:
+        """Merge ``delta`` as batch ``batch_id``; return the new version, or None when the batch
+        was merged before."""
+        if mode not in (ADD, REPLACE):
+            raise ValueError(f"unknown merge mode {mode!r}")
+        version, merged = self._state(batch_id)
+        if merged:
+            return None
+        current = self.read(version) if version is not None else self.spark.createDataFrame([], self.schema)
         incoming = delta.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if mode == ADD:
-            merged = (current.unionByName(incoming).groupBy(*self.keys)
-                      .agg(*[F.sum(v).cast(self._type(v)).alias(v) for v in self.values]))
-        elif mode == REPLACE:
-            merged = current.join(incoming.select(*self.keys), self.keys, "left_anti").unionByName(incoming)
+            merged_rows = (current.unionByName(incoming).groupBy(*self.keys)
+                           .agg(*[F.sum(v).cast(self.schema[v].dataType).alias(v) for v in self.values]))
         else:
-            raise ValueError(f"unknown merge mode {mode!r}")
+            merged_rows = current.join(incoming.select(*self.keys), self.keys, "left_anti").unionByName(incoming)
         sequence = 0 if version is None else int(version.split("-")[0][1:]) + 1
         new_version = new_run_id(sequence)
-        merged.write.parquet(run_path(self._dir("data"), new_version))
-        ledger.unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id string")) \
-            .write.parquet(run_path(self._dir("ledger"), new_version))
-        self.spark.createDataFrame([(batch_id,)], "batch_id string") \
-            .write.parquet(run_path(self._dir("commits"), new_version))
-        return True
-
-    def _type(self, name: str):
-        return self.schema[name].dataType
+        merged_rows.write.parquet(run_path(self._dir("data"), new_version))
+        self.spark.createDataFrame([(batch_id,)], COMMIT_SCHEMA).write.parquet(
+            run_path(self._dir("commits"), new_version))
+        return new_version

@@ -20,10 +20,11 @@ def tally_table(spark: SparkSession, table_path: str) -> KeyedTable:
 
 
 def merge_games_year(spark: SparkSession, table_path: str, athletes_of_year: DataFrame, year: int,
-                     medals: DataFrame) -> bool:
+                     medals: DataFrame) -> str | None:
     """Merge one games' contribution (its athletes matched to that year's scored medals).
 
-    A year merged before is skipped. ``years`` counts the games that contributed to a row.
+    A year merged before is skipped (returns None); otherwise the new table version is returned.
+    ``years`` counts the games that contributed to a row.
     """
     athletes = plan.athletes_all_years({year: athletes_of_year})
     scored = plan.scored_medals(medals.where(F.col("year") == year), years=(year,))

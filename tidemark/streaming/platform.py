@@ -187,8 +187,8 @@ def user_stats_stream(messages: DataFrame, table_path: str, snapshot_dir: str, c
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table = KeyedTable(spark, table_path, ["user_id"], USER_SCHEMA)
-        table.merge(batch, f"{checkpoint_dir}#{batch_id}", mode=REPLACE)
-        publish(user_stats(table.read()), snapshot_dir, "parquet", run_id=new_run_id(batch_id))
+        version = table.merge(batch, f"{checkpoint_dir}#{batch_id}", mode=REPLACE)
+        publish(user_stats(table.read(version)), snapshot_dir, "parquet", run_id=new_run_id(batch_id))
 
     writer = state.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint_dir, available_now)

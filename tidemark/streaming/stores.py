@@ -51,8 +51,9 @@ def city_table(spark: SparkSession, table_path: str, with_files: bool = False) -
     return KeyedTable(spark, table_path, ["city"], CITY_FILES_SCHEMA if with_files else CITY_SCHEMA)
 
 
-def merge_export_file(spark: SparkSession, table_path: str, file_lines: DataFrame, file_name: str) -> bool:
-    """Add one delivered export file's city counts to the table; a file merged before is skipped.
+def merge_export_file(spark: SparkSession, table_path: str, file_lines: DataFrame, file_name: str) -> str | None:
+    """Add one delivered export file's city counts to the table; a file merged before is skipped
+    (returns None), otherwise the new table version is returned.
 
     ``files`` counts, per city, the delivered files that contributed a counted store.
     """
