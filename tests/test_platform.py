@@ -114,3 +114,13 @@ def test_exact_fraction_ties(spark):
               (2, "Failed"), (2, "Failed"), (2, "Failed"), (3, "Passed")]]
     hardest = sorted(r.category for r in plan.hardest_categories(records(spark, texts)).collect())
     assert hardest == ["c1", "c2"]
+
+
+def test_unrepresentable_scores_do_not_fail_the_job(spark):
+    # Made-up records with an absurdly small runtime whose scores overflow a bigint.
+    texts = ["competition k1 u1 p c Hard s Passed Go 1e-300 1", "problem u1 p c Hard s Passed Go 1e-300",
+             "problem u1 p c Hard s Passed Go 5", "problem u2 p c Hard s Passed Go 5"]
+    recs = records(spark, texts)
+    assert plan.competition_points(recs).count() == 0
+    ratings = {r.user_id: r.rating for r in plan.user_ratings(plan.rating_deltas(recs)).collect()}
+    assert ratings == {"u1": None, "u2": 3232}

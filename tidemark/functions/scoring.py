@@ -36,7 +36,9 @@ def competition_points(status: Column, difficulty: Column, runtime: Column, time
     sw = lookup(COMPETITION_STATUS_WEIGHTS, status)
     dw = lookup(COMPETITION_DIFFICULTY_WEIGHTS, difficulty)
     bonus = F.greatest(F.lit(1.0), F.lit(1.0) + F.lit(RUNTIME_BONUS) / runtime - F.lit(TIME_PENALTY) * time_taken)
-    points = ((sw * dw).cast("double") * bonus).cast("bigint")
+    # A value beyond the bigint range (an absurdly small positive runtime) gives null instead of
+    # failing the job.
+    points = ((sw * dw).cast("double") * bonus).try_cast("bigint")
     scorable = sw.isNotNull() & dw.isNotNull() & runtime.isNotNull() & (runtime != 0) & time_taken.isNotNull()
     return F.when(scorable, points)
 
@@ -56,9 +58,16 @@ def rating_delta(status: Column, difficulty: Column, runtime: Column, k: int = R
 
 def rating_of(delta_sum: Column) -> Column:
     """Base rating plus an exact sum of changes, truncated toward zero once."""
-    return (F.lit(BASE_RATING).cast(RATING_SUM_TYPE) + delta_sum).cast("bigint")
+    return (F.lit(BASE_RATING).cast(RATING_SUM_TYPE) + delta_sum).try_cast("bigint")
 
 
 def exact_delta(delta: Column) -> Column:
-    """A rating change in the exact type used for order-independent sums."""
-    return delta.cast(RATING_SUM_TYPE)
+    """A rating change in the exact type used for order-independent sums (null if it cannot fit)."""
+    return delta.try_cast(RATING_SUM_TYPE)
+
+
+def exact_sum(delta: Column) -> Column:
+    """Aggregate: the exact sum of rating changes, or null if any change cannot be held exactly
+    (a sum that skipped it would look plausible but be wrong)."""
+    exact = exact_delta(delta)
+    return F.when(F.count(delta) == F.count(exact), F.sum(exact))

@@ -99,7 +99,7 @@ def rating_deltas(records: DataFrame) -> DataFrame:
 def user_ratings(deltas: DataFrame) -> DataFrame:
     """1200 plus the exact sum of a user's changes, truncated once."""
     return (deltas.groupBy("user_id")
-            .agg(scoring.rating_of(F.sum(scoring.exact_delta(F.col("delta")))).alias("rating")))
+            .agg(scoring.rating_of(scoring.exact_sum(F.col("delta"))).alias("rating")))
 
 
 def user_upvotes(records: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def user_activity_summary(records: DataFrame) -> DataFrame:
                  F.count_if(kind.isin("problem", "competition") & _passed()).alias("passed"),
                  F.sum(F.when(kind == "solution", F.col("upvotes"))).cast("bigint").alias("upvotes"),
                  F.count("_delta").alias("_scored"),
-                 F.sum(scoring.exact_delta(F.col("_delta"))).alias("_sum"))
+                 scoring.exact_sum(F.col("_delta")).alias("_sum"))
             .select("user_id", "problems", "competitions", "solutions", "passed", "upvotes",
                     F.when(F.col("_scored") > 0, scoring.rating_of(F.col("_sum"))).alias("rating")))
 
@@ -171,6 +171,6 @@ def ordered_rating_fold(deltas: DataFrame) -> DataFrame:
     folded = first.withColumn("_acc", F.sum(start).over(running))
     per_user = (folded.groupBy("user_id")
                 .agg(F.max_by("_acc", "line_id").alias("_acc"),
-                     scoring.rating_of(F.sum(scoring.exact_delta(F.col("delta")))).alias("_exact")))
-    return per_user.select("user_id", F.col("_acc").cast("bigint").alias("rating"),
-                           (F.col("_acc").cast("bigint") != F.col("_exact")).alias("differs"))
+                     scoring.rating_of(scoring.exact_sum(F.col("delta"))).alias("_exact")))
+    rating = F.col("_acc").try_cast("bigint")
+    return per_user.select("user_id", rating.alias("rating"), (rating != F.col("_exact")).alias("differs"))

@@ -163,7 +163,7 @@ def user_state(records: DataFrame) -> DataFrame:
             .agg(F.count_if(kind == "solution").alias("solutions"),
                  F.sum(F.when(kind == "solution", F.col("upvotes"))).cast("bigint").alias("upvotes"),
                  F.count("_delta").alias("scored"),
-                 F.sum(scoring.exact_delta(F.col("_delta"))).cast("decimal(38,15)").alias("delta_sum")))
+                 scoring.exact_sum(F.col("_delta")).cast("decimal(38,15)").alias("delta_sum")))
 
 
 def user_stats(state: DataFrame) -> DataFrame:
