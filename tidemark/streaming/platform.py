@@ -46,13 +46,15 @@ def read_event_stream(spark: SparkSession, fmt: str, options: dict[str, str]) ->
     """Lines from a message source as a stream: ``line_id`` and the UTF-8 ``line``.
 
     For Kafka (``fmt='kafka'``, with the connector on the classpath) the id is built from the
-    partition and offset; for text files it is unique per micro-batch read.
+    partition and offset. File sources carry no line offsets, so the id is a hash of the file
+    path and the line: stable across restarts, and unique unless a file repeats a line.
     """
     stream = spark.readStream.format(fmt).options(**options).load()
     if fmt == "kafka":
         line_id = F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")
         return stream.select(line_id.alias("line_id"), F.col("value").cast("string").alias("line"))
-    return stream.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").cast("string").alias("line"))
+    line_id = F.xxhash64(F.col("_metadata.file_path"), F.col("value"))
+    return stream.select(line_id.alias("line_id"), F.col("value").cast("string").alias("line"))
 
 
 def _start(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
