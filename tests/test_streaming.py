@@ -73,6 +73,7 @@ def test_keyed_table_merges_are_idempotent(spark, tmp_path):
     assert dict(map(tuple, table.read().collect())) == {"x": 11, "y": 2, "z": 3}
     assert table.merge(spark.createDataFrame([("y", 7)], SCHEMA), "c", REPLACE)
     assert dict(map(tuple, table.read().collect())) == {"x": 11, "y": 7, "z": 3}
+    assert sorted(r.batch_id for r in table.merged_batches().collect()) == ["a", "b", "c"]
 
 
 def test_publish_topics_as_files(spark, tmp_path):
