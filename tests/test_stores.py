@@ -66,14 +66,14 @@ def test_rejects_and_skips(spark):
              '{"city": "A", "categories": "a"}',
              '{"city": "A", "categories": [1]}',
              '{"city": "A", "sales_data": {"a": 5}}',
-             '[{"city": "A"}]',
+             '[{"city": "A"}]', '{"city": "A"} {"city": "B"}', '{"city": "A"}, {"city": "B"},', '{"city": "A"} x',
              '  {"city": "Ok", "categories": ["a"], "sales_data": {"a": {"revenue": 3, "cogs": null}}},  ']
     lines = store_lines(spark, texts)
     rejects = {r.line_id: r.reason for r in src.store_doc_rejects(lines).collect()}
     assert rejects == {4: "bad_field", 5: "malformed", 6: "bad_field", 7: "bad_field", 8: "bad_field",
-                       9: "bad_field", 10: "malformed"}
+                       9: "bad_field", 10: "malformed", 11: "malformed", 12: "malformed", 13: "malformed"}
     accepted = src.parse_store_docs(lines).collect()
-    assert [r.line_id for r in accepted] == [11]
+    assert [r.line_id for r in accepted] == [14]
     assert accepted[0].sales_data["a"].revenue == 3.0 and accepted[0].sales_data["a"].cogs is None
     # accepted + rejected + skipped = all lines
     assert len(accepted) + len(rejects) + 4 == len(texts)

@@ -42,14 +42,17 @@ def classify_store_lines(lines: DataFrame) -> DataFrame:
     the typed columns are null unless the status is ``ok``.
     """
     body = F.regexp_replace(strip_ws(F.col("line")), ",$", "")
-    doc = F.try_variant_get(F.try_parse_json(body), "$",
-                            "struct<city:variant,categories:variant,sales_data:variant>")
-    # The parse sits inside a one-row generator: filters on the result cannot be pushed below
-    # it, so each line is parsed exactly once however many checks read the document.
-    staged = lines.select(
-        "line_id", "file_name", "line_no", "line",
-        F.inline(F.array(F.struct(body.isin("", "[", "]").alias("_skip"), doc.alias("_doc")))),
-    ).select(
+    # Each line is parsed once, inside one-row generators: filters on the results cannot be
+    # pushed below them, so later checks read the stored document instead of re-parsing.
+    # The text is parsed as the only element of a JSON array, so anything after the object (a
+    # second object, stray characters) makes the line invalid instead of being ignored.
+    parsed = evaluate_once(lines.select("line_id", "file_name", "line_no", "line"),
+                           body.isin("", "[", "]").alias("_skip"),
+                           F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).alias("_wrapped"))
+    single = F.try_variant_get("_wrapped", "$[1]", "variant").isNull()
+    doc = F.when(single, F.try_variant_get("_wrapped", "$[0]",
+                                           "struct<city:variant,categories:variant,sales_data:variant>"))
+    staged = evaluate_once(parsed, doc.alias("_doc")).drop("_wrapped").select(
         "*",
         F.try_variant_get("_doc.categories", "$", "array<variant>").alias("_cats"),
         F.transform_values(
