@@ -3,10 +3,12 @@
 from pyspark.sql import functions as F
 
 from test_medals import frames
+from test_platform import EVENTS
 from test_stores import EXPORT
 from tidemark.plans import medals as medal_plan
 from tidemark.plans import stores as store_plan
 from tidemark.sources import store_docs
+from tidemark.sources.sinks import read_latest
 from tidemark.streaming import medals as medal_merges
 from tidemark.streaming import platform as platform_streams
 from tidemark.streaming import stores as store_streams
@@ -81,3 +83,14 @@ def test_text_event_stream(spark, tmp_path):
     assert sorted(r.line for r in spark.table("text_events").collect()) == [
         "EOF", "problem u1 p1 Arrays Easy s1 Passed Python 100"]
     assert spark.table("text_events").where(F.col("line_id").isNull()).count() == 0
+
+
+def test_consumer_reads_a_text_event_stream(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "part-0.txt").write_text("\n".join(EVENTS) + "\n")
+    stream = platform_streams.read_event_stream(spark, "text", {"path": str(tmp_path / "in")})
+    platform_streams.problem_stats_stream(stream, str(tmp_path / "snap"), str(tmp_path / "ck"),
+                                          text_col="line").awaitTermination()
+    snap = read_latest(spark, str(tmp_path / "snap"), "json",
+                       "most_used_language array<string>, most_difficult_category array<string>, document string").first()
+    assert snap.most_used_language == ["Java", "Python"] and snap.most_difficult_category == ["Graphs", "Trees"]

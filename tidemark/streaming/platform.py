@@ -90,7 +90,11 @@ def publish_topics(lines: DataFrame, fmt: str, options: dict[str, str], checkpoi
 
 
 def read_topic(spark: SparkSession, topics_dir: str, topic: str) -> DataFrame:
-    """One topic's messages as a stream (``line_id``, ``message``)."""
+    """One topic's messages as a stream (``line_id``, ``message``).
+
+    The consumers below take any stream with a line id and a text column, so a Kafka topic read
+    with :func:`read_event_stream` works too (pass ``text_col="line"``).
+    """
     stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(topics_dir)
     return stream.where(F.col("topic") == topic).select("line_id", "message")
 
@@ -104,9 +108,9 @@ def read_published_topic(spark: SparkSession, topics_dir: str, topic: str | None
 
 
 def problem_stats_stream(messages: DataFrame, snapshot_dir: str, checkpoint_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, text_col: str = "message") -> StreamingQuery:
     """Keep per-(language, category) counts as state; after each batch write the report."""
-    problems = parse_platform_records(messages, "message").where(F.col("kind") == "problem")
+    problems = parse_platform_records(messages, text_col).where(F.col("kind") == "problem")
     state = (problems.groupBy("language", "category")
              .agg(F.count("*").alias("n"), F.count_if(F.col("status") == plan.PASSED).alias("passed")))
 
@@ -127,9 +131,9 @@ def problem_stats_stream(messages: DataFrame, snapshot_dir: str, checkpoint_dir:
 
 
 def leaderboard_stream(messages: DataFrame, table_path: str, checkpoint_dir: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, text_col: str = "message") -> StreamingQuery:
     """Keep (competition, user) totals as state; each batch replaces the changed totals."""
-    points = plan.competition_points(parse_platform_records(messages, "message"))
+    points = plan.competition_points(parse_platform_records(messages, text_col))
     totals = points.groupBy("competition_id", "user_id").agg(F.sum("points").cast("bigint").alias("points"))
     spark = messages.sparkSession
 
@@ -142,9 +146,9 @@ def leaderboard_stream(messages: DataFrame, table_path: str, checkpoint_dir: str
 
 
 def leaderboard_upsert_stream(messages: DataFrame, table_path: str, checkpoint_dir: str,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True, text_col: str = "message") -> StreamingQuery:
     """Add each batch's new points into the leaderboard table; a retried batch is skipped."""
-    points = plan.competition_points(parse_platform_records(messages, "message"))
+    points = plan.competition_points(parse_platform_records(messages, text_col))
     spark = messages.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -181,10 +185,10 @@ def user_stats(state: DataFrame) -> DataFrame:
 
 
 def user_stats_stream(messages: DataFrame, table_path: str, snapshot_dir: str, checkpoint_dir: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, text_col: str = "message") -> StreamingQuery:
     """Keep per-user sums from the mixed solution topic; each batch updates the user table
     and writes a snapshot of upvotes, ratings and best contributors."""
-    state = user_state(parse_platform_records(messages, "message"))
+    state = user_state(parse_platform_records(messages, text_col))
     spark = messages.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
