@@ -31,17 +31,21 @@ PRICES = {
 KEPT = ["request_id", "client_id", "slot", "endpoint", "servers_down", "outage"]
 
 
+def _slot_winners(requests: DataFrame) -> DataFrame:
+    """Per (client, slot): the request with the smallest id as text, then endpoint and servers."""
+    return (requests.groupBy("client_id", "slot")
+            .agg(F.min(F.struct("request_id", "endpoint", "servers_down_text",
+                                "servers_down", "outage")).alias("w"))
+            .select("client_id", "slot", "w.request_id", "w.endpoint", "w.servers_down", "w.outage"))
+
+
 def first_request_per_slot(requests: DataFrame) -> DataFrame:
     """One request per (client, slot): the smallest request id as text, then one row per id.
 
     Both steps are ``min`` over a struct, which aggregates partially before each shuffle, so a
     client sending a large share of all requests is combined map-side.
     """
-    per_slot = (requests.groupBy("client_id", "slot")
-                .agg(F.min(F.struct("request_id", "endpoint", "servers_down_text",
-                                    "servers_down", "outage")).alias("w"))
-                .select("client_id", "slot", "w.request_id", "w.endpoint", "w.servers_down", "w.outage"))
-    per_id = (per_slot.groupBy("request_id")
+    per_id = (_slot_winners(requests).groupBy("request_id")
               .agg(F.min(F.struct("client_id", "slot", "endpoint", "servers_down", "outage")).alias("w")))
     return per_id.select("request_id", "w.client_id", "w.slot", "w.endpoint", "w.servers_down", "w.outage")
 
@@ -52,6 +56,24 @@ def attach_predictions(first: DataFrame, predictions: DataFrame) -> DataFrame:
     return first.join(one_each, "request_id").select(*KEPT, "predicted_status")
 
 
+def paired_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
+    """``attach_predictions(first_request_per_slot(requests), predictions)`` in one grouping.
+
+    The per-slot winners and the predictions are stacked and grouped by request id once: the
+    smallest (client, slot) winner and the smallest predicted status come out of the same
+    partial-aggregating shuffle, so no join and no second shuffle of either side is needed.
+    """
+    winners = _slot_winners(requests).select(
+        "request_id", F.struct("client_id", "slot", "endpoint", "servers_down", "outage").alias("w"),
+        F.lit(None).cast("string").alias("p"))
+    stated = predictions.select("request_id", F.lit(None).alias("w"), F.col("predicted_status").alias("p"))
+    grouped = (winners.unionByName(stated.select("request_id", F.col("w").cast(winners.schema["w"].dataType), "p"))
+               .groupBy("request_id").agg(F.min("w").alias("w"), F.min("p").alias("predicted_status")))
+    return (grouped.where(F.col("w").isNotNull() & F.col("predicted_status").isNotNull())
+            .select("request_id", "w.client_id", "w.slot", "w.endpoint", "w.servers_down", "w.outage",
+                    "predicted_status"))
+
+
 def admit_requests(paired: DataFrame, capacity_bound: Column | None = None,
                    servers: int = SERVERS) -> DataFrame:
     """Status 200 or 500 per paired request from its (slot, endpoint) capacity."""
@@ -148,5 +170,5 @@ def duplicate_request_share(requests: DataFrame, first: DataFrame) -> DataFrame:
 def admitted_from_lines(lines: DataFrame) -> DataFrame:
     """Parse, deduplicate, pair and admit the requests of a gateway log (``line_id, line``)."""
     requests = request_log.request_records(lines)
-    paired = attach_predictions(first_request_per_slot(requests), request_log.prediction_records(lines))
+    paired = paired_requests(requests, request_log.prediction_records(lines))
     return admit_requests(paired, capacity_bound=request_capacity_bound(requests))
