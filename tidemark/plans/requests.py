@@ -56,24 +56,6 @@ def attach_predictions(first: DataFrame, predictions: DataFrame) -> DataFrame:
     return first.join(one_each, "request_id").select(*KEPT, "predicted_status")
 
 
-def paired_requests(requests: DataFrame, predictions: DataFrame) -> DataFrame:
-    """``attach_predictions(first_request_per_slot(requests), predictions)`` in one grouping.
-
-    The per-slot winners and the predictions are stacked and grouped by request id once: the
-    smallest (client, slot) winner and the smallest predicted status come out of the same
-    partial-aggregating shuffle, so no join and no second shuffle of either side is needed.
-    """
-    winners = _slot_winners(requests).select(
-        "request_id", F.struct("client_id", "slot", "endpoint", "servers_down", "outage").alias("w"),
-        F.lit(None).cast("string").alias("p"))
-    stated = predictions.select("request_id", F.lit(None).alias("w"), F.col("predicted_status").alias("p"))
-    grouped = (winners.unionByName(stated.select("request_id", F.col("w").cast(winners.schema["w"].dataType), "p"))
-               .groupBy("request_id").agg(F.min("w").alias("w"), F.min("p").alias("predicted_status")))
-    return (grouped.where(F.col("w").isNotNull() & F.col("predicted_status").isNotNull())
-            .select("request_id", "w.client_id", "w.slot", "w.endpoint", "w.servers_down", "w.outage",
-                    "predicted_status"))
-
-
 def admit_requests(paired: DataFrame, capacity_bound: Column | None = None,
                    servers: int = SERVERS) -> DataFrame:
     """Status 200 or 500 per paired request from its (slot, endpoint) capacity."""
@@ -139,11 +121,6 @@ def client_revenue_by_endpoint(priced: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("revenue")))
 
 
-def request_capacity_bound(requests: DataFrame, servers: int = SERVERS) -> Column:
-    """An upper bound on any group's capacity, from the parsed requests alone."""
-    return capacity_bound_of(requests.where(~F.col("outage")), "servers_down", servers)
-
-
 def slot_refusal_timeline(admitted: DataFrame, minute_chars: int = 16) -> DataFrame:
     """Served, refused and outage requests per minute and endpoint.
 
@@ -169,6 +146,42 @@ def duplicate_request_share(requests: DataFrame, first: DataFrame) -> DataFrame:
 
 def admitted_from_lines(lines: DataFrame) -> DataFrame:
     """Parse, deduplicate, pair and admit the requests of a gateway log (``line_id, line``)."""
-    requests = request_log.request_records(lines)
-    paired = paired_requests(requests, request_log.prediction_records(lines))
-    return admit_requests(paired, capacity_bound=request_capacity_bound(requests))
+    winners = slot_winners_and_predictions(request_log.log_records(lines))
+    return admit_requests(paired_from_winners(winners), capacity_bound=winners_capacity_bound(winners))
+
+
+def slot_winners_and_predictions(records: DataFrame) -> DataFrame:
+    """First stage of pairing, from one pass over the tagged log records.
+
+    One grouping handles both kinds: requests by (client, slot), keeping the smallest
+    (request id, endpoint, servers) struct; predictions by request id, keeping the smallest
+    status. Both combine map-side before the shuffle.
+    """
+    is_request = F.col("kind") == "request"
+    winner = F.struct("request_id", "endpoint", "servers_down_text", "servers_down", "outage")
+    grouped = (records.groupBy(is_request.alias("_is_request"),
+                               F.when(is_request, F.col("client_id")).otherwise(F.col("request_id")).alias("_a"),
+                               F.when(is_request, F.col("slot")).alias("_b"))
+               .agg(F.min(F.when(is_request, winner)).alias("_w"),
+                    F.min(F.when(~is_request, F.col("predicted_status"))).alias("_p")))
+    return grouped.select(
+        F.when(F.col("_is_request"), F.col("_w.request_id")).otherwise(F.col("_a")).alias("request_id"),
+        F.when(F.col("_is_request"), F.struct(F.col("_a").alias("client_id"), F.col("_b").alias("slot"),
+                                              "_w.endpoint", "_w.servers_down", "_w.outage")).alias("w"),
+        F.col("_p").alias("p"))
+
+
+def paired_from_winners(winners: DataFrame) -> DataFrame:
+    """Second stage: per request id, the smallest (client, slot) winner and the smallest
+    predicted status, from one grouping; ids missing either are dropped."""
+    grouped = winners.groupBy("request_id").agg(F.min("w").alias("w"), F.min("p").alias("predicted_status"))
+    return (grouped.where(F.col("w").isNotNull() & F.col("predicted_status").isNotNull())
+            .select("request_id", "w.client_id", "w.slot", "w.endpoint", "w.servers_down", "w.outage",
+                    "predicted_status"))
+
+
+def winners_capacity_bound(winners: DataFrame, servers: int = SERVERS) -> Column:
+    """A capacity bound from the per-slot winners (every paired request is one of them), so the
+    bound reads the same first-stage rows instead of the log again."""
+    return capacity_bound_of(winners.where(F.col("w").isNotNull() & ~F.col("w.outage"))
+                             .select(F.col("w.servers_down").alias("servers_down")), "servers_down", servers)

@@ -47,7 +47,7 @@ def first_request_per_slot(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated requests paired with their predicted status."""
     lines = _lines(spark, data_dir)
-    return plan.paired_requests(src.request_records(lines), src.prediction_records(lines))
+    return plan.paired_from_winners(plan.slot_winners_and_predictions(src.log_records(lines)))
 
 
 def admit_requests(spark: SparkSession, data_dir: str) -> DataFrame:

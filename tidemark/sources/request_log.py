@@ -53,3 +53,30 @@ def request_log_rejects(lines: DataFrame) -> DataFrame:
               .when(F.col("_n").isin(4, 5) & finite_number(F.col("_sd_text")).isNull(), "servers_down"))
     return (t.select("line_id", "line", F.col("_n").cast("int").alias("tokens"), reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def log_records(lines: DataFrame, servers: int = SERVERS) -> DataFrame:
+    """Requests and predictions from one pass over the log, tagged by ``kind``.
+
+    Columns: ``line_id, kind`` ('request' or 'prediction'), ``request_id``, then the request
+    fields (``client_id, endpoint, slot, servers_down_text, servers_down, outage``) or
+    ``predicted_status``; fields of the other kind are null. Rejected lines are left out.
+    """
+    t = _tokenised(lines)
+    t = evaluate_once(t, finite_number(F.col("_sd_text")).alias("_sd"))
+    is_request = F.col("_n").isin(4, 5) & F.col("_sd").isNotNull()
+    kind = F.when(is_request, "request").when(F.col("_n") == 2, "prediction")
+
+    def request_field(c):
+        return F.when(is_request, c)
+
+    return (t.select("line_id", kind.alias("kind"),
+                     token(F.col("_t"), 0).alias("request_id"),
+                     request_field(token(F.col("_t"), 1)).alias("client_id"),
+                     request_field(token(F.col("_t"), 2)).alias("endpoint"),
+                     request_field(token(F.col("_t"), 3)).alias("slot"),
+                     request_field(F.col("_sd_text")).alias("servers_down_text"),
+                     request_field(F.col("_sd")).alias("servers_down"),
+                     request_field(F.col("_sd") >= servers).alias("outage"),
+                     F.when(F.col("_n") == 2, token(F.col("_t"), 1)).alias("predicted_status"))
+            .where(F.col("kind").isNotNull()))
