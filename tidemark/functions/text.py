@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction, optional exponent.
-# 'NaN', 'inf', hexadecimal and Java's '3d' suffix are not numbers here.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# 'NaN', 'inf', hexadecimal and Java's '3d' suffix are not numbers here. The patterns end with
+# \z (end of text), since Java's $ would also accept a trailing line break.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number with an optional sign.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def strip_ws(col: Column) -> Column:
