@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle sizes from runtime
 # statistics, splits skewed join partitions, and times are read without a zone.
@@ -37,21 +36,25 @@ def build_session(master: str | None = None, app: str = "tidemark",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for work files: ``spark.checkpoint.dir``, else one under the warehouse folder.
 
-    On a cluster this must be set (a shared file system every executor reaches). Only a
-    local-mode session without it gets a fresh private folder, so tests run unconfigured.
+    On a cluster both must be on a file system that every executor reaches.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not root:
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, written to the checkpoint folder and read back, so that it is computed once and without lineage."""
+    path = work_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
