@@ -14,7 +14,7 @@ from tidemark.sources.tables import load
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, trained on the labelled ones among them, does not reject."""
-    model = quality.train(queries.labelled_for_training(docs, load(spark, data_dir, "labels")))
+    model = quality.train(quality.training_sample(docs, load(spark, data_dir, "labels").where(~queries.held_out())))
     return docs.where(quality.quality_score(docs, model) >= 0.5)
 
 

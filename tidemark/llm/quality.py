@@ -104,9 +104,21 @@ def fit(rows: list[tuple], rank: int = 4, steps: int = 600, batch: int = 128, ra
     return model
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", rows: int = TRAINING_ROWS,
-          **options) -> FactorisationMachine:
-    """Fit on at most ``rows`` rows, chosen by a hash of their text; rows without a label are ignored.
+def training_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    label: str = "quality", rows: int = TRAINING_ROWS) -> DataFrame:
+    """``text, label`` of at most ``rows`` labelled documents, chosen by a hash of their ids.
+
+    An id that repeats in ``labels`` has its highest label. The chosen ids are few enough to go to
+    every task, so no text is shuffled.
+    """
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label")).na.drop()
+    chosen = known.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(rows)
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    return texts.join(F.broadcast(chosen), "id").select("text", "label")
+
+
+def train(sample: DataFrame, rows: int = TRAINING_ROWS, **options) -> FactorisationMachine:
+    """Fit on ``text, label``; of more than ``rows`` rows, on those with the smallest hash of their features.
 
     Features are made where the texts are; only those of the chosen rows come to the driver.
     """
@@ -119,9 +131,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", rows:
                 [pa.array([a.astype(np.int32).tobytes() for a, _ in made], pa.binary()),
                  pa.array([x.tobytes() for _, x in made], pa.binary()), batch.column(1)], names=["at", "x", "label"])
 
-    usable = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).where("label is not null")
-    chosen = usable.orderBy(F.xxhash64("text"), "text", "label").limit(rows)
-    made = chosen.mapInArrow(encode, "at binary, x binary, label double").collect()
+    made = sample.select("text", "label").mapInArrow(encode, "at binary, x binary, label double")
+    made = made.orderBy(F.xxhash64("at", "x"), "label").limit(rows).collect()
     return fit([(np.frombuffer(r["at"], np.int32), np.frombuffer(r["x"], np.float32), r["label"]) for r in made], **options)
 
 

@@ -85,15 +85,9 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled_for_training(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the quality labels of rows that aren't held out; a repeated document id keeps its highest label."""
-    known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    return docs.select("doc_id", "text").join(known.where(~held_out()), "doc_id").select("text", "quality")
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for each document, learned from the labelled documents that aren't held out."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    model = quality.train(labelled_for_training(docs, load(spark, data_dir, "labels")))
+    model = quality.train(quality.training_sample(docs, load(spark, data_dir, "labels").where(~held_out())))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
