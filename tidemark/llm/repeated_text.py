@@ -102,12 +102,12 @@ def opened(batch: pa.RecordBatch, length: int) -> Iterator[tuple[dict, Chunk, li
 def send_names(chunks: DataFrame, length: int, ranges: int) -> DataFrame:
     """Each chunk's distinct names, one message for each range of names."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = (1 << 64) // ranges + 1
+        width = np.uint64((1 << 64) // ranges + 1)
         for batch in batches:
             for row, chunk, known in opened(batch, length):
                 names = np.unique(chunk_names(chunk, known))
-                cuts = np.searchsorted(names, np.array([k * width for k in range(1, ranges)], np.uint64))
-                parts = [(k, p.tobytes()) for k, p in enumerate(np.split(names, cuts)) if len(p)]
+                numbers, cuts = np.unique(names // width, return_index=True)
+                parts = [(k, p.tobytes()) for k, p in zip(numbers.tolist(), np.split(names, cuts[1:]))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["chunk"]] * len(parts), pa.int64()), pa.array([k for k, _ in parts], pa.int32()),
                      pa.array([p for _, p in parts], pa.binary())], names=["chunk", "range", "names"])

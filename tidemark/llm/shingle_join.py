@@ -19,7 +19,7 @@ from tidemark.llm.shingles import digest, shingle_sets, text_slices
 from tidemark.session import checkpointed, work_dir
 
 COMMON_SHINGLES = 1 << 16
-BLOCK_SHINGLES = 6 << 20
+BLOCK_SHINGLES = 3 << 19
 
 
 def node_of(key: bytes) -> int:
@@ -42,34 +42,62 @@ class Block:
         self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
         self.counts, self.percent = counts, percent
         self.group = np.arange(len(sets))
+        self.members = {k: [k] for k in range(len(sets))}
 
     def row(self, k: int) -> np.ndarray:
         return self.columns[self.starts[k]:self.starts[k + 1]]
 
-    def linked(self, a: int, b: int) -> bool:
-        shared = len(np.intersect1d(self.row(a), self.row(b), assume_unique=True))
-        return 100 * shared >= self.percent * (self.sizes[a] + self.sizes[b] - shared)
+    def join(self, a: int, b: int) -> None:
+        """Give the documents of the smaller group the name of the larger."""
+        small, large = sorted((int(self.group[a]), int(self.group[b])), key=lambda g: len(self.members[g]))
+        self.group[self.members[small]] = large
+        self.members[large] += self.members.pop(small)
 
     def groups(self) -> np.ndarray:
-        """Each document's group. Partners that are in its group already need no more comparison."""
-        rows_of: dict[int, list[int]] = {}
-        members: dict[int, list[int]] = {k: [k] for k in range(len(self.sizes))}
+        """Each document's group, named by one of its documents, in order of size.
+
+        A column lists its documents by group. Once a document is linked with one of a group, the rest of
+        that group needs no comparison, so many near copies of one text take a step each.
+        """
+        listed: dict[int, dict[int, list[int]]] = {}
+        shares = np.zeros(len(self.counts), bool)
         for k in np.argsort(self.sizes, kind="stable").tolist():
             row = self.row(k)
             order = row[np.lexsort((row, self.counts[row]))]
             prefix = order[:len(row) - least_overlap(len(row), self.percent) + 1]
-            shared = Counter()
-            for column in prefix[self.counts[prefix] > 1].tolist():
-                shared.update(rows_of.setdefault(column, []))
-                rows_of[column].append(k)
-            for other, _ in shared.most_common():
-                if (self.group[other] != self.group[k] and 100 * self.sizes[other] >= self.percent * self.sizes[k]
-                        and self.linked(k, other)):
-                    small, large = sorted((self.group[k], self.group[other]), key=lambda g: len(members[g]))
-                    self.group[members[small]] = large
-                    members[large] += members.pop(small)
+            prefix = prefix[self.counts[prefix] > 1].tolist()
+            partners: dict[int, list[list[int]]] = {}
+            for column in prefix:
+                here = listed.setdefault(column, {})
+                for name in [g for g in here if self.group[g] != g]:
+                    here.setdefault(int(self.group[name]), []).extend(here.pop(name))
+                for name, documents in here.items():
+                    partners.setdefault(name, []).append(documents)
+            shares[row] = True
+            for lists in sorted(partners.values(), key=len, reverse=True):
+                self.link(k, lists, shares)
+            shares[row] = False
+            for column in prefix:
+                listed[column].setdefault(int(self.group[k]), []).append(k)
         return self.group
 
+    def link(self, k: int, lists: list[list[int]], shares: np.ndarray) -> None:
+        """Join ``k`` with the group whose documents are in ``lists`` if it is similar to any of them."""
+        tried: set[int] = set()
+        # The latest document of the first list is a good guess; then all, those with most shared n-grams first.
+        for others in ([lists[0][-1]], None):
+            if others is None:
+                others = [o for o, _ in Counter(o for some in lists for o in some).most_common()]
+            for other in others:
+                if other in tried or 100 * self.sizes[other] < self.percent * self.sizes[k]:
+                    continue
+                tried.add(other)
+                overlap = int(np.count_nonzero(shares[self.row(other)]))
+                if 100 * overlap >= self.percent * (self.sizes[k] + self.sizes[other] - overlap):
+                    if self.group[k] != self.group[other]:
+                        self.join(k, other)
+                    return
+
 
 def common_shingles(docs: DataFrame, size: int, limit: int = COMMON_SHINGLES) -> np.ndarray:
     """The most frequent n-grams, rarest first: only they need a place of their own in the order.
@@ -101,6 +129,7 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         grams, places = shared.value
         for batch in batches:
             for first, end, raw, offsets in text_slices(batch.column(1)):
+                part = batch.slice(first, end - first)
                 sets, seen, rare, often, keys = shingle_sets(raw, offsets, size), set(), [], [], []
                 for s in sets:
                     keys.append(digest(s))
@@ -116,13 +145,13 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     ranked = s[is_common][np.argsort(places[at[is_common]])] if len(grams) else s[:0]
                     often.append(ranked[:wanted - len(rare[-1])].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()),
+                    [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(keys, pa.binary()), pa.array(map(node_of, keys), pa.int64()),
                      pa.array(rare, pa.list_(pa.int64())), pa.array(often, pa.list_(pa.int64()))],
-                    names=["doc_id", "n", "key", "node", "rare", "often"])
+                    names=["doc_id", "text_hash", "n", "key", "node", "rare", "often"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        encode, "doc_id long, n long, key binary, node long, rare array<long>, often array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        encode, "doc_id long, text_hash long, n long, key binary, node long, rare array<long>, often array<long>")
 
 
 def candidate_links(encoded: DataFrame) -> DataFrame:
@@ -207,14 +236,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "node", "component", "parts",
         F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(own).alias("block")))
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, raw, offsets in text_slices(batch.column(0)):
-                nodes = {node_of(digest(s)): first + k for k, s in enumerate(shingle_sets(raw, offsets, size)) if len(s)}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes.keys(), pa.int64()), batch.column(0).take(pa.array(nodes.values(), pa.int64()))], names=["node", "text"])
+            yield batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
 
-    texts = docs.select("text").mapInArrow(keyed, "node long, text string").join(members, "node")
+    hashes = encoded.where("n > 0").select("text_hash", "node").distinct().join(members, "node")
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_hash"), "text")
+    texts = texts.mapInArrow(distinct_texts, "text_hash long, text string").join(hashes, "text_hash").drop("text_hash")
     texts.write.parquet(f"{work}/texts")
     texts = spark.read.parquet(f"{work}/texts")
     split = texts.where("parts > 1")

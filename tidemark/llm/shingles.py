@@ -13,12 +13,23 @@ WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 LOWER_VALUES = BYTE_VALUES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+
+POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: np.uint64, count: int) -> np.ndarray:
-    """1, base, base**2, ... modulo 2**64."""
-    return np.concatenate([[np.uint64(1)], np.cumprod(np.full(max(0, count - 1), base))])[:count]
+    """1, base, base**2, ... modulo 2**64; the longest list so far is kept."""
+    if len(POWERS.get(int(base), ())) < count:
+        POWERS[int(base)] = np.concatenate([[np.uint64(1)], np.cumprod(np.full(max(count, SLICE_BYTES + 1) - 1, base))])
+    return POWERS[int(base)][:count]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; faster than hashing for the short lists of one text."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -75,7 +86,7 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nda
                 short = short * WORD_BASE + word
             found.append(mixed(short))
         else:
-            found.append(np.unique(grams[at:at + max(0, count - size + 1)]))
+            found.append(distinct(grams[at:at + max(0, count - size + 1)]))
     return found
 
 
