@@ -6,9 +6,6 @@ that starts at a sampled position in both. The sampled blocks of all texts are n
 sorted; equal names lie next to each other. Only suffixes that reach a repeated block within
 the period can begin a repeated string. These remaining suffixes are named by their full prefixes,
 sorted in turn, and compared with their neighbours.
-
-Texts are packed into chunks, stored by chunk number. Each sort gets one message per chunk and range of
-names and sends back one byte per name, so texts themselves are never shuffled.
 """
 
 import hashlib
@@ -16,16 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.shingles import BASE, BYTE_VALUES, INVERSE, mixed, powers, text_slices
-from tidemark.session import work_dir
+from tidemark.llm.occurrences import LATER, ONCE, is_repeated, replies_of, stored_chunks, with_replies
+from tidemark.llm.shingles import BASE, BYTE_VALUES, INVERSE, mixed, powers
 
 PERIOD = 273
 # Any difference modulo PERIOD is the difference of two of these.
 COVER = np.array([0, 1, 3, 7, 15, 31, 63, 90, 116, 127, 136, 181, 194, 204, 233, 238, 255])
-ONCE, FIRST, LATER = 0, 1, 2  # a name is in no other chunk; in others too, this being the first; or a later one
 
 
 class Chunk:
@@ -78,12 +73,6 @@ class Chunk:
         return at, self.hashes(at, self.length)
 
 
-def is_repeated(names: np.ndarray, replies: np.ndarray) -> np.ndarray:
-    """Which of the names occur more than once, here or in another chunk."""
-    _, place, counts = np.unique(names, return_inverse=True, return_counts=True)
-    return ((counts > 1) | (replies != ONCE))[place]
-
-
 def chunk_names(chunk: Chunk, known: list[np.ndarray]) -> np.ndarray:
     """The names to sort next, given the replies to the earlier sorts."""
     if not known:
@@ -92,71 +81,10 @@ def chunk_names(chunk: Chunk, known: list[np.ndarray]) -> np.ndarray:
     return chunk.samples(kept)[1] if len(known) == 1 else chunk.suffixes(kept, known[1])[1]
 
 
-def opened(batch: pa.RecordBatch, length: int) -> Iterator[tuple[dict, Chunk, list[np.ndarray]]]:
-    """Each row of a batch with its chunk and the replies so far."""
-    for row in batch.to_pylist():
-        replies = [np.frombuffer(b"".join(p["reply"] for p in row[c]), np.uint8) for c in row if c.startswith("sorted")]
-        yield row, Chunk(np.frombuffer(row["texts"], np.uint8), np.array(row["ends"], np.int64), length), replies
-
-
-def send_names(chunks: DataFrame, length: int, ranges: int) -> DataFrame:
-    """Each chunk's distinct names, one message for each range of names."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = np.uint64((1 << 64) // ranges + 1)
-        for batch in batches:
-            for row, chunk, known in opened(batch, length):
-                names = np.unique(chunk_names(chunk, known))
-                numbers, cuts = np.unique(names // width, return_index=True)
-                parts = [(k, p.tobytes()) for k, p in zip(numbers.tolist(), np.split(names, cuts[1:]))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["chunk"]] * len(parts), pa.int64()), pa.array([k for k, _ in parts], pa.int32()),
-                     pa.array([p for _, p in parts], pa.binary())], names=["chunk", "range", "names"])
-
-    return chunks.mapInArrow(send, "chunk long, range int, names binary")
-
-
-def sort_names(messages: DataFrame) -> DataFrame:
-    """Sort each range of names over all chunks and say of each name where else it is."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, held = None, []
-
-        def answer() -> pa.RecordBatch:
-            names = np.concatenate([np.frombuffer(n, np.uint64) for _, n in held])
-            order = np.argsort(names, kind="stable")  # equal names stay in the order of their chunks
-            same = np.concatenate([[False], names[order][1:] == names[order][:-1], [False]])
-            replies = np.empty(len(names), np.uint8)
-            replies[order] = np.where(same[:-1], LATER, np.where(same[1:], FIRST, ONCE))
-            parts = np.split(replies, np.cumsum([len(n) // 8 for _, n in held])[:-1])
-            return pa.RecordBatch.from_arrays([pa.array([c for c, _ in held], pa.int64()), pa.array([at] * len(held), pa.int32()),
-                                               pa.array([p.tobytes() for p in parts], pa.binary())], names=["chunk", "range", "reply"])
-
-        for batch in batches:
-            for chunk, number, names in zip(*(c.to_pylist() for c in batch.columns)):
-                if number != at and held:
-                    yield answer()
-                    held = []
-                at = number
-                held.append((chunk, names))
-        if held:
-            yield answer()
-
-    dealt = messages.repartition("range").sortWithinPartitions("range", "chunk")
-    return dealt.mapInArrow(compare, "chunk long, range int, reply binary")
-
-
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """Texts as UTF-8 bytes, joined into chunks of a few MB."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for first, end, raw, offsets in text_slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number], pa.int64()), pa.array([batch.column(0)[first:end].to_pylist()], pa.list_(pa.int64())),
-                     pa.array([offsets[1:]], pa.list_(pa.int64())), pa.array([raw.tobytes()], pa.binary())],
-                    names=["chunk", "doc_ids", "ends", "texts"])
-                number += 1
-
-    return docs.mapInArrow(pack, "chunk long, doc_ids array<long>, ends array<long>, texts binary")
+def opened(row: dict, length: int) -> tuple[Chunk, list[np.ndarray]]:
+    """A stored chunk and the replies so far."""
+    chunk = Chunk(np.frombuffer(row["texts"], np.uint8), np.array(row["ends"], np.int64), length)
+    return chunk, [replies_of(row, column) for column in row if column.startswith("sorted")]
 
 
 def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
@@ -169,25 +97,14 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
     """
     if length <= PERIOD:
         raise ValueError(f"length must be over {PERIOD}")
-    spark = docs.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = work_dir(spark, "repeated_text")
-    table = path.rsplit("/", 1)[-1].replace("-", "_")
-    packed = pack_texts(docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")))
-    packed.write.bucketBy(ranges, "chunk").option("path", path).saveAsTable(table)
-    chunks = spark.table(table)
+    chunks = stored_chunks(docs, doc_id, text)
     for step in range(3):
-        replies = sort_names(send_names(chunks, length, ranges))
-        # The parts of a chunk's reply hold a byte for each of its own names.
-        whole = replies.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("range", "reply"))).alias(f"sorted{step}"))
-        stored = f"{path}-replies{step}"
-        whole.write.parquet(stored)
-        chunks = chunks.join(spark.read.parquet(stored), "chunk", "left").withColumn(
-            f"sorted{step}", F.coalesce(f"sorted{step}", F.array().cast("array<struct<range:int,reply:binary>>")))
+        chunks = with_replies(chunks, lambda row: chunk_names(*opened(row, length)), f"sorted{step}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, chunk, known in opened(batch, length):
+            for row in batch.to_pylist():
+                chunk, known = opened(row, length)
                 copied, kept_texts = chunk.copies(known[0])
                 at, names = chunk.suffixes(kept_texts, known[1])
                 at = at[is_repeated(names, known[2])]

@@ -12,13 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tidemark.llm.components import components
+from tidemark.llm.occurrences import is_repeated, replies_of, stored_chunks, with_replies
 from tidemark.llm.shingles import digest, shingle_sets, text_slices
-from tidemark.session import checkpointed, work_dir
+from tidemark.session import checkpointed
 
-COMMON_SHINGLES = 1 << 16
 BLOCK_SHINGLES = 3 << 19
 
 
@@ -99,73 +99,56 @@ class Block:
                     return
 
 
-def common_shingles(docs: DataFrame, size: int, limit: int = COMMON_SHINGLES) -> np.ndarray:
-    """The most frequent n-grams, rarest first: only they need a place of their own in the order.
+def all_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    """The n-grams of a chunk's distinct sets; a copy of a set must not make its n-grams look shared."""
+    return np.concatenate([np.empty(0, np.uint64), *{digest(s): s for s in sets}.values()])
 
-    Those that several documents of a batch share are counted, over all batches. The order may be any;
-    this one keeps documents apart that share only widespread passages.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, raw, offsets in text_slices(batch.column(0)):
-                sets = {digest(s): s for s in shingle_sets(raw, offsets, size)}
-                grams, counts = np.unique(np.concatenate([*sets.values()]), return_counts=True)
-                often = counts >= 4
-                yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often])],
-                                                 names=["gram", "n"])
 
-    top = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = top.orderBy(F.desc("n"), "gram").limit(limit).collect()
-    return np.array([r["gram"] for r in reversed(rows)], np.int64).view(np.uint64)
+def chunk_sets(row: dict, size: int) -> list[np.ndarray]:
+    return shingle_sets(np.frombuffer(row["texts"], np.uint8), np.array([0, *row["ends"]], np.int64), size)
 
 
-def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's set size, set key and the n-grams one of which any similar set shares."""
-    common = common_shingles(docs, size)
-    order = np.argsort(common)
-    shared = docs.sparkSession.sparkContext.broadcast((common[order], order))
+def encoded_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Each document's set size and key; also, if a similar set may exist, its prefix and its text.
+
+    The order of n-grams puts those of a single document first. A prefix that has only those matches
+    nothing, so its document is settled. Of the others, only the shared n-grams of the prefix are kept.
+    """
+    chunks = with_replies(stored_chunks(docs, "doc_id", "text"), lambda row: all_hashes(chunk_sets(row, size)), "found")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, places = shared.value
         for batch in batches:
-            for first, end, raw, offsets in text_slices(batch.column(1)):
-                part = batch.slice(first, end - first)
-                sets, seen, rare, often, keys = shingle_sets(raw, offsets, size), set(), [], [], []
-                for s in sets:
-                    keys.append(digest(s))
-                    if keys[-1] in seen or not len(s):  # a copy in the same slice adds nothing
-                        rare.append(s[:0].view(np.int64))
-                        often.append(s[:0].view(np.int64))
-                        continue
-                    seen.add(keys[-1])
-                    at = np.minimum(np.searchsorted(grams, s), max(0, len(grams) - 1))
-                    is_common = grams[at] == s if len(grams) else np.zeros(len(s), bool)
-                    wanted = len(s) - least_overlap(len(s), percent) + 1
-                    rare.append(s[~is_common][:wanted].view(np.int64))
-                    ranked = s[is_common][np.argsort(places[at[is_common]])] if len(grams) else s[:0]
-                    often.append(ranked[:wanted - len(rare[-1])].view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(keys, pa.binary()), pa.array(map(node_of, keys), pa.int64()),
-                     pa.array(rare, pa.list_(pa.int64())), pa.array(often, pa.list_(pa.int64()))],
-                    names=["doc_id", "text_hash", "n", "key", "node", "rare", "often"])
-
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        encode, "doc_id long, text_hash long, n long, key binary, node long, rare array<long>, often array<long>")
+            for row in batch.to_pylist():
+                sets, seen = chunk_sets(row, size), set()
+                names = all_hashes(sets)
+                known, shared = np.unique(names), names[is_repeated(names, replies_of(row, "found"))]
+                often = np.isin(known, shared)
+                rows = []
+                for k, (doc_id, s) in enumerate(zip(row["doc_ids"], sets)):
+                    key, grams, text = digest(s), None, None
+                    if len(s) and key not in seen:  # a copy in the same chunk adds nothing
+                        shared = s[often[np.searchsorted(known, s)]]
+                        wanted = len(s) - least_overlap(len(s), percent) + 1 - (len(s) - len(shared))
+                        if wanted > 0:
+                            grams = shared[:wanted].view(np.int64)
+                            text = row["texts"][row["ends"][k - 1] if k else 0:row["ends"][k]]
+                    seen.add(key)
+                    rows.append((doc_id, len(s), key, node_of(key), grams, text))
+                types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                                 names=["doc_id", "n", "key", "node", "grams", "text"])
+
+    return checkpointed(chunks.mapInArrow(encode, "doc_id long, n long, key binary, node long, grams array<long>, text binary"))
 
 
 def candidate_links(encoded: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all sets which share an n-gram of their prefixes: one per set and n-gram at most.
+    """Links (a, b) that connect all sets which share an n-gram of their prefixes.
 
-    The documents of a rare n-gram are chained. Those of a common one, which may be a large part of all,
-    are linked with the smallest of them, which is found before the shuffle.
+    Each set is linked with the smallest one of the n-gram, which is found before the shuffle.
     """
-    rare = encoded.select("node", F.explode("rare").alias("gram"))
-    chain = F.lag("node").over(Window.partitionBy("gram").orderBy("node"))
-    often = encoded.select("node", F.explode("often").alias("gram"))
-    first = often.groupBy("gram").agg(F.min("node").alias("b"))  # COMMON_SHINGLES rows at most
-    return (rare.select(F.col("node").alias("a"), chain.alias("b"))
-            .union(often.join(F.broadcast(first), "gram").select(F.col("node").alias("a"), "b")).where("a != b").distinct())
+    grams = encoded.where("grams is not null").select("node", F.explode("grams").alias("gram"))
+    first = grams.groupBy("gram").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last")
+    return grams.join(first, "gram").where("node != b").select(F.col("node").alias("a"), "b").distinct()
 
 
 def link_blocks(rows: DataFrame, size: int, percent: int) -> DataFrame:
@@ -220,10 +203,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     larger set of candidates is split: each part is compared within itself and with one document that
     all parts hold. Only documents that this leaves outside the common group then meet the other parts.
     """
-    spark, work = docs.sparkSession, work_dir(docs.sparkSession, "near_duplicates")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    prefixes(docs, size, percent).write.parquet(f"{work}/sets")
-    encoded = spark.read.parquet(f"{work}/sets")
+    encoded = encoded_sets(docs, size, percent)
     found = components(candidate_links(encoded))
     weights = encoded.where("n > 0").groupBy("node").agg(F.max("n").alias("n"))
     members = found.join(weights, "node")
@@ -236,15 +217,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "node", "component", "parts",
         F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(own).alias("block")))
 
-    def distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pa.array(np.unique(batch.column(0).to_numpy(), return_index=True)[1]))
-
-    hashes = encoded.where("n > 0").select("text_hash", "node").distinct().join(members, "node")
-    texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_hash"), "text")
-    texts = texts.mapInArrow(distinct_texts, "text_hash long, text string").join(hashes, "text_hash").drop("text_hash")
-    texts.write.parquet(f"{work}/texts")
-    texts = spark.read.parquet(f"{work}/texts")
+    texts = checkpointed(encoded.where("text is not null").select("node", "text").join(members, "node"))
     split = texts.where("parts > 1")
     blocks = members.where("parts > 1").select("component", "block").distinct()
     # The component's name is its smallest node, which every part of it gets.
