@@ -44,8 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's id and token ids."""
-    codec = bpe.Codec(docs, tokenizer_path(queries.BYTE_BPE))
-    return docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return bpe.Codec(docs, tokenizer_path(queries.BYTE_BPE)).encode(docs)
 
 
 STAGES = [("quality", keep_good), ("near_duplicates", keep_one_of_each_group), ("decontamination", drop_contaminated),

@@ -12,20 +12,21 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm.lexicon import Lexicon, build_lexicon
-from tidemark.llm.token_store import UNIT_START
+from tidemark.llm.shingles import text_slices
+from tidemark.llm.token_store import UNIT_START, word_parts
 from tidemark.llm.vocabulary import load_tokenizer
 from tidemark.session import work_dir
 
 LEXICON_WORDS = 50_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -87,12 +88,18 @@ class Encoder:
     """Encodes whole texts: words from the cache, else the lexicon, else merged anew."""
 
     def __init__(self, merges: Merges, lexicon: Lexicon):
-        self.merges, self.lexicon, self.known = merges, lexicon, {}
+        self.merges, self.lexicon, self.known, self.parts = merges, lexicon, {}, {}
 
     def learn(self, words: list[str]) -> None:
+        if len(self.parts) > CACHED_WORDS:
+            self.parts.clear()
         for word, ids in zip(words, self.lexicon.find([w.encode() for w in words])):
-            made = self.merges.encode_word(" " + word) if ids is None else ids
-            self.known[word] = np.array(made, np.int32).tobytes()
+            self.known[word] = b"".join(map(self.part, word_parts(word))) if ids is None else ids.tobytes()
+
+    def part(self, part: str) -> bytes:
+        if part not in self.parts:
+            self.parts[part] = np.array(self.merges.encode_word(part), np.int32).tobytes()
+        return self.parts[part]
 
     def encode(self, text: str) -> np.ndarray:
         parts = []
@@ -109,6 +116,18 @@ class Encoder:
         return np.frombuffer(b"".join(parts), np.int32)
 
 
+@lru_cache(1)
+def merges_of(tokenizer_file: str) -> Merges:
+    """Read once per process."""
+    return Merges(tokenizer_file)
+
+
+@lru_cache(1)
+def encoder_of(tokenizer_file: str, lexicon: str) -> Encoder:
+    """One encoder per worker process, so its words outlive a task."""
+    return Encoder(merges_of(tokenizer_file), Lexicon(np.memmap(SparkFiles.get(lexicon), "<i4", "r")))
+
+
 def frequent_words(docs: DataFrame, text: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
     """The ``limit`` most frequent words that follow a space, over all texts; ties by name."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,33 +155,37 @@ def share_file(spark: SparkSession, data: np.ndarray) -> str:
 
 
 class Codec:
-    """Encoding and decoding columns for one tokenizer file and one corpus's lexicon."""
+    """Encoding and decoding for one tokenizer file and one corpus's lexicon."""
 
     def __init__(self, docs: DataFrame, tokenizer_file: str, text: str = "text", words: int = LEXICON_WORDS):
-        merges = Merges(tokenizer_file)
+        merges = merges_of(tokenizer_file)
         frequent = {w.encode(): merges.encode_word(" " + w) for w in frequent_words(docs, text, words)}
         self.file, self.lexicon = tokenizer_file, share_file(docs.sparkSession, build_lexicon(frequent))
 
-    def encode(self, text: Column) -> Column:
-        """Token ids of whole texts as array<int>; a null text counts as empty."""
+    def encode(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+        """``doc_id, ids`` of whole texts; a null text counts as empty."""
         file, name = self.file, self.lexicon
 
-        @F.pandas_udf("array<int>")
-        def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = Encoder(Merges(file), Lexicon(np.memmap(SparkFiles.get(name), "<i4", "r")))
-            for batch in texts:
-                yield pd.Series([encoder.encode(t or "") for t in batch], dtype=object)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder = encoder_of(file, name)
+            for batch in batches:
+                for first, end, raw, offsets in text_slices(batch.column(1)):
+                    texts = [raw[a:b].tobytes().decode() for a, b in zip(offsets, offsets[1:])]
+                    ids = pa.array(map(encoder.encode, texts), pa.list_(pa.int32()))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), ids], names=["doc_id", "ids"])
 
-        return run(text)
+        return docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
 
-    def decode(self, ids: Column) -> Column:
-        """The text of token ids, those of added tokens included; bytes that aren't UTF-8 become U+FFFD."""
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """``doc_id, ids, text``: added tokens are part of the text, and bytes that aren't UTF-8 become U+FFFD."""
         file = self.file
 
-        @F.pandas_udf("string")
-        def run(lists: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            merges = Merges(file)
-            for batch in lists:
-                yield pd.Series(["" if x is None else merges.decode(np.asarray(x)) for x in batch], dtype=object)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merges = merges_of(file)
+            for batch in batches:
+                for start in range(0, len(batch), 256):
+                    part = batch.slice(start, 256)
+                    texts = [merges.decode(x.values.to_numpy()) if x.is_valid else "" for x in part.column(1)]
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
-        return run(ids)
+        return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

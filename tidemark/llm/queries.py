@@ -51,9 +51,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids and their decoded text, as counts and checksums."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     codec = bpe.Codec(docs, tokenizer_path(BYTE_BPE))
-    ids = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), joined_sha256(F.col("ids")).alias("ids_sha256"),
-                      F.sha2(codec.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+    decoded = codec.decode(codec.encode(docs))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), joined_sha256(F.col("ids")).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tidemark.llm.occurrences import is_repeated, replies_of, stored_chunks, wit
 from tidemark.llm.shingles import digest, shingle_sets, text_slices
 from tidemark.session import checkpointed
 
-BLOCK_SHINGLES = 3 << 19
+BLOCK_SHINGLES = 3 << 18
 
 
 def node_of(key: bytes) -> int:

@@ -13,7 +13,7 @@ WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 LOWER_VALUES = BYTE_VALUES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 POWERS: dict[int, np.ndarray] = {}
