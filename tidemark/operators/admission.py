@@ -28,8 +28,13 @@ from pyspark.sql import functions as F
 
 
 def capacity_of(first_servers_down: Column, servers: int) -> Column:
-    """``servers`` minus the servers down, truncated toward zero."""
-    return (F.lit(servers) - first_servers_down.try_cast("bigint")).cast("bigint")
+    """``servers`` minus the servers down, truncated toward zero, as a double of any size.
+
+    Doubles of 2**53 and beyond have no fraction, so they are taken as they are.
+    """
+    down = first_servers_down.cast("double")
+    whole = F.when(F.abs(down) < 2.0 ** 53, down.try_cast("bigint").cast("double")).otherwise(down)
+    return F.lit(float(servers)) - whole
 
 
 def capacity_bound_of(rows: DataFrame, down_col: str = "servers_down", servers: int = 3) -> Column:
@@ -39,7 +44,7 @@ def capacity_bound_of(rows: DataFrame, down_col: str = "servers_down", servers:
     that uses it.
     """
     lowest = rows.agg(F.min(down_col).alias("m")).scalar()
-    return F.coalesce(capacity_of(lowest, servers), F.lit(servers).cast("bigint"))
+    return F.coalesce(capacity_of(lowest, servers), F.lit(float(servers)))
 
 
 def admit(rows: DataFrame, group_cols: Sequence[str], order_col: str = "request_id",

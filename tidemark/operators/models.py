@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpointed
 
 # Pseudo-count pulling rare levels toward the overall rate.
 SMOOTHING = 20.0
@@ -61,8 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     each pass scans stored rows instead of recomputing the upstream joins, and survives the
     loss of any executor.
     """
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint(eager=True)
+    return checkpointed(rows)
+
+
+def one_hot(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``<key>_is``, a vector with a place for each level of ``key``."""
+    numbered = StringIndexer(inputCol=key, outputCol="_level", handleInvalid="keep").fit(rows).transform(rows)
+    encoder = OneHotEncoder(inputCol="_level", outputCol=f"{key}_is", handleInvalid="keep")
+    return encoder.fit(numbered).transform(numbered).drop("_level")
 
 
 def training_rate(rows: DataFrame, label: str, is_train: str) -> float:

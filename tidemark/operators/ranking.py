@@ -49,6 +49,18 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence[str], keys: Sequence[Key
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def exact_ratio(part: Column, whole: Column) -> Column:
+    """``part / whole`` (counts below 10**18, part not above whole) as an ordered value without rounding.
+
+    Its 36 decimal places tell any two different fractions of such counts apart.
+    """
+    step = F.lit(10 ** 18).cast("decimal(19,0)")
+    part, whole = part.cast("decimal(19,0)"), whole.cast("decimal(19,0)")
+    rest = ((part * step) % whole).cast("decimal(19,0)")
+    high, low = F.call_function("div", part * step, whole), F.call_function("div", rest * step, whole)
+    return (high.cast("decimal(19,0)") * step + low).cast("decimal(38,0)")
+
+
 def ties_at_extreme(df: DataFrame, value_col: str, largest: bool = True) -> DataFrame:
     """Rows whose ``value_col`` equals the column's maximum (or minimum), keeping all ties."""
     extreme = df.agg((F.max if largest else F.min)(value_col)).scalar()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import medals, requests, stores
 from tidemark.sources import platform_lines, request_log, store_docs
-from tidemark.sources.sinks import publish, read_latest
+from tidemark.sources.sinks import new_run_id, publish, read_latest
 from tidemark.streaming import platform as platform_streams
 
 CITY_REPORT_SCHEMA = "city string, profit_stores bigint, loss_stores bigint"
@@ -68,9 +68,12 @@ def parse_medal_report(text: DataFrame) -> DataFrame:
 
 
 def platform_report_job(spark: SparkSession, lines_source: str, out_dir: str) -> DataFrame:
-    """Route platform lines and drain the three consumers; quarantine unparsable records."""
+    """Route platform lines and drain the three consumers; quarantine unparsable records.
+
+    Each run reads all lines anew. To continue where a stream stopped, call ``drain_platform`` with its folder.
+    """
     stream = platform_streams.read_lines_stream(spark, lines_source)
-    reports = platform_streams.drain_platform(spark, stream, f"{out_dir}/streams")
+    reports = platform_streams.drain_platform(spark, stream, f"{out_dir}/streams/{new_run_id()}")
     batch_lines = spark.read.schema(platform_streams.LINE_SCHEMA).parquet(lines_source)
     publish(platform_lines.platform_line_rejects(batch_lines), f"{out_dir}/rejects")
     publish(reports, f"{out_dir}/report", "json")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import scoring
-from tidemark.operators.ranking import ties_at_extreme
+from tidemark.operators.ranking import exact_ratio, ties_at_extreme
 
 PASSED = "Passed"
 
@@ -53,10 +53,14 @@ def most_used_languages(records: DataFrame) -> DataFrame:
 def hardest_categories(records: DataFrame) -> DataFrame:
     """Categories tied at the lowest pass rate.
 
-    Equal fractions (1/3 and 2/6) divide to the same correctly rounded double, so comparing
-    the doubles keeps every exact tie.
+    Rates are compared as exact fractions, so 1/3 ties with 2/6 and with nothing else.
     """
-    return ties_at_extreme(category_pass_rates(records), "pass_rate", largest=False)
+    return lowest_pass_rates(category_pass_rates(records))
+
+
+def lowest_pass_rates(rates: DataFrame) -> DataFrame:
+    exact = rates.withColumn("_exact", exact_ratio(F.col("passed"), F.col("total")))
+    return ties_at_extreme(exact, "_exact", largest=False).drop("_exact")
 
 
 def difficulty_stats(records: DataFrame) -> DataFrame:

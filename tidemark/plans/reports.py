@@ -27,7 +27,7 @@ def problem_report_from(language_counts: DataFrame, category_rates: DataFrame) -
     """The problem report from per-language counts and per-category pass rates."""
     names = (ties_at_extreme(language_counts, "problems").select(F.lit(0).alias("_list"),
                                                                  F.col("language").alias("_name"))
-             .unionByName(ties_at_extreme(category_rates, "pass_rate", largest=False)
+             .unionByName(plan.lowest_pass_rates(category_rates)
                           .select(F.lit(1).alias("_list"), F.col("category").alias("_name"))))
     lists = names.agg(_sorted_names(0).alias("most_used_language"), _sorted_names(1).alias("most_difficult_category"))
     return lists.select("most_used_language", "most_difficult_category",

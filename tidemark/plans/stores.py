@@ -13,42 +13,51 @@ from pyspark.sql import functions as F
 from tidemark.sources.store_docs import EXACT
 
 
-def _zero() -> Column:
-    return F.lit(0).cast(EXACT)
-
-
 def _complete(entry: Column) -> Column:
     return entry.isNotNull() & entry["revenue"].isNotNull() & entry["cogs"].isNotNull()
 
 
-def _usable(stores: DataFrame) -> Column:
-    """Array of (category, revenue, cogs) for listed categories with a complete sales entry."""
-    entries = F.transform("categories", lambda c: F.struct(
-        c.alias("category"), F.try_element_at("sales_exact", c).alias("e")))
-    complete = F.filter(entries, lambda x: _complete(x["e"]))
-    return F.transform(complete, lambda x: F.struct(
-        x["category"].alias("category"), x["e"]["revenue"].alias("revenue"), x["e"]["cogs"].alias("cogs")))
+def _exact(entry: Column, exact: Column, name: str) -> Column:
+    """The amount as an exact decimal, or null if it is too large or too fine for one."""
+    return F.when(exact[name].cast("double") == entry[name], exact[name])
+
+
+def _amounts(category: Column) -> Column:
+    """Revenue and cogs of a category as doubles, and their difference both as a decimal and as a double."""
+    entry, exact = F.try_element_at("sales_data", category), F.try_element_at("sales_exact", category)
+    revenue, cogs = _exact(entry, exact, "revenue"), _exact(entry, exact, "cogs")
+    return F.struct(entry["revenue"].alias("revenue"), entry["cogs"].alias("cogs"), revenue.alias("exact_revenue"),
+                    cogs.alias("exact_cogs"), F.try_subtract(revenue, cogs).cast(EXACT).alias("exact_net"),
+                    (entry["revenue"] - entry["cogs"]).alias("rough_net"))
+
+
+def _total(exact: str, rough: str) -> Column:
+    """The exact sum of a group's amounts, or the sum of doubles if one of them has no exact form."""
+    return F.coalesce(F.when(F.count(exact) == F.count(rough), F.try_sum(exact)).cast("double"), F.sum(rough))
 
 
 def usable_store_sales(stores: DataFrame) -> DataFrame:
     """One row per store and listed position whose category has both revenue and cogs."""
-    exploded = stores.select("line_id", "sales_exact", F.posexplode("categories").alias("pos", "category"))
-    entry = F.try_element_at("sales_exact", F.col("category"))
-    return (exploded.where(_complete(entry))
-            .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "category",
-                    entry["revenue"].cast("double").alias("revenue"),
-                    entry["cogs"].cast("double").alias("cogs"),
-                    (entry["revenue"] - entry["cogs"]).cast("double").alias("net")))
+    return _listed(stores).select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "category", "a.revenue",
+                                  "a.cogs", F.coalesce(F.col("a.exact_net").cast("double"), "a.rough_net").alias("net"))
+
+
+def _listed(stores: DataFrame) -> DataFrame:
+    exploded = stores.select("line_id", "city", "categories", "sales_data", "sales_exact",
+                             F.posexplode("categories").alias("pos", "category"))
+    return exploded.withColumn("a", _amounts(F.col("category"))).where(_complete(F.col("a")))
 
 
 def store_profit(stores: DataFrame) -> DataFrame:
     """Net over usable categories (exact decimals) and class profit, loss or no_data."""
     # The usable list is built once per store inside a one-row generator, then read twice.
     staged = stores.select("line_id", "city", F.size("sales_data").alias("_sales"),
-                           F.inline(F.array(F.struct(_usable(stores).alias("_u")))))
-    summed = staged.select("line_id", "city", "_sales", F.size("_u").alias("_n"),
-                           F.aggregate("_u", _zero(), lambda acc, x: (
-                               acc + (x["revenue"] - x["cogs"])).cast(EXACT)).alias("_net"))
+                           F.inline(F.array(F.struct(F.filter(
+                               F.transform("categories", _amounts), _complete).alias("_u")))))
+    exact = F.aggregate("_u", F.lit(0).cast(EXACT), lambda acc, x: F.try_add(acc, x["exact_net"]).cast(EXACT))
+    rough = F.aggregate("_u", F.lit(0.0), lambda acc, x: acc + x["rough_net"])
+    summed = staged.select("line_id", "city", "_sales", F.size("_u").alias("_n"), exact.alias("_exact"), rough.alias("_rough"))
+    summed = summed.withColumn("_net", F.coalesce(F.col("_exact").cast("double"), "_rough"))
     cls = (F.when(F.col("_sales") == 0, "no_data")
            .when((F.col("_n") > 0) & (F.col("_net") > 0), "profit")
            .otherwise("loss"))
@@ -67,29 +76,19 @@ def city_profit_counts(profits: DataFrame) -> DataFrame:
 def category_net_by_city(stores: DataFrame) -> DataFrame:
     """Net, revenue and cogs totals per (city, category) over usable entries.
 
-    Each store first folds its own entries per distinct category inside the row, so the
-    grouping shuffle carries at most one row per store and category and ``stores`` is a
-    plain count.
+    A store that lists a category more than once counts all its entries, but itself only at the first.
     """
-    usable = F.col("_u")
-    per_category = F.transform(F.array_distinct(F.transform(usable, lambda x: x["category"])), lambda d: F.struct(
-        d.alias("category"),
-        F.size(F.filter(usable, lambda x: x["category"] == d)).alias("entries"),
-        F.aggregate(F.filter(usable, lambda x: x["category"] == d), F.struct(_zero().alias("r"), _zero().alias("c")),
-                    lambda acc, x: F.struct((acc["r"] + x["revenue"]).cast(EXACT).alias("r"),
-                                            (acc["c"] + x["cogs"]).cast(EXACT).alias("c"))).alias("sums")))
-    staged = stores.select("city", F.inline(F.array(F.struct(_usable(stores).alias("_u")))))
-    rows = staged.select("city", F.explode(per_category).alias("p"))
-    return (rows.groupBy("city", F.col("p.category").alias("category"))
-            .agg(F.sum("p.entries").alias("entries"),
-                 F.count("*").alias("stores"),
-                 F.sum(F.col("p.sums.r") - F.col("p.sums.c")).cast("double").alias("net_total"),
-                 F.sum("p.sums.r").cast("double").alias("revenue_total"),
-                 F.sum("p.sums.c").cast("double").alias("cogs_total")))
-
-
-def category_margin(sales: DataFrame) -> DataFrame:
+    listed = _listed(stores).select("city", "category", "a.*", (F.array_position("categories", F.col("category"))
+                                                                == F.col("pos") + 1).alias("first"))
+    return (listed.groupBy("city", "category")
+            .agg(F.count("*").alias("entries"), F.count_if("first").alias("stores"),
+                 _total("exact_net", "rough_net").alias("net_total"), _total("exact_revenue", "revenue").alias("revenue_total"),
+                 _total("exact_cogs", "cogs").alias("cogs_total")))
+
+
+def category_margin(stores: DataFrame) -> DataFrame:
     """Net over revenue per category across all cities, from usable sales entries."""
-    return (sales.groupBy("category")
-            .agg(F.count("*").alias("entries"), F.sum("net").alias("net_total"), F.sum("revenue").alias("revenue_total"))
+    return (_listed(stores).select("category", "a.*").groupBy("category")
+            .agg(F.count("*").alias("entries"), _total("exact_net", "rough_net").alias("net_total"),
+                 _total("exact_revenue", "revenue").alias("revenue_total"))
             .withColumn("margin", F.try_divide(F.col("net_total"), F.col("revenue_total"))))

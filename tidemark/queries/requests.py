@@ -109,7 +109,7 @@ def request_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Features come from the request rows only, never from admission: whether the servers are
     out, the capacity they imply, the number of logged requests for the same slot and
-    endpoint (load), capacity per unit of load, and a target encoding of the endpoint.
+    endpoint (load), capacity per unit of load, and the endpoint.
     """
     lines = _lines(spark, data_dir)
     requests = src.request_records(lines)
@@ -125,9 +125,8 @@ def request_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.log1p(F.col("load")).alias("log_load"),
                     (capacity / F.col("load")).alias("capacity_per_load")))
     rows = models.materialize(rows)
-    prior = models.training_rate(rows, "y", "is_train")
-    encoded = models.target_encode(rows, "endpoint", "y", "is_train", prior)
-    features = ["outage", "capacity", "log_load", "capacity_per_load", "endpoint_enc"]
+    encoded = models.one_hot(rows, "endpoint")
+    features = ["outage", "capacity", "log_load", "capacity_per_load", "endpoint_is"]
     scored = models.fit_and_score(encoded, features, "y", "is_train", "p_refused")
     return scored.select("request_id", "p_refused",
                          F.when(F.col("p_refused") >= 0.5, "500").otherwise("200").alias("predicted_status"))

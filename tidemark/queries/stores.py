@@ -49,4 +49,4 @@ def category_net_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net margin per store category."""
-    return plan.category_margin(plan.usable_store_sales(_stores(spark, data_dir)))
+    return plan.category_margin(_stores(spark, data_dir))

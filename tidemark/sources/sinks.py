@@ -3,8 +3,8 @@
 A job never deletes or overwrites an output folder. Each run writes a new sub-folder
 ``run=<sortable id>`` under the output location, and readers take the newest one. A rerun
 therefore replaces the visible result (same content for the same input) while earlier runs
-stay readable, and an interrupted run is never seen because Spark commits a folder only when
-every task has finished.
+stay readable, and an interrupted run is never seen because only runs with Spark's mark of a
+finished write count.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 RUN = "run"
@@ -38,23 +37,20 @@ def publish(df: DataFrame, out_dir: str, fmt: str = "parquet", run_id: str | Non
     return path
 
 
+def latest_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The newest run folder whose write was committed, or None. A run without rows counts too."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{RUN}=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
 def read_latest(spark: SparkSession, out_dir: str, fmt: str = "parquet",
                 schema: StructType | str | None = None) -> DataFrame:
-    """The newest run under ``out_dir`` (empty when there is none), without the run column."""
+    """The newest run under ``out_dir``; without one, an empty table if there is a schema."""
+    newest = latest_run(spark, out_dir)
+    if newest is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed run under {out_dir}")
+        return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema if isinstance(schema, StructType) else _with_run(schema))
-    try:
-        everything = reader.load(out_dir)
-    except Exception as err:  # a folder with no committed run yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
-        raise
-    newest = everything.agg(F.max(RUN)).scalar()
-    return everything.where(F.col(RUN) == newest).drop(RUN)
-
-
-def _with_run(schema: str) -> str:
-    return f"{schema}, {RUN} string"
+    return (reader.schema(schema) if schema is not None else reader).load(newest)

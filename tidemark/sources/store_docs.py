@@ -48,8 +48,10 @@ def classify_store_lines(lines: DataFrame) -> DataFrame:
     # second object, stray characters) makes the line invalid instead of being ignored.
     parsed = evaluate_once(lines.select("line_id", "file_name", "line_no", "line"),
                            body.isin("", "[", "]").alias("_skip"),
-                           F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).alias("_wrapped"))
-    single = F.try_variant_get("_wrapped", "$[1]", "variant").isNull()
+                           F.try_parse_json(F.concat(F.lit("["), body, F.lit(', "#end"]'))).alias("_wrapped"))
+    # A bracket in the text would close the array early and hide what follows; then the mark is missing.
+    single = ((F.try_variant_get("_wrapped", "$[1]", "string") == "#end")
+              & F.try_variant_get("_wrapped", "$[2]", "variant").isNull())
     doc = F.when(single, F.try_variant_get("_wrapped", "$[0]",
                                            "struct<city:variant,categories:variant,sales_data:variant>"))
     staged = evaluate_once(parsed, doc.alias("_doc")).drop("_wrapped").select(

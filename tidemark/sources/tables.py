@@ -17,19 +17,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text lines, spread over the cluster's cores when it has few splits.
+def load_text_table(spark: SparkSession, data_dir: str, name: str, tasks: int | None = None) -> DataFrame:
+    """Read a table of raw text lines, as stored or spread over ``tasks`` tasks.
 
-    Parsing text is CPU-heavy. A table stored as one file with one row group is scanned by a
-    single task, so it is spread round-robin over ``defaultParallelism`` tasks first. Inputs
-    that already have at least that many splits (any large input) are returned as they are,
-    so no extra shuffle is paid at scale.
+    Parsing text is CPU-heavy, so a small table stored as one row group gains from being spread;
+    a large one has enough splits, and spreading it would only add a shuffle.
     """
     df = load(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(tasks) if tasks else df
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "csv") -> DataFrame:
