@@ -178,15 +178,23 @@ def link_blocks(rows: DataFrame, size: int, percent: int) -> DataFrame:
     return dealt.mapInArrow(multiply, "node long, key binary, head binary")
 
 
-def outsiders(split: DataFrame, blocks: DataFrame, links: DataFrame, graph: DataFrame) -> DataFrame:
-    """The blocks in which documents outside their candidate group's common component meet all others."""
+def outsiders(split: DataFrame, encoded: DataFrame, links: DataFrame, graph: DataFrame) -> DataFrame:
+    """The blocks in which documents outside their candidate group's common component meet the others.
+
+    A document visits the blocks that hold one of its prefix n-grams; there it meets the documents with that n-gram.
+    """
     keys = links.select("node", "key").distinct().join(graph.withColumnsRenamed({"node": "key", "component": "head"}), "key", "left")
     placed = split.select("node", "component").join(keys.select("node", F.coalesce("head", "key").alias("head")), "node").distinct()
     centre = placed.where("node = component").select("component", F.col("head").alias("centre"))
     outside = placed.join(centre, "component").where("head != centre").select("node", "component").distinct()
-    visits = split.join(outside, ["node", "component"]).select("component", "text").join(blocks, "component")
-    hosts = split.join(outside.select("component").distinct(), "component", "left_semi")
-    return visits.select("block", "text").union(hosts.select("block", "text"))
+    texts = split.select("node", "text", "block").dropDuplicates(["node"])
+    grams = encoded.select("node", F.explode("grams").alias("gram")).join(texts.select("node", "block"), "node").distinct()
+    away = grams.join(outside.select("node").distinct(), "node", "left_semi")
+    places = grams.select("gram", F.col("block").alias("host")).distinct()
+    visits = away.join(places, "gram").where("block != host")
+    hosts = grams.withColumnsRenamed({"node": "host_node", "block": "host"}).join(visits.select("gram", "host").distinct(), ["gram", "host"])
+    meetings = visits.select("node", "host").union(hosts.select("host_node", "host")).distinct()
+    return meetings.join(texts.drop("block"), "node").select(F.col("host").alias("block"), "text")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75,
@@ -225,7 +233,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = checkpointed(link_blocks(texts.select("block", "text").union(centres.select("block", "text")), size, percent))
     graph = components(links.select(F.col("key").alias("a"), F.col("head").alias("b")))
     if not blocks.isEmpty():
-        links = links.union(link_blocks(outsiders(split, blocks, links, graph), size, percent))
+        links = links.union(link_blocks(outsiders(split, encoded, links, graph), size, percent))
         graph = components(links.select(F.col("key").alias("a"), F.col("head").alias("b")))
     grouped = encoded.select("doc_id", "n", "key").join(graph.withColumnRenamed("node", "key"), "key", "left")
     grouped = grouped.withColumn("group", F.when(F.col("n") > 0, F.coalesce("component", "key")))
