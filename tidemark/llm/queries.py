@@ -2,8 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.llm import (bpe, decontamination, nearest, quality, repeated_text, secret_scan, shingle_join, token_store,
-                          url_rules)
+from tidemark.llm import (bpe, decontamination, nearest, paragraphs, quality, repeated_text, secret_scan, shingle_join,
+                          token_store, url_rules)
 from tidemark.llm.vocabulary import tokenizer_path
 from tidemark.session import work_dir
 from tidemark.sources.tables import load
@@ -70,6 +70,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def shared_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that shares passages with others: how much, which documents keep them, and what is left of it."""
+    cut = paragraphs.cut_shared_paragraphs(load(spark, data_dir, "documents")).where(F.size("shared") > 0)
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "shared", "removed",
+                      "first_ids", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors, by inner product, of every fiftieth vector."""
     return nearest.nearest(load(spark, data_dir, "embeddings"), every=50)

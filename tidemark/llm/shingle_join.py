@@ -197,22 +197,16 @@ def outsiders(split: DataFrame, encoded: DataFrame, links: DataFrame, graph: Dat
     return meetings.join(texts.drop("block"), "node").select(F.col("host").alias("block"), "text")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75,
-                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+def linked_sets(encoded: DataFrame, size: int, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """``node, component`` for the keys of all sets that are similar to another one, in the same component as it.
 
-    Two documents are linked when their sets of ``size``-word n-grams are ``percent`` % similar
-    (Jaccard) or more; ``component_id`` is the smallest doc_id that links lead to, the document's own
-    included. Equal sets are one node of the graph, so copies cost one row each. A document without
-    words is linked with nothing. Rows with the same id keep a row each; a null id is never the
-    smallest unless all are null.
+    ``encoded`` has a row for each set: its size n, its key and node, and, for sets that may have a partner, the
+    text and the hashes (grams) of which similar sets share one.
 
-    Documents that may be linked are compared together in blocks of about ``block_shingles`` n-grams. A
-    larger set of candidates is split: each part is compared within itself and with one document that
-    all parts hold. Only documents that this leaves outside the common group then meet the other parts.
+    Sets that may be linked are compared together in blocks of about ``block_shingles`` n-grams. A
+    larger set of candidates is split: each part is compared within itself and with one set that
+    all parts hold. Only sets that this leaves outside the common group then meet the other parts.
     """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    encoded = encoded_sets(docs, size, percent)
     found = components(candidate_links(encoded))
     weights = encoded.where("n > 0").groupBy("node").agg(F.max("n").alias("n"))
     members = found.join(weights, "node")
@@ -235,6 +229,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if not blocks.isEmpty():
         links = links.union(link_blocks(outsiders(split, encoded, links, graph), size, percent))
         graph = components(links.select(F.col("key").alias("a"), F.col("head").alias("b")))
+    return graph
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75,
+                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+
+    Two documents are linked when their sets of ``size``-word n-grams are ``percent`` % similar
+    (Jaccard) or more; ``component_id`` is the smallest doc_id that links lead to, the document's own
+    included. Equal sets are one node of the graph, so copies cost one row each. A document without
+    words is linked with nothing. Rows with the same id keep a row each; a null id is never the
+    smallest unless all are null.
+    """
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    encoded = encoded_sets(docs, size, percent)
+    graph = linked_sets(encoded, size, percent, block_shingles)
     grouped = encoded.select("doc_id", "n", "key").join(graph.withColumnRenamed("node", "key"), "key", "left")
     grouped = grouped.withColumn("group", F.when(F.col("n") > 0, F.coalesce("component", "key")))
     least = grouped.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("least"))

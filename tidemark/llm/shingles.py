@@ -52,13 +52,11 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = end
 
 
-def shingle_sets(raw: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
-    """For each text, the sorted distinct hashes of its runs of ``size`` words, A-Z lower-cased.
+def hashed_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word of some texts, A-Z lower-cased, and each text's first word.
 
-    Words are separated by ASCII white space. A text of fewer words has one n-gram of them all; a text
-    without words has none.
+    Words are separated by ASCII white space.
     """
-    texts = len(offsets) - 1
     # Texts touch each other, so a word also ends where its text ends.
     first = np.zeros(len(raw) + 1, bool)
     first[offsets] = True
@@ -67,17 +65,30 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nda
     after = np.concatenate([inside[1:], [False]])[:len(raw)]
     starts = np.flatnonzero(inside & (~before | first[:-1]))
     ends = np.flatnonzero(inside & (~after | first[1:])) + 1
-    if not len(starts):
-        return [np.empty(0, np.uint64)] * texts
     # The hash of a word is the difference of two prefix sums, moved back to position 0.
     sums = np.concatenate([[np.uint64(0)], np.cumsum(LOWER_VALUES[raw] * powers(BASE, len(raw)))])
     words = mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(raw) + 1)[starts] + (ends - starts).astype(np.uint64))
-    firsts = np.searchsorted(starts, offsets)
-    counts = np.diff(firsts)
+    return starts, ends, words, np.searchsorted(starts, offsets)
+
+
+def word_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` words from each word on."""
     grams = np.zeros(len(words), np.uint64)
     for k in range(size):
         grams[:len(words) - k] = grams[:len(words) - k] * WORD_BASE + words[k:]
-    grams = mixed(grams)
+    return mixed(grams)
+
+
+def shingle_sets(raw: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
+    """For each text, the sorted distinct hashes of its runs of ``size`` words.
+
+    A text of fewer words has one n-gram of them all; a text without words has none.
+    """
+    _, _, words, firsts = hashed_words(raw, offsets)
+    if not len(words):
+        return [np.empty(0, np.uint64)] * (len(offsets) - 1)
+    counts = np.diff(firsts)
+    grams = word_runs(words, size)
     found = []
     for at, count in zip(firsts, counts):
         if 0 < count < size:
