@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.occurrences import is_repeated, replies_of, stored_chunks, with_replies
+from tidemark.llm.occurrences import LATER, ONCE, replies_of, stored_chunks, with_replies
 from tidemark.llm.shingle_join import linked_sets, node_of
 from tidemark.llm.shingles import WORD_BASE, digest, distinct, hashed_words, mixed, word_runs
 from tidemark.session import checkpointed
@@ -61,9 +61,9 @@ class Paragraphs:
         self.start, self.end = starts[self.first], ends[self.until - 1]
         self.grams, self.size = word_runs(words, size), size
 
-    def bands(self) -> np.ndarray:
-        """One name for each band of each paragraph."""
-        names = np.zeros((len(self.first), BANDS), np.uint64)
+    def names(self) -> np.ndarray:
+        """For each paragraph, a name for each band, and one for its n-grams altogether."""
+        names = np.zeros((len(self.first), BANDS + 1), np.uint64)
         if len(names):
             edges = np.stack([self.first, self.until - self.size + 1], 1).ravel()
             for band in range(BANDS):
@@ -71,27 +71,42 @@ class Paragraphs:
                     values = np.append(self.grams * seed, np.uint64(0))
                     names[:, band] = names[:, band] * WORD_BASE + np.minimum.reduceat(values, edges)[::2]
                 names[:, band] = mixed(names[:, band] + np.uint64(band))
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(self.grams)])
+            names[:, BANDS] = mixed(sums[edges[1::2]] - sums[edges[::2]])
         return names
 
+    def shared(self, names: np.ndarray, replies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which bands occur in other paragraphs, and which paragraphs an earlier chunk holds too.
+
+        Paragraphs that overlap often have a band in common; that alone is no repeat.
+        """
+        again = np.zeros(names.shape, bool)
+        for k in range(1, PIECES):
+            overlap = self.first[k:] < self.until[:-k]
+            again[k:] |= overlap[:, None] & (names[k:] == names[:-k])
+        known, counts = np.unique(names[~again], return_counts=True)
+        place = np.searchsorted(known, names)
+        return ((counts > 1) | (replies != ONCE))[place[:, :BANDS]], replies[place[:, BANDS]] == LATER
+
     def set_of(self, k: int) -> np.ndarray:
         return distinct(self.grams[self.first[k]:self.until[k] - self.size + 1])
 
 
 def colliding_paragraphs(chunks: DataFrame, size: int, percent: int) -> DataFrame:
-    """A row for each paragraph that shares a band with another; its text only once for each chunk."""
-    known = with_replies(chunks, lambda row: Paragraphs(row, size, percent).bands().ravel(), "found")
+    """A row for each paragraph that shares a band with another; of equal ones, only the first has its text."""
+    known = with_replies(chunks, lambda row: Paragraphs(row, size, percent).names().ravel(), "found")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 found = Paragraphs(row, size, percent)
-                bands = found.bands()
-                shared = is_repeated(bands.ravel(), replies_of(row, "found")).reshape(bands.shape)
+                names = found.names()
+                bands, shared, elsewhere = names[:, :BANDS], *found.shared(names, replies_of(row, "found"))
                 rows, seen = [], set()
                 for k in np.flatnonzero(shared.any(1)).tolist():
                     s, grams, text = found.set_of(k), None, None
                     key = digest(s)
-                    if key not in seen:
+                    if key not in seen and not elsewhere[k]:
                         seen.add(key)
                         grams, text = bands[k][shared[k]].view(np.int64), row["texts"][found.start[k]:found.end[k]]
                     rows.append((row["chunk"], row["doc_ids"][found.text[k]], int(found.start[k]), int(found.end[k]), len(s), key,
