@@ -130,7 +130,7 @@ def shared_paragraphs(found: DataFrame, size: int, percent: int) -> DataFrame:
         "chunk", "start", "end", F.coalesce("component", "key").alias("group"),
         F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "chunk", "start", "end").alias("place"))
     first = grouped.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    overlaps = "chunk = first.chunk and start < first.end"
+    overlaps = "chunk = first.chunk and start < first.end and end > first.start"
     return grouped.join(first, "group").select("chunk", "start", "end", F.col("first.doc_id").alias("first_id"),
                                                F.expr(overlaps).alias("stays"))
 
