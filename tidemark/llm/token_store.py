@@ -7,7 +7,6 @@ block: its number within its part, its packed ids, and the ids and lengths of it
 """
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,17 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from tokenizers import Tokenizer
 
+from tidemark.llm.pieces import PieceEncoder
 from tidemark.llm.vocabulary import load_tokenizer
 
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 400_000
 BLOCKS = "part int, block int, bits int, n_tokens long, payload binary, doc_ids array<long>, lengths array<long>"
-# A space with something after it that is not white space always begins a new unit of the byte-level split.
-UNIT_START = re.compile(r" (?=\S)")
-# So does a mark or digit after a letter. Words that differ only in their marks share the work.
-LETTERS_END = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ÿ])([!-@\[-`{-~].*)", re.DOTALL)
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -46,48 +40,29 @@ def unpack(payload: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return fields.astype(np.uint32) @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
 
 
-def word_parts(word: str) -> tuple[str, ...]:
-    """A word with the space before it, cut once more where its last letters end."""
-    found = LETTERS_END.fullmatch(word)
-    return (" " + found[1], found[2]) if found else (" " + word,)
-
-
-class WordEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct part of a word once.
-
-    Words are cut only where the tokenizer itself always cuts. A text that holds the string of an
-    added token is encoded in one piece, since such a string cuts the text first.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.words, self.parts = tokenizer, {}, {}
-        self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    def learn(self, words: set[str]) -> None:
-        for known in (self.words, self.parts):
-            if len(known) > CACHED_WORDS:
-                known.clear()
-        cut = {w: word_parts(w) for w in words if w not in self.words}
-        new = [p for p in {p for parts in cut.values() for p in parts} if p not in self.parts]
-        if new:
-            made = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.parts.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(new, made))
-        self.words.update((w, b"".join([self.parts[p] for p in parts])) for w, parts in cut.items())
-
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; the new words of all of them are encoded together."""
-        cut = [None if any(t in text for t in self.added) else UNIT_START.split(text) for text in texts]
-        self.learn({w for words in cut if words for w in words[1:]})
-        whole = [text if words is None else words[0] for text, words in zip(texts, cut)]
-        first = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
-        return [np.concatenate([ids, np.frombuffer(b"".join(map(self.words.__getitem__, words[1:])), np.uint32)])
-                if words else ids for ids, words in zip(first, cut)]
-
-
 @lru_cache(1)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder per worker process, so its words outlive a task."""
-    return WordEncoder(load_tokenizer(tokenizer_file))
+def piece_encoder(tokenizer_file: str) -> tuple[PieceEncoder, int]:
+    """An encoder for each worker process, so its pieces outlive a task, and the bits of an id."""
+    tokenizer = load_tokenizer(tokenizer_file)
+    # Byte-level vocabularies write a space as this letter.
+    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+    spaced[[number for token, number in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        """Pieces that begin with a space are encoded as one text; their ids begin where a token has that space."""
+        joined = [p for p in pieces if p[0] == " " and not p.isspace()]
+        ids = encode("".join(joined))
+        starts = (4 * np.flatnonzero(spaced[ids])).tolist()
+        raw = ids.tobytes()
+        found = {p: raw[a:b] for p, a, b in zip(joined, starts, [*starts[1:], len(raw)], strict=True)}
+        return [found[p] if p in found else encode(p).tobytes() for p in pieces]
+
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    bits = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
+    return PieceEncoder(added, encode_pieces, lambda text: encode(text).tobytes()), bits
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, doc_id: str = "doc_id",
@@ -99,8 +74,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     as empty. A document longer than a block makes a longer block.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
-        bits = max(1, (encoder.tokenizer.get_vocab_size() - 1).bit_length())
+        encoder, bits = piece_encoder(tokenizer_file)
         part, block, held, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def row() -> pa.RecordBatch:
@@ -116,7 +90,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
         for batch in batches:
             for key, made in encoded(batch):
-                made = np.append(made, np.uint32(end_id))
+                made = np.append(made, np.int32(end_id))
                 if held and size + len(made) > block_tokens:
                     yield row()
                     block, held, ids, size = block + 1, [], [], 0
