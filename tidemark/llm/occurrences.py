@@ -43,17 +43,22 @@ def stored_chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.sparkSession.table(table)
 
 
-def send_hashes(chunks: DataFrame, hashes_of: Callable[[dict], np.ndarray]) -> DataFrame:
-    """Each chunk's distinct hashes, one message for each range of hashes that it has."""
+def send_hashes(chunks: DataFrame, hashes_of: Callable[[dict], np.ndarray], kind: type = np.uint64) -> DataFrame:
+    """Each chunk's distinct hashes, one message for each range of hashes that it has.
+
+    As ``np.uint32``, only the first 32 bits of a hash within its range are sent.
+    """
     ranges = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = np.uint64((1 << 64) // ranges + 1)
+        width = np.uint64(min((1 << 64) // ranges + 1, (1 << 64) - 1))
+        spare = np.uint64(max(0, int(width).bit_length() - 32))
         for batch in batches:
             for row in batch.to_pylist():
                 names = np.unique(hashes_of(row))
                 numbers, cuts = np.unique(names // width, return_index=True)
-                parts = [p.tobytes() for p in np.split(names, cuts[1:])] if len(names) else []
+                sent = names if kind is np.uint64 else (names % width >> spare).astype(kind)
+                parts = [p.tobytes() for p in np.split(sent, cuts[1:])] if len(names) else []
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["chunk"]] * len(parts), pa.int64()), pa.array(numbers.astype(np.int32)),
                      pa.array(parts, pa.binary())], names=["chunk", "range", "names"])
@@ -61,18 +66,18 @@ def send_hashes(chunks: DataFrame, hashes_of: Callable[[dict], np.ndarray]) -> D
     return chunks.mapInArrow(send, "chunk long, range int, names binary")
 
 
-def sort_names(messages: DataFrame) -> DataFrame:
+def sort_names(messages: DataFrame, kind: type = np.uint64) -> DataFrame:
     """Sort each range of names over all chunks and say of each name where else it is."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held = None, []
 
         def answer() -> pa.RecordBatch:
-            names = np.concatenate([np.frombuffer(n, np.uint64) for _, n in held])
+            names = np.concatenate([np.frombuffer(n, kind) for _, n in held])
             order = np.argsort(names, kind="stable")  # equal names stay in the order of their chunks
             same = np.concatenate([[False], names[order][1:] == names[order][:-1], [False]])
             replies = np.empty(len(names), np.uint8)
             replies[order] = np.where(same[:-1], LATER, np.where(same[1:], FIRST, ONCE))
-            parts = np.split(replies, np.cumsum([len(n) // 8 for _, n in held])[:-1])
+            parts = np.split(replies, np.cumsum([len(n) // names.itemsize for _, n in held])[:-1])
             return pa.RecordBatch.from_arrays([pa.array([c for c, _ in held], pa.int64()), pa.array([at] * len(held), pa.int32()),
                                                pa.array([p.tobytes() for p in parts], pa.binary())], names=["chunk", "range", "reply"])
 
@@ -90,9 +95,12 @@ def sort_names(messages: DataFrame) -> DataFrame:
     return dealt.mapInArrow(compare, "chunk long, range int, reply binary")
 
 
-def with_replies(chunks: DataFrame, hashes_of: Callable[[dict], np.ndarray], column: str) -> DataFrame:
-    """``chunks`` with a column that says of each distinct hash of a chunk, in order, where else it is."""
-    replies = sort_names(send_hashes(chunks, hashes_of))
+def with_replies(chunks: DataFrame, hashes_of: Callable[[dict], np.ndarray], column: str, kind: type = np.uint64) -> DataFrame:
+    """``chunks`` with a column that says of each distinct hash of a chunk, in order, where else it is.
+
+    With ``np.uint32`` half as much is shuffled, but about one hash in a thousand is said to be elsewhere though it isn't.
+    """
+    replies = sort_names(send_hashes(chunks, hashes_of, kind), kind)
     whole = replies.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("range", "reply"))).alias(column))
     path = work_dir(chunks.sparkSession, "replies")
     whole.write.parquet(path)

@@ -113,8 +113,9 @@ def encoded_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     The order of n-grams puts those of a single document first. A prefix that has only those matches
     nothing, so its document is settled. Of the others, only the shared n-grams of the prefix are kept.
+    An n-gram of one document that passes for a shared one only makes a prefix longer, so short hashes do.
     """
-    chunks = with_replies(stored_chunks(docs, "doc_id", "text"), lambda row: all_hashes(chunk_sets(row, size)), "found")
+    chunks = with_replies(stored_chunks(docs, "doc_id", "text"), lambda row: all_hashes(chunk_sets(row, size)), "found", np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,23 +179,29 @@ def link_blocks(rows: DataFrame, size: int, percent: int) -> DataFrame:
     return dealt.mapInArrow(multiply, "node long, key binary, head binary")
 
 
-def outsiders(split: DataFrame, encoded: DataFrame, links: DataFrame, graph: DataFrame) -> DataFrame:
+def outsiders(split: DataFrame, encoded: DataFrame, links: DataFrame, graph: DataFrame, block_shingles: int) -> DataFrame:
     """The blocks in which documents outside their candidate group's common component meet the others.
 
     A document visits the blocks that hold one of its prefix n-grams; there it meets the documents with that n-gram.
+    Visitors need not meet each other there, since each also visits the other's block. So the visitors of a block are
+    dealt to as many copies of it as keep each copy small.
     """
     keys = links.select("node", "key").distinct().join(graph.withColumnsRenamed({"node": "key", "component": "head"}), "key", "left")
     placed = split.select("node", "component").join(keys.select("node", F.coalesce("head", "key").alias("head")), "node").distinct()
     centre = placed.where("node = component").select("component", F.col("head").alias("centre"))
     outside = placed.join(centre, "component").where("head != centre").select("node", "component").distinct()
-    texts = split.select("node", "text", "block").dropDuplicates(["node"])
+    texts = split.select("node", "text", "n", "block").dropDuplicates(["node"])
     grams = encoded.select("node", F.explode("grams").alias("gram")).join(texts.select("node", "block"), "node").distinct()
     away = grams.join(outside.select("node").distinct(), "node", "left_semi")
     places = grams.select("gram", F.col("block").alias("host")).distinct()
     visits = away.join(places, "gram").where("block != host")
-    hosts = grams.withColumnsRenamed({"node": "host_node", "block": "host"}).join(visits.select("gram", "host").distinct(), ["gram", "host"])
-    meetings = visits.select("node", "host").union(hosts.select("host_node", "host")).distinct()
-    return meetings.join(texts.drop("block"), "node").select(F.col("host").alias("block"), "text")
+    guests = visits.select("node", "host").distinct().join(texts.select("node", "n"), "node")
+    copies = guests.groupBy("host").agg(F.ceil(F.sum("n") / block_shingles).alias("copies"))
+    visits = visits.join(copies, "host").withColumn("copy", F.pmod(F.xxhash64("node", "host"), "copies"))
+    hosts = grams.withColumnsRenamed({"node": "host_node", "block": "host"}).join(
+        visits.select("gram", "host", "copy").distinct(), ["gram", "host"])
+    meetings = visits.select("node", "host", "copy").union(hosts.select("host_node", "host", "copy")).distinct()
+    return meetings.join(texts.select("node", "text"), "node").select(F.xxhash64("host", "copy").alias("block"), "text")
 
 
 def linked_sets(encoded: DataFrame, size: int, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -216,7 +223,7 @@ def linked_sets(encoded: DataFrame, size: int, percent: int, block_shingles: int
     # Small candidate groups share a block; the parts of a large one have negative blocks of their own.
     own = -1 - F.abs(F.xxhash64("component", F.pmod(F.xxhash64("node"), "parts")) % (1 << 62))
     members = checkpointed(members.join(totals, "component").withColumn("parts", parts).select(
-        "node", "component", "parts",
+        "node", "component", "parts", "n",
         F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(own).alias("block")))
 
     texts = checkpointed(encoded.where("text is not null").select("node", "text").join(members, "node"))
@@ -227,7 +234,7 @@ def linked_sets(encoded: DataFrame, size: int, percent: int, block_shingles: int
     links = checkpointed(link_blocks(texts.select("block", "text").union(centres.select("block", "text")), size, percent))
     graph = components(links.select(F.col("key").alias("a"), F.col("head").alias("b")))
     if not blocks.isEmpty():
-        links = links.union(link_blocks(outsiders(split, encoded, links, graph), size, percent))
+        links = links.union(link_blocks(outsiders(split, encoded, links, graph, block_shingles), size, percent))
         graph = components(links.select(F.col("key").alias("a"), F.col("head").alias("b")))
     return graph
 
