@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, functions as F
 from tidemark.llm.shingles import text_slices
 from tidemark.session import work_dir
 
-ONCE, FIRST, LATER = 0, 1, 2  # a hash is in no other chunk; in others too, this being the first; or a later one
+# A reply is ONCE for a hash that no other chunk has. For others it grows with the number of chunks that have it,
+# four steps for each doubling; LATER is added for all but the first of them.
+ONCE, LATER = 0, 128
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
@@ -74,9 +76,11 @@ def sort_names(messages: DataFrame, kind: type = np.uint64) -> DataFrame:
         def answer() -> pa.RecordBatch:
             names = np.concatenate([np.frombuffer(n, kind) for _, n in held])
             order = np.argsort(names, kind="stable")  # equal names stay in the order of their chunks
-            same = np.concatenate([[False], names[order][1:] == names[order][:-1], [False]])
+            new = np.concatenate([[True], names[order][1:] != names[order][:-1]])[:len(names)]
+            counts = np.diff(np.flatnonzero(new), append=len(names))
+            spread = np.repeat(np.minimum(4 * np.log2(counts), LATER - 1).astype(np.uint8), counts)
             replies = np.empty(len(names), np.uint8)
-            replies[order] = np.where(same[:-1], LATER, np.where(same[1:], FIRST, ONCE))
+            replies[order] = np.where(new, spread, spread + np.uint8(LATER))
             parts = np.split(replies, np.cumsum([len(n) // names.itemsize for _, n in held])[:-1])
             return pa.RecordBatch.from_arrays([pa.array([c for c, _ in held], pa.int64()), pa.array([at] * len(held), pa.int32()),
                                                pa.array([p.tobytes() for p in parts], pa.binary())], names=["chunk", "range", "reply"])
@@ -112,6 +116,12 @@ def replies_of(row: dict, column: str) -> np.ndarray:
     return np.frombuffer(b"".join(part["reply"] for part in row[column]), np.uint8)
 
 
+def spread_of(names: np.ndarray, replies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A chunk's distinct hashes, and how widely each is spread: 0 if it occurs once, more the more chunks have it."""
+    known, counts = np.unique(names, return_counts=True)
+    return known, np.maximum(replies % LATER, counts > 1)
+
+
 def is_repeated(names: np.ndarray, replies: np.ndarray) -> np.ndarray:
     """Which of a chunk's hashes occur more than once, here or in another chunk."""
     _, place, counts = np.unique(names, return_inverse=True, return_counts=True)

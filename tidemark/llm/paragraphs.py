@@ -86,7 +86,7 @@ class Paragraphs:
             again[k:] |= overlap[:, None] & (names[k:] == names[:-k])
         known, counts = np.unique(names[~again], return_counts=True)
         place = np.searchsorted(known, names)
-        return ((counts > 1) | (replies != ONCE))[place[:, :BANDS]], replies[place[:, BANDS]] == LATER
+        return ((counts > 1) | (replies != ONCE))[place[:, :BANDS]], replies[place[:, BANDS]] >= LATER
 
     def set_of(self, k: int) -> np.ndarray:
         return distinct(self.grams[self.first[k]:self.until[k] - self.size + 1])

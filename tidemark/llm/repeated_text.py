@@ -46,7 +46,7 @@ class Chunk:
         long, names = self.texts()
         _, first, place, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
         copied = long[(counts[place] > 1) | (replies[place] != ONCE)]
-        return copied, long[np.sort(first[replies != LATER])]
+        return copied, long[np.sort(first[replies < LATER])]
 
     def samples(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sampled positions of ``texts`` and the names of their blocks."""

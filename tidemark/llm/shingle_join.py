@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.occurrences import is_repeated, replies_of, stored_chunks, with_replies
+from tidemark.llm.occurrences import replies_of, spread_of, stored_chunks, with_replies
 from tidemark.llm.shingles import digest, shingle_sets, text_slices
 from tidemark.session import checkpointed
 
@@ -111,8 +111,9 @@ def chunk_sets(row: dict, size: int) -> list[np.ndarray]:
 def encoded_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Each document's set size and key; also, if a similar set may exist, its prefix and its text.
 
-    The order of n-grams puts those of a single document first. A prefix that has only those matches
-    nothing, so its document is settled. Of the others, only the shared n-grams of the prefix are kept.
+    The order of n-grams puts those of a single document first, then those of few chunks, so passages that many
+    documents share come last. A prefix that has only n-grams of its own document matches nothing, so that
+    document is settled. Of the others, only the shared n-grams of the prefix are kept.
     An n-gram of one document that passes for a shared one only makes a prefix longer, so short hashes do.
     """
     chunks = with_replies(stored_chunks(docs, "doc_id", "text"), lambda row: all_hashes(chunk_sets(row, size)), "found", np.uint32)
@@ -121,17 +122,16 @@ def encoded_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 sets, seen = chunk_sets(row, size), set()
-                names = all_hashes(sets)
-                known, shared = np.unique(names), names[is_repeated(names, replies_of(row, "found"))]
-                often = np.isin(known, shared)
+                known, spread = spread_of(all_hashes(sets), replies_of(row, "found"))
                 rows = []
                 for k, (doc_id, s) in enumerate(zip(row["doc_ids"], sets)):
                     key, grams, text = digest(s), None, None
                     if len(s) and key not in seen:  # a copy in the same chunk adds nothing
-                        shared = s[often[np.searchsorted(known, s)]]
-                        wanted = len(s) - least_overlap(len(s), percent) + 1 - (len(s) - len(shared))
-                        if wanted > 0:
-                            grams = shared[:wanted].view(np.int64)
+                        rank = spread[np.searchsorted(known, s)]
+                        own = np.count_nonzero(rank == 0)
+                        prefix = len(s) - least_overlap(len(s), percent) + 1
+                        if prefix > own:
+                            grams = s[np.argsort(rank, kind="stable")[own:prefix]].view(np.int64)
                             text = row["texts"][row["ends"][k - 1] if k else 0:row["ends"][k]]
                     seen.add(key)
                     rows.append((doc_id, len(s), key, node_of(key), grams, text))
@@ -190,18 +190,19 @@ def outsiders(split: DataFrame, encoded: DataFrame, links: DataFrame, graph: Dat
     placed = split.select("node", "component").join(keys.select("node", F.coalesce("head", "key").alias("head")), "node").distinct()
     centre = placed.where("node = component").select("component", F.col("head").alias("centre"))
     outside = placed.join(centre, "component").where("head != centre").select("node", "component").distinct()
-    texts = split.select("node", "text", "n", "block").dropDuplicates(["node"])
-    grams = encoded.select("node", F.explode("grams").alias("gram")).join(texts.select("node", "block"), "node").distinct()
+    sets = split.select("node", "n", "block").distinct()
+    grams = encoded.select("node", F.explode("grams").alias("gram")).join(sets.select("node", "block"), "node").distinct()
     away = grams.join(outside.select("node").distinct(), "node", "left_semi")
     places = grams.select("gram", F.col("block").alias("host")).distinct()
     visits = away.join(places, "gram").where("block != host")
-    guests = visits.select("node", "host").distinct().join(texts.select("node", "n"), "node")
+    guests = visits.select("node", "host").distinct().join(sets.select("node", "n"), "node")
     copies = guests.groupBy("host").agg(F.ceil(F.sum("n") / block_shingles).alias("copies"))
     visits = visits.join(copies, "host").withColumn("copy", F.pmod(F.xxhash64("node", "host"), "copies"))
     hosts = grams.withColumnsRenamed({"node": "host_node", "block": "host"}).join(
         visits.select("gram", "host", "copy").distinct(), ["gram", "host"])
     meetings = visits.select("node", "host", "copy").union(hosts.select("host_node", "host", "copy")).distinct()
-    return meetings.join(texts.select("node", "text"), "node").select(F.xxhash64("host", "copy").alias("block"), "text")
+    texts = split.select("node", "text").join(meetings.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    return meetings.join(texts, "node").select(F.xxhash64("host", "copy").alias("block"), "text")
 
 
 def linked_sets(encoded: DataFrame, size: int, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
