@@ -45,6 +45,13 @@ def stored_chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.sparkSession.table(table)
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of some batches, one after the other, so that only one chunk at a time is copied."""
+    for batch in batches:
+        for k in range(len(batch)):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def send_hashes(chunks: DataFrame, hashes_of: Callable[[dict], np.ndarray], kind: type = np.uint64) -> DataFrame:
     """Each chunk's distinct hashes, one message for each range of hashes that it has.
 
@@ -55,15 +62,14 @@ def send_hashes(chunks: DataFrame, hashes_of: Callable[[dict], np.ndarray], kind
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = np.uint64(min((1 << 64) // ranges + 1, (1 << 64) - 1))
         spare = np.uint64(max(0, int(width).bit_length() - 32))
-        for batch in batches:
-            for row in batch.to_pylist():
-                names = np.unique(hashes_of(row))
-                numbers, cuts = np.unique(names // width, return_index=True)
-                sent = names if kind is np.uint64 else (names % width >> spare).astype(kind)
-                parts = [p.tobytes() for p in np.split(sent, cuts[1:])] if len(names) else []
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["chunk"]] * len(parts), pa.int64()), pa.array(numbers.astype(np.int32)),
-                     pa.array(parts, pa.binary())], names=["chunk", "range", "names"])
+        for row in rows_of(batches):
+            names = np.unique(hashes_of(row))
+            numbers, cuts = np.unique(names // width, return_index=True)
+            sent = names if kind is np.uint64 else (names % width >> spare).astype(kind)
+            parts = [p.tobytes() for p in np.split(sent, cuts[1:])] if len(names) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["chunk"]] * len(parts), pa.int64()), pa.array(numbers.astype(np.int32)),
+                 pa.array(parts, pa.binary())], names=["chunk", "range", "names"])
 
     return chunks.mapInArrow(send, "chunk long, range int, names binary")
 

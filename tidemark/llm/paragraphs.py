@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.occurrences import LATER, ONCE, replies_of, stored_chunks, with_replies
+from tidemark.llm.occurrences import LATER, ONCE, replies_of, rows_of, stored_chunks, with_replies
 from tidemark.llm.shingle_join import linked_sets, node_of
 from tidemark.llm.shingles import WORD_BASE, digest, distinct, hashed_words, mixed, word_runs
 from tidemark.session import checkpointed
@@ -97,24 +97,23 @@ def colliding_paragraphs(chunks: DataFrame, size: int, percent: int) -> DataFram
     known = with_replies(chunks, lambda row: Paragraphs(row, size, percent).names().ravel(), "found")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                found = Paragraphs(row, size, percent)
-                names = found.names()
-                bands, shared, elsewhere = names[:, :BANDS], *found.shared(names, replies_of(row, "found"))
-                rows, seen = [], set()
-                for k in np.flatnonzero(shared.any(1)).tolist():
-                    s, grams, text = found.set_of(k), None, None
-                    key = digest(s)
-                    if key not in seen and not elsewhere[k]:
-                        seen.add(key)
-                        grams, text = bands[k][shared[k]].view(np.int64), row["texts"][found.start[k]:found.end[k]]
-                    rows.append((row["chunk"], row["doc_ids"][found.text[k]], int(found.start[k]), int(found.end[k]), len(s), key,
-                                 node_of(key), grams, text))
-                types = [pa.int64()] * 5 + [pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-                columns = zip(*rows) if rows else [[]] * len(types)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                                 names=["chunk", "doc_id", "start", "end", "n", "key", "node", "grams", "text"])
+        for row in rows_of(batches):
+            found = Paragraphs(row, size, percent)
+            names = found.names()
+            bands, shared, elsewhere = names[:, :BANDS], *found.shared(names, replies_of(row, "found"))
+            rows, seen = [], set()
+            for k in np.flatnonzero(shared.any(1)).tolist():
+                s, grams, text = found.set_of(k), None, None
+                key = digest(s)
+                if key not in seen and not elsewhere[k]:
+                    seen.add(key)
+                    grams, text = bands[k][shared[k]].view(np.int64), row["texts"][found.start[k]:found.end[k]]
+                rows.append((row["chunk"], row["doc_ids"][found.text[k]], int(found.start[k]), int(found.end[k]), len(s), key,
+                             node_of(key), grams, text))
+            types = [pa.int64()] * 5 + [pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+            columns = zip(*rows) if rows else [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                             names=["chunk", "doc_id", "start", "end", "n", "key", "node", "grams", "text"])
 
     return checkpointed(known.mapInArrow(encode, "chunk long, doc_id long, start long, end long, n long, key binary, node long, "
                                                  "grams array<long>, text binary"))
@@ -162,21 +161,20 @@ def cut_shared_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         return [{"start": a, "end": b} for a, b in edges.tolist()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                raw, spans = np.frombuffer(row["texts"], np.uint8), row["spans"] or []
-                shared, gone = covered(len(raw), spans), covered(len(raw), [s for s in spans if not s["stays"]])
-                firsts: list[set[int]] = [set() for _ in row["ends"]]
-                for s, k in zip(spans, np.searchsorted(row["ends"], [s["start"] for s in spans], "right")):
-                    if s["first_id"] is not None:
-                        firsts[k].add(s["first_id"])
-                texts = [slice(a, b) for a, b in zip([0, *row["ends"]], row["ends"])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array([t.stop - t.start for t in texts], pa.int64()),
-                     pa.array([runs(shared[t]) for t in texts], span), pa.array([runs(gone[t]) for t in texts], span),
-                     pa.array([sorted(f) for f in firsts], pa.list_(pa.int64())),
-                     pa.array([raw[t][~gone[t]].tobytes() for t in texts], pa.binary())],
-                    names=["doc_id", "n_bytes", "shared", "removed", "first_ids", "kept"])
+        for row in rows_of(batches):
+            raw, spans = np.frombuffer(row["texts"], np.uint8), row["spans"] or []
+            shared, gone = covered(len(raw), spans), covered(len(raw), [s for s in spans if not s["stays"]])
+            firsts: list[set[int]] = [set() for _ in row["ends"]]
+            for s, k in zip(spans, np.searchsorted(row["ends"], [s["start"] for s in spans], "right")):
+                if s["first_id"] is not None:
+                    firsts[k].add(s["first_id"])
+            texts = [slice(a, b) for a, b in zip([0, *row["ends"]], row["ends"])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()), pa.array([t.stop - t.start for t in texts], pa.int64()),
+                 pa.array([runs(shared[t]) for t in texts], span), pa.array([runs(gone[t]) for t in texts], span),
+                 pa.array([sorted(f) for f in firsts], pa.list_(pa.int64())),
+                 pa.array([raw[t][~gone[t]].tobytes() for t in texts], pa.binary())],
+                names=["doc_id", "n_bytes", "shared", "removed", "first_ids", "kept"])
 
     runs_type = "array<struct<start:long,end:long>>"
     return chunks.join(spans, "chunk", "left").mapInArrow(

@@ -30,7 +30,7 @@ class Buckets(dict):
     """Word to feature number; forgotten and filled anew when it has grown large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = number = zlib.crc32(word) % WORD_BUCKETS
         return number

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.occurrences import LATER, ONCE, is_repeated, replies_of, stored_chunks, with_replies
+from tidemark.llm.occurrences import LATER, ONCE, is_repeated, replies_of, rows_of, stored_chunks, with_replies
 from tidemark.llm.shingles import BASE, BYTE_VALUES, INVERSE, mixed, powers
 
 PERIOD = 273
@@ -102,27 +102,26 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
         chunks = with_replies(chunks, lambda row: chunk_names(*opened(row, length)), f"sorted{step}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk, known = opened(row, length)
-                copied, kept_texts = chunk.copies(known[0])
-                at, names = chunk.suffixes(kept_texts, known[1])
-                at = at[is_repeated(names, known[2])]
-                edges = np.zeros(len(chunk.raw) + 1, np.int32)
-                np.add.at(edges, at, 1)
-                np.add.at(edges, at + length, -1)
-                gone = np.cumsum(edges[:-1]) > 0
-                for k in copied:
-                    gone[chunk.starts[k]:chunk.ends[k]] = True
-                runs, kept = [], []
-                for start, end in zip(chunk.starts, chunk.ends):
-                    own = gone[start:end]
-                    runs.append(np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2).tolist())
-                    kept.append(chunk.raw[start:end][~own].tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(chunk.ends - chunk.starts),
-                     pa.array([[{"start": a, "end": b} for a, b in r] for r in runs],
-                              pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                     pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
+        for row in rows_of(batches):
+            chunk, known = opened(row, length)
+            copied, kept_texts = chunk.copies(known[0])
+            at, names = chunk.suffixes(kept_texts, known[1])
+            at = at[is_repeated(names, known[2])]
+            edges = np.zeros(len(chunk.raw) + 1, np.int32)
+            np.add.at(edges, at, 1)
+            np.add.at(edges, at + length, -1)
+            gone = np.cumsum(edges[:-1]) > 0
+            for k in copied:
+                gone[chunk.starts[k]:chunk.ends[k]] = True
+            runs, kept = [], []
+            for start, end in zip(chunk.starts, chunk.ends):
+                own = gone[start:end]
+                runs.append(np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2).tolist())
+                kept.append(chunk.raw[start:end][~own].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(chunk.ends - chunk.starts),
+                 pa.array([[{"start": a, "end": b} for a, b in r] for r in runs],
+                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                 pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
 
     return chunks.mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.occurrences import replies_of, spread_of, stored_chunks, with_replies
+from tidemark.llm.occurrences import replies_of, rows_of, spread_of, stored_chunks, with_replies
 from tidemark.llm.shingles import digest, shingle_sets, text_slices
 from tidemark.session import checkpointed
 
@@ -119,25 +119,24 @@ def encoded_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     chunks = with_replies(stored_chunks(docs, "doc_id", "text"), lambda row: all_hashes(chunk_sets(row, size)), "found", np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                sets, seen = chunk_sets(row, size), set()
-                known, spread = spread_of(all_hashes(sets), replies_of(row, "found"))
-                rows = []
-                for k, (doc_id, s) in enumerate(zip(row["doc_ids"], sets)):
-                    key, grams, text = digest(s), None, None
-                    if len(s) and key not in seen:  # a copy in the same chunk adds nothing
-                        rank = spread[np.searchsorted(known, s)]
-                        own = np.count_nonzero(rank == 0)
-                        prefix = len(s) - least_overlap(len(s), percent) + 1
-                        if prefix > own:
-                            grams = s[np.argsort(rank, kind="stable")[own:prefix]].view(np.int64)
-                            text = row["texts"][row["ends"][k - 1] if k else 0:row["ends"][k]]
-                    seen.add(key)
-                    rows.append((doc_id, len(s), key, node_of(key), grams, text))
-                types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 names=["doc_id", "n", "key", "node", "grams", "text"])
+        for row in rows_of(batches):
+            sets, seen = chunk_sets(row, size), set()
+            known, spread = spread_of(all_hashes(sets), replies_of(row, "found"))
+            rows = []
+            for k, (doc_id, s) in enumerate(zip(row["doc_ids"], sets)):
+                key, grams, text = digest(s), None, None
+                if len(s) and key not in seen:  # a copy in the same chunk adds nothing
+                    rank = spread[np.searchsorted(known, s)]
+                    own = np.count_nonzero(rank == 0)
+                    prefix = len(s) - least_overlap(len(s), percent) + 1
+                    if prefix > own:
+                        grams = s[np.argsort(rank, kind="stable")[own:prefix]].view(np.int64)
+                        text = row["texts"][row["ends"][k - 1] if k else 0:row["ends"][k]]
+                seen.add(key)
+                rows.append((doc_id, len(s), key, node_of(key), grams, text))
+            types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                             names=["doc_id", "n", "key", "node", "grams", "text"])
 
     return checkpointed(chunks.mapInArrow(encode, "doc_id long, n long, key binary, node long, grams array<long>, text binary"))
 
