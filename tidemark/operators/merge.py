@@ -87,7 +87,10 @@ class KeyedTable:
             merged_rows = (current.unionByName(incoming).groupBy(*self.keys)
                            .agg(*[F.sum(v).cast(self.schema[v].dataType).alias(v) for v in self.values]))
         else:
-            merged_rows = current.join(incoming.select(*self.keys), self.keys, "left_anti").unionByName(incoming)
+            # One grouping instead of an anti-join, so that the incoming rows are computed once.
+            tagged = current.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
+            merged_rows = (tagged.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), "_new").alias("_row"))
+                           .select(*self.keys, "_row.*").select(*self.schema.names))
         sequence = 0 if version is None else int(version.split("-")[0][1:]) + 1
         new_version = new_run_id(sequence)
         merged_rows.write.parquet(run_path(self._dir("data"), new_version))

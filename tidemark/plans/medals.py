@@ -107,7 +107,7 @@ def coach_medals(athletes: DataFrame, coaches: DataFrame, scored: DataFrame,
     """Medals of athletes from ``countries`` credited to their coach in the same sport."""
     coach = upper_strings(coaches.select(F.col("id").alias("coach_id"), F.col("name").alias("coach_name"), "sport"))
     entries = athletes.where(F.col("country").isin(*countries))
-    credited = entries.join(coach, ["coach_id", "sport"]).join(scored, MEDAL_KEYS)
+    credited = entries.join(scored, MEDAL_KEYS).join(coach, ["coach_id", "sport"])
     return credited.select("country", "coach_id", "coach_name", F.col("id").alias("athlete_id"),
                            "sport", "event", "year", "medal", "points")
 

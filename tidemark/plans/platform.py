@@ -140,17 +140,16 @@ def user_rating_history(deltas: DataFrame, chunk_lines: int = 1 << 16) -> DataFr
 
     The running sum is exact (decimal) and therefore associative, so it is computed as a
     parallel prefix sum: lines are cut into ``chunk_lines``-wide id ranges and each
-    (user, range) is summed in order on its own; the last running value of each range is its
-    total, and a small window over those totals gives each range its offset. No user's full
-    history is sorted in one task. (The totals branch reads the deltas a second time; it
-    needs fewer columns, so Spark does not share the first branch's shuffle.)
+    (user, range) is summed in order on its own; the totals of the ranges are summed before
+    their shuffle, and a small window over them gives each range its offset. No user's full
+    history is sorted in one task. The totals read the deltas a second time, without a sort.
     """
     exact = deltas.select("line_id", "user_id", "delta",
                           scoring.exact_delta(F.col("delta")).alias("_d"),
                           F.floor(F.col("line_id") / chunk_lines).alias("_chunk"))
     within = Window.partitionBy("user_id", "_chunk").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
     running = exact.withColumn("_run", F.sum("_d").over(within))
-    totals = running.groupBy("user_id", "_chunk").agg(F.max_by("_run", "line_id").alias("_chunk_sum"))
+    totals = exact.groupBy("user_id", "_chunk").agg(F.sum("_d").alias("_chunk_sum"))
     before = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("user_id", "_chunk",
                             F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_offset"))
@@ -178,3 +177,24 @@ def ordered_rating_fold(deltas: DataFrame) -> DataFrame:
                      scoring.rating_of(scoring.exact_sum(F.col("delta"))).alias("_exact")))
     rating = F.col("_acc").try_cast("bigint")
     return per_user.select("user_id", rating.alias("rating"), (rating != F.col("_exact")).alias("differs"))
+
+
+def late_lines(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
+    """Lines, late lines and the largest delay in seconds per hour of arrival.
+
+    A line is late when one with a smaller ``line_id`` arrived after it; its delay is measured from
+    the latest such arrival. The latest arrival so far is a running maximum, so each range of
+    ``chunk_lines`` ids has its own, and only one row per range is ordered in one task. A line without an id is never late.
+    """
+    at = lines.select("line_id", F.col("received_at").cast("timestamp_ntz").alias("at"),
+                      F.floor(F.col("line_id") / chunk_lines).alias("chunk"))
+    earlier = lambda w: w.rangeBetween(Window.unboundedPreceding, -1)
+    ranges = at.groupBy("chunk").agg(F.max("at").alias("latest"))
+    ranges = ranges.select("chunk", F.max("latest").over(earlier(Window.orderBy("chunk"))).alias("before"))
+    within = F.max("at").over(earlier(Window.partitionBy("chunk").orderBy("line_id")))
+    delayed = at.withColumn("within", within).join(ranges, "chunk", "left").withColumn("latest", F.greatest("before", "within"))
+    late = F.col("line_id").isNotNull() & (F.col("latest") > F.col("at"))
+    delay = (F.col("latest") - F.col("at")).cast("interval second").cast("decimal(18,6)").cast("double")
+    hour = F.concat(F.substring(F.col("at").cast("string"), 1, 13), F.lit(":00"))
+    return delayed.groupBy(hour.alias("hour")).agg(F.count("*").alias("lines"), F.count_if(late).alias("late_lines"),
+                                                   F.max(F.when(late, delay)).alias("max_delay_seconds"))

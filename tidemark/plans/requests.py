@@ -185,3 +185,11 @@ def winners_capacity_bound(winners: DataFrame, servers: int = SERVERS) -> Column
     bound reads the same first-stage rows instead of the log again."""
     return capacity_bound_of(winners.where(F.col("w").isNotNull() & ~F.col("w.outage"))
                              .select(F.col("w.servers_down").alias("servers_down")), "servers_down", servers)
+
+
+def client_retry_bursts(records: DataFrame) -> DataFrame:
+    """Clients that sent several request lines in one slot: how many, and how many ids and endpoints they name."""
+    return (records.groupBy("client_id", "slot")
+            .agg(F.count("*").alias("requests"), (F.count("*") - 1).alias("retries"),
+                 F.count_distinct("request_id").alias("request_ids"), F.count_distinct("endpoint").alias("endpoints"))
+            .where("requests > 1"))

@@ -9,7 +9,7 @@ from tidemark.operators import models
 from tidemark.operators.estimates import distinct_estimate, frequent_keys, hash_sample, quantiles
 from tidemark.plans import platform as plan
 from tidemark.sources import platform_lines as src
-from tidemark.sources.tables import load_text_table
+from tidemark.sources.tables import load, load_text_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +170,8 @@ def submission_pass_model(spark: SparkSession, data_dir: str) -> DataFrame:
     features = ["category_enc", "difficulty_enc", "language_enc", "user_id_enc", "user_id_n"]
     scored = models.fit_and_score(encoded, features, "y", "is_train", "p_pass")
     return scored.select("line_id", "p_pass", (F.col("p_pass") >= 0.5).alias("predicted"))
+
+
+def late_platform_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late lines per hour and their largest delay, to size a stream's watermark."""
+    return plan.late_lines(load(spark, data_dir, "platform_lines"))

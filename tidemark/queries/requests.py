@@ -141,3 +141,8 @@ def duplicate_request_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each client's request lines displaced by deduplication."""
     requests = src.request_records(_lines(spark, data_dir))
     return plan.duplicate_request_share(requests, plan.first_request_per_slot(requests))
+
+
+def client_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients that sent several request lines in one slot."""
+    return plan.client_retry_bursts(src.request_records(_lines(spark, data_dir)))
