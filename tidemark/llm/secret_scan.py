@@ -3,13 +3,17 @@
 Patterns catch keys of known shape. Beyond them, a long token that stands near a word such as
 ``auth`` or ``key`` is a candidate. Random strings are what a compressor can't shorten, so each
 candidate is judged by the bytes it adds when it is compressed after the text before it, with a
-zstandard dictionary primed with the most common identifiers of the corpus. A name, path or
-repeated value adds few bytes; a generated secret adds nearly its full information content.
+zstandard dictionary primed with the most common short words of the corpus. A name or path adds
+few bytes; a generated secret adds nearly its full information content. Repetition makes no secret
+known: no string long enough to be one enters the dictionary, and a value is compared with the text
+before it without its own copies and without other secrets.
 """
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -25,16 +29,19 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SENSITIVE = re.compile(r"auth|bearer|credential|key|passphrase|passw|private|pwd|secret|signature|token",
                        re.IGNORECASE | re.ASCII)
-IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{3,39}")
+# Not within longer strings, as those may be secrets that stand in many texts.
+WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_][A-Za-z0-9_]{3,10}(?![A-Za-z0-9+/_=-])")
+CUT_OFF = re.compile(r"[A-Za-z0-9+/_=-]*")
 
+LEAST = 12  # characters of the shortest value that can be a secret, more than any word of the dictionary has
 CONTEXT = 256  # characters of text before a candidate that count as known
 NEAR = 48  # characters before a candidate in which a sensitive word must stand
 NOVEL_BYTES_PER_CHAR = 0.6
 DICTIONARY_WORDS = 8192
 
 
-def common_identifiers(docs: DataFrame, text: str = "text", limit: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``limit`` most frequent identifiers over all texts, rarest first; ties by name.
+def common_words(docs: DataFrame, text: str = "text", limit: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``limit`` most frequent words of 4 to 11 characters over all texts, rarest first; ties by name.
 
     Each batch is counted before the shuffle, so a word that fills the corpus costs no more than another.
     """
@@ -42,7 +49,7 @@ def common_identifiers(docs: DataFrame, text: str = "text", limit: int = DICTION
         for batch in batches:
             counts: Counter[str] = Counter()
             for value in batch.column(0):
-                counts.update(IDENTIFIER.findall(value.as_py() or ""))
+                counts.update(WORD.findall(value.as_py() or ""))
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
                                              names=["word", "n"])
 
@@ -65,22 +72,59 @@ class SecretFinder:
         size = lambda s: len(self.compressor.compress(s.encode()))
         return size(before + value) - size(before)
 
+    def is_novel(self, text: str, start: int, end: int, secrets: list[tuple[int, str]]) -> bool:
+        """Whether a value adds much to the text before it, apart from its own copies and the ``secrets`` found there."""
+        value, at = text[start:end], max(0, start - CONTEXT)
+        if at:
+            at = min(start, CUT_OFF.match(text, at).end())  # a part of a copy would not be recognised as one
+        before = text[at:start].replace(value, "")
+        for stop, secret in reversed(secrets):
+            if stop <= at:
+                break
+            before = before.replace(secret, "")
+        return self.added_bytes(before, value) >= self.least * len(value)
+
     def spans(self, text: str | None) -> list[tuple[int, int, int]]:
         """(start, kind number, end) of all spans, sorted."""
         text = text or ""
         found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-        known = sorted((start, end) for start, _, end in found)
+        found.sort()
+        starts, ends = [start for start, _, _ in found], list(accumulate((end for _, _, end in found), max))
+        novel: dict[str, bool] = {}
+        secrets: list[tuple[int, str]] = []
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            if (SENSITIVE.search(text, max(0, start - NEAR), start)
-                    and not any(a < end and start < b for a, b in known)
-                    and self.added_bytes(text[max(0, start - CONTEXT):start], m[0]) >= self.least * (end - start)):
+            if SENSITIVE.search(text, max(0, start - NEAR), start):
+                if m[0] not in novel:
+                    novel[m[0]] = self.is_novel(text, start, end, secrets)
+                if novel[m[0]]:
+                    secrets.append((end, m[0]))
+        for start, end in copies(text, {secret for _, secret in secrets}):
+            k = bisect_left(starts, end)
+            if not k or ends[k - 1] <= start:
                 found.append((start, 3, end))
         return sorted(found)
 
 
+def copies(text: str, values: set[str]) -> Iterator[tuple[int, int]]:
+    """(start, end) of every place of ``values`` in ``text``, also within longer strings; of overlapping ones, the first."""
+    lengths = defaultdict(set)
+    for value in values:
+        lengths[value[:LEAST]].add(len(value))
+    for m in CANDIDATE.finditer(text) if values else ():
+        at, end = m.span()
+        if m[0] in values:
+            yield at, end
+            continue
+        while at <= end - LEAST:
+            n = max((n for n in lengths.get(text[at:at + LEAST], ()) if text[at:at + n] in values), default=0)
+            if n:
+                yield at, at + n
+            at += n or 1
+
+
 def secret_spans(docs: DataFrame, text: str = "text", identifiers: list[str] | None = None,
                  novel_bytes_per_char: float = NOVEL_BYTES_PER_CHAR) -> Column:
     """A column of ``docs``: its secrets as array<struct<kind, start, end>>, by start, then kind.
@@ -88,9 +132,10 @@ def secret_spans(docs: DataFrame, text: str = "text", identifiers: list[str] | N
     Positions count characters and ends are exclusive. Kinds: ``assign`` (a password, secret, token
     or key given a value of 12 characters or more), ``access`` (an access key id), ``hex`` (16 or more hex
     digits) and ``novel`` (an incompressible string near a sensitive word, outside the other spans).
-    ``identifiers`` defaults to the most common ones of ``docs``. A null or empty text has no spans.
+    A value found so is reported wherever it stands in its text.
+    ``identifiers`` defaults to the most common short words of ``docs``. A null or empty text has no spans.
     """
-    identifiers = common_identifiers(docs, text) if identifiers is None else identifiers
+    identifiers = common_words(docs, text) if identifiers is None else identifiers
     words = docs.sparkSession.sparkContext.broadcast(identifiers)
 
     @F.pandas_udf("array<struct<kind:string,start:long,end:long>>")
