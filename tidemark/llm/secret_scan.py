@@ -1,7 +1,7 @@
 """Find credentials in text by fixed patterns and by compressed novelty.
 
-Patterns catch keys of known shape. Beyond them, a long token that stands near a word such as
-``auth`` or ``key`` is a candidate. Random strings are what a compressor can't shorten, so each
+Patterns catch keys of known shape and private key blocks. Beyond them, a long token that stands near
+a word such as ``auth`` or ``key``, or right after another secret, is a candidate. Random strings are what a compressor can't shorten, so each
 candidate is judged by the bytes it adds when it is compressed after the text before it, with a
 zstandard dictionary primed with the most common short words of the corpus. A name or path adds
 few bytes; a generated secret adds nearly its full information content. Repetition makes no secret
@@ -10,7 +10,7 @@ before it without its own copies and without other secrets.
 """
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
@@ -26,16 +26,26 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 SENSITIVE = re.compile(r"auth|bearer|credential|key|passphrase|passw|private|pwd|secret|signature|token",
                        re.IGNORECASE | re.ASCII)
+ASSIGNED = re.compile(rf"""(?:{SENSITIVE.pattern})[A-Z0-9_-]*["'`\]]*\s*[:=]>?\s*(?:(?:basic|bearer|token)\s+)?["'`]?\Z""",
+                      re.IGNORECASE | re.ASCII)
+JOINED = re.compile(r"[A-Za-z0-9+/_=-]*\Z")
+BETWEEN = r"(?:\\[nrt]|[^A-Za-z0-9])*+"  # line breaks, also written as \n in a string, dots, quotes and the like
+GAP = re.compile(BETWEEN)
+# Header lines, then full lines, then what is left before the end mark: a short line, and a checksum in some formats.
+KEY_BLOCK = re.compile(rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:{BETWEEN}[A-Z][A-Za-z-]+: [^\n\\]*)*{BETWEEN}"
+                       rf"([A-Za-z0-9+/]{{32,}}=*(?:{BETWEEN}[A-Za-z0-9+/]{{32,}}=*)*"
+                       rf"(?:(?:{BETWEEN}[A-Za-z0-9+/]+=*){{1,2}}(?={BETWEEN}END))?)")
 # Not within longer strings, as those may be secrets that stand in many texts.
 WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_][A-Za-z0-9_]{3,10}(?![A-Za-z0-9+/_=-])")
 CUT_OFF = re.compile(r"[A-Za-z0-9+/_=-]*")
 
 LEAST = 12  # characters of the shortest value that can be a secret, more than any word of the dictionary has
 CONTEXT = 256  # characters of text before a candidate that count as known
-NEAR = 48  # characters before a candidate in which a sensitive word must stand
+NEAR = 48  # characters before a candidate in which a sensitive word must stand, unless a secret is right before it
+LONG = 20  # characters that a candidate must have, with what is joined to it by =, if no sensitive name is given it
 NOVEL_BYTES_PER_CHAR = 0.6
 DICTIONARY_WORDS = 8192
 
@@ -90,20 +100,30 @@ class SecretFinder:
         found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+        named = sorted(end for _, kind, end in found if kind < 2)
+        found += [(m.start(1), 3, m.end(1)) for m in KEY_BLOCK.finditer(text)]
         found.sort()
         starts, ends = [start for start, _, _ in found], list(accumulate((end for _, _, end in found), max))
+        inside = lambda start, end: (k := bisect_left(starts, end)) > 0 and ends[k - 1] > start
         novel: dict[str, bool] = {}
         secrets: list[tuple[int, str]] = []
+        last = -1  # where the last secret ended
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            if SENSITIVE.search(text, max(0, start - NEAR), start):
+            if k := bisect_right(named, start):
+                last = max(last, named[k - 1])
+            before = text[max(0, start - NEAR):start]
+            long = end - JOINED.search(before).start() - max(0, start - NEAR) >= LONG
+            if (long and (SENSITIVE.search(before) or last >= 0 and GAP.fullmatch(text, last, start))
+                    or not long and ASSIGNED.search(before)):
                 if m[0] not in novel:
                     novel[m[0]] = self.is_novel(text, start, end, secrets)
                 if novel[m[0]]:
                     secrets.append((end, m[0]))
+                if novel[m[0]] or inside(start, end):
+                    last = end
         for start, end in copies(text, {secret for _, secret in secrets}):
-            k = bisect_left(starts, end)
-            if not k or ends[k - 1] <= start:
+            if not inside(start, end):
                 found.append((start, 3, end))
         return sorted(found)
 
@@ -131,8 +151,9 @@ def secret_spans(docs: DataFrame, text: str = "text", identifiers: list[str] | N
 
     Positions count characters and ends are exclusive. Kinds: ``assign`` (a password, secret, token
     or key given a value of 12 characters or more), ``access`` (an access key id), ``hex`` (16 or more hex
-    digits) and ``novel`` (an incompressible string near a sensitive word, outside the other spans).
-    A value found so is reported wherever it stands in its text.
+    digits) and ``novel`` (the lines of a private key block, or an incompressible string of 20 characters or
+    more near a sensitive word or right after another secret, or of 12 or more that is assigned to a sensitive
+    name, outside the other spans). A value found so is reported wherever it stands in its text.
     ``identifiers`` defaults to the most common short words of ``docs``. A null or empty text has no spans.
     """
     identifiers = common_words(docs, text) if identifiers is None else identifiers
