@@ -1,9 +1,10 @@
 """Find passages that texts share, paragraph by paragraph, and keep each passage once.
 
-A shared passage may begin anywhere in a line, so paragraphs are set by their words: a text breaks
+Lines are paragraphs. But a shared passage may begin anywhere in a line, so others are set by their words: a text breaks
 where a word pair hashes lower than its neighbours, and a paragraph is a few pieces between breaks. Equal
 passages thus hold equal paragraphs wherever they stand. MinHash values of a paragraph's word n-grams
-form bands; paragraphs that share a band are compared exactly, and similar ones form groups.
+form bands; paragraphs that share a band are compared exactly, and similar ones form groups. Lines are
+compared with lines only: a chain of similar paragraphs that overlap would link different passages of a text.
 """
 
 from collections.abc import Iterator
@@ -41,18 +42,27 @@ def piece_starts(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(lowest)
 
 
+def line_starts(raw: np.ndarray, starts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The words at which lines begin: the first word of each text, and each after a line break."""
+    line = np.cumsum((raw == 0x0A) | (raw == 0x0D))[starts]
+    return distinct(np.concatenate([firsts[:-1][np.diff(firsts) > 0], np.flatnonzero(np.diff(line)) + 1]))
+
+
 class Paragraphs:
-    """The paragraphs of a chunk of texts that are long enough to count: first word, end word and place in bytes."""
+    """The paragraphs of a chunk of texts that are long enough to count: first word, end word and place in bytes.
+
+    They are the texts' ``lines``, or else runs of pieces.
+    """
 
-    def __init__(self, row: dict, size: int, percent: int):
-        offsets = np.array([0, *row["ends"]], np.int64)
-        starts, ends, words, firsts = hashed_words(np.frombuffer(row["texts"], np.uint8), offsets)
-        pieces = piece_starts(words, firsts)
+    def __init__(self, row: dict, size: int, percent: int, lines: bool):
+        raw, offsets = np.frombuffer(row["texts"], np.uint8), np.array([0, *row["ends"]], np.int64)
+        starts, ends, words, firsts = hashed_words(raw, offsets)
+        pieces, count = (line_starts(raw, starts, firsts), 1) if lines else (piece_starts(words, firsts), PIECES)
         text = np.searchsorted(firsts, pieces, "right") - 1
         last = np.searchsorted(pieces, firsts[text + 1])  # the number of the next text's first piece
         k = np.arange(len(pieces))
-        full = (k + PIECES <= last) | (k == np.searchsorted(pieces, firsts[text]))
-        until = np.append(pieces, len(words))[np.minimum(k + PIECES, last)]
+        full = (k + count <= last) | (k == np.searchsorted(pieces, firsts[text]))
+        until = np.append(pieces, len(words))[np.minimum(k + count, last)]
         full &= until - pieces >= max(LEAST_WORDS, size)
         # A paragraph that is similar to the one before, which it overlaps, would link a text with itself.
         inside, both = until[:-1] - pieces[1:] - size + 1, until[1:] - pieces[:-1] - size + 1
@@ -92,13 +102,13 @@ class Paragraphs:
         return distinct(self.grams[self.first[k]:self.until[k] - self.size + 1])
 
 
-def colliding_paragraphs(chunks: DataFrame, size: int, percent: int) -> DataFrame:
+def colliding_paragraphs(chunks: DataFrame, size: int, percent: int, lines: bool) -> DataFrame:
     """A row for each paragraph that shares a band with another; of equal ones, only the first has its text."""
-    known = with_replies(chunks, lambda row: Paragraphs(row, size, percent).names().ravel(), "found")
+    known = with_replies(chunks, lambda row: Paragraphs(row, size, percent, lines).names().ravel(), "found")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            found = Paragraphs(row, size, percent)
+            found = Paragraphs(row, size, percent, lines)
             names = found.names()
             bands, shared, elsewhere = names[:, :BANDS], *found.shared(names, replies_of(row, "found"))
             rows, seen = [], set()
@@ -146,7 +156,8 @@ def cut_shared_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     their own; a null id comes last.
     """
     chunks = stored_chunks(docs, doc_id, text)
-    found = shared_paragraphs(colliding_paragraphs(chunks, size, percent), size, percent)
+    lines, runs_of_pieces = (shared_paragraphs(colliding_paragraphs(chunks, size, percent, k), size, percent) for k in (True, False))
+    found = lines.union(runs_of_pieces)
     spans = checkpointed(found.groupBy("chunk").agg(F.collect_list(F.struct("start", "end", "first_id", "stays")).alias("spans")))
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
