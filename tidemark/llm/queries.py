@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark.llm import (bpe, decontamination, nearest, paragraphs, quality, repeated_text, secret_scan, shingle_join,
-                          token_store, url_rules)
+                          token_store, url_rules, whitening)
 from tidemark.llm.vocabulary import tokenizer_path
 from tidemark.session import work_dir
 from tidemark.sources.tables import load
@@ -98,3 +98,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train(quality.training_sample(docs, load(spark, data_dir, "labels").where(~held_out())))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector on the four leading components of all distinct vectors, scaled to unit variance."""
+    rows = whitening.whiten(load(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    found = F.col("whitening")
+    each = rows.select("vec_id", "whitening", F.posexplode(found["whitened"]).alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), found["n"].alias("n"),
+                       found["deviation"].try_cast("long").alias("deviation"), "whitened",
+                       found["explained"][F.col("at")].alias("explained"), found["identity_error"].alias("identity_error"))
