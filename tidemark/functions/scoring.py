@@ -71,3 +71,8 @@ def exact_sum(delta: Column) -> Column:
     (a sum that skipped it would look plausible but be wrong)."""
     exact = exact_delta(delta)
     return F.when(F.count(delta) == F.count(exact), F.sum(exact))
+
+
+def steady_sum(name: str) -> Column:
+    """Aggregate: the sum of a column of doubles, exact and so independent of row order unless a value is too large for that."""
+    return F.coalesce(exact_sum(F.col(name)).cast("double"), F.sum(name))

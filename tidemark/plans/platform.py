@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import scoring
+from tidemark.operators.joint_ratings import joint_ratings
 from tidemark.operators.ranking import exact_ratio, ties_at_extreme
 
 PASSED = "Passed"
@@ -198,3 +199,62 @@ def late_lines(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
     hour = F.concat(F.substring(F.col("at").cast("string"), 1, 13), F.lit(":00"))
     return delayed.groupBy(hour.alias("hour")).agg(F.count("*").alias("lines"), F.count_if(late).alias("late_lines"),
                                                    F.max(F.when(late, delay)).alias("max_delay_seconds"))
+
+
+def whole_sum(column: Column | str) -> Column:
+    """Aggregate: the sum of whole numbers as a bigint; null if it is beyond one, so that no row can stop the others."""
+    return F.sum(F.col(column).cast("decimal(20,0)") if isinstance(column, str) else column.cast("decimal(20,0)")).try_cast("bigint")
+
+
+def skill_ratings(records: DataFrame) -> DataFrame:
+    """Ratings of users and problems against each other, from judged submissions (records with ``problem_id``)."""
+    judged = _of_kind(records, "problem", "competition").where(F.col("status").isin(*scoring.RATING_STATUS_WEIGHTS))
+    pairs = (judged.groupBy(F.col("user_id").alias("user"), F.col("problem_id").alias("problem"))
+             .agg(F.count("*").alias("tries"), F.count_if(_passed()).alias("wins")))
+    return joint_ratings(pairs).select("side", "id", F.col("tries").alias("attempts"), F.col("wins").alias("passed"), "rating")
+
+
+def problem_profiles(records: DataFrame) -> DataFrame:
+    """Attempts, users, solvers and published solutions of each problem (records with ``problem_id``).
+
+    Rows are first summed for each problem and user, so distinct users are counted exactly, and a very common problem is
+    spread over all tasks.
+    """
+    attempt, solution = F.col("kind").isin("problem", "competition"), F.col("kind") == "solution"
+    by_user = (records.where("problem_id is not null").groupBy("problem_id", "user_id")
+               .agg(F.count_if(attempt).alias("attempts"), F.count_if(attempt & _passed()).alias("passed"),
+                    F.count_if(solution).alias("solutions"), F.sum(F.when(solution, F.col("upvotes")).cast("decimal(20,0)")).alias("upvotes")))
+    return (by_user.groupBy("problem_id")
+            .agg(F.sum("attempts").alias("attempts"), F.sum("passed").alias("passed"), F.count_if(F.col("attempts") > 0).alias("users"),
+                 F.count_if(F.col("passed") > 0).alias("solvers"), F.sum("solutions").alias("solutions"), F.sum("upvotes").alias("upvotes"))
+            .select("problem_id", "attempts", "passed", F.try_divide("passed", "attempts").alias("pass_rate"), "users", "solvers",
+                    "solutions", F.coalesce("upvotes", F.lit(0)).try_cast("bigint").alias("upvotes")))
+
+
+def retry_effect_by_user(records: DataFrame) -> DataFrame:
+    """Retried lines and real resubmissions of each user, and what the retries add (records with ``problem_id`` and ``message``).
+
+    Messages carry a submission id, so equal ones are one submission, sent again. All but the first of them are retries, and of the
+    different messages of one user on one problem, all but the first are resubmissions. So counts are enough, and no history is sorted.
+    """
+    points = scoring.competition_points(F.col("status"), F.col("difficulty"), F.col("runtime"), F.col("time_taken"))
+    delta = scoring.rating_delta(F.col("status"), F.col("difficulty"), F.col("runtime"))
+    attempt = F.col("kind") != "solution"
+    messages = (records.groupBy("message", "kind", "competition_id", "user_id", "problem_id", "status", "difficulty", "runtime",
+                                "time_taken", "upvotes").agg((F.count("*") - 1).alias("retries")))
+    times = F.col("retries").cast("decimal(18,0)")
+    extra = messages.select("kind", "competition_id", "user_id", "problem_id", "retries",
+                            F.when(F.col("kind") == "competition", points.cast("decimal(19,0)") * times).alias("points"),
+                            (F.col("upvotes").cast("decimal(19,0)") * times).alias("upvotes"),
+                            F.when(attempt, delta * F.col("retries")).alias("rating"))
+    sums = ["retries", "points", "upvotes"]
+    by_problem = (extra.groupBy("kind", "competition_id", "user_id", "problem_id")
+                  .agg(*[F.sum(c).alias(c) for c in sums], scoring.steady_sum("rating").alias("rating"),
+                       F.when(F.first("kind") != "solution", F.count("*") - 1).otherwise(0).alias("resubmissions")))
+    by_user = by_problem.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in [*sums, "resubmissions"]],
+                                                scoring.steady_sum("rating").alias("rating"))
+    none = F.lit(0)
+    return (by_user.where("retries > 0 or resubmissions > 0")
+            .select("user_id", "retries", "resubmissions", F.coalesce("points", none).try_cast("bigint").alias("extra_points"),
+                    F.coalesce("upvotes", none).try_cast("bigint").alias("extra_upvotes"),
+                    F.coalesce("rating", F.lit(0.0)).alias("extra_rating")))

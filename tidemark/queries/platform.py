@@ -16,8 +16,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_text_table(spark, data_dir, "platform_lines")
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.parse_platform_records(_lines(spark, data_dir))
+def _records(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return src.parse_platform_records(_lines(spark, data_dir), more=more)
 
 
 def route_platform_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +175,18 @@ def submission_pass_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_platform_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late lines per hour and their largest delay, to size a stream's watermark."""
     return plan.late_lines(load(spark, data_dir, "platform_lines"))
+
+
+def skill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and problems rated against each other, so that a user's rating allows for how hard the problems were."""
+    return plan.skill_ratings(_records(spark, data_dir, "problem_id"))
+
+
+def problem_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, pass rate, users, solvers and published solutions per problem."""
+    return plan.problem_profiles(_records(spark, data_dir, "problem_id"))
+
+
+def retry_effect_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retried lines and real resubmissions per user, and the points, upvotes and rating that the retries add."""
+    return plan.retry_effect_by_user(_records(spark, data_dir, "problem_id", "message"))

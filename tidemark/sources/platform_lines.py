@@ -6,6 +6,8 @@ filters over a text column and a line id, with no state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +39,10 @@ def route_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     return staged.select("line_id", F.explode(topics_of(F.col("message"))).alias("topic"), "message")
 
 
-def _tokenised(lines: DataFrame, text_col: str) -> DataFrame:
-    staged = evaluate_once(lines.select("line_id", F.col(text_col).alias("_raw")),
+def _tokenised(lines: DataFrame, text_col: str, carried: Sequence[str] = ()) -> DataFrame:
+    staged = evaluate_once(lines.select("line_id", *carried, F.col(text_col).alias("_raw")),
                            space_tokens(F.col("_raw")).alias("_t"))
-    return staged.select("line_id", "_raw", "_t", F.get("_t", 0).alias("kind"), F.size("_t").alias("_n"))
+    return staged.select("line_id", *carried, "_raw", "_t", F.get("_t", 0).alias("kind"), F.size("_t").alias("_n"))
 
 
 def _reason() -> Column:
@@ -59,12 +61,20 @@ def _field(kind: str, index: int) -> Column:
     return F.when(F.col("kind") == kind, token(F.col("_t"), index))
 
 
-def parse_platform_records(lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """Typed problem, competition and solution records; other kinds are ignored."""
-    t = _tokenised(lines, text_col).where(F.col("kind").isin(*TOPICS))
+def parse_platform_records(lines: DataFrame, text_col: str = "line", more: Sequence[str] = ()) -> DataFrame:
+    """Typed problem, competition and solution records; other kinds are ignored.
+
+    ``more`` names further columns: ``problem_id`` (null for solutions of three tokens, which have none), ``message``
+    (the stripped line), or columns of ``lines`` to carry along.
+    """
+    carried = [c for c in more if c not in ("problem_id", "message")]
+    t = _tokenised(lines, text_col, carried).where(F.col("kind").isin(*TOPICS))
     p, c = "problem", "competition"
+    problem_id = F.coalesce(_field(p, 2), _field(c, 3),
+                            F.when(F.col("_n") > SOLUTION_MIN_TOKENS, _field("solution", 2)))
+    further = {"problem_id": problem_id, "message": strip_ws(F.col("_raw"))}
     return (t.where(_reason().isNull())
-            .select("line_id", "kind",
+            .select("line_id", "kind", *[further.get(name, F.col(name)).alias(name) for name in more],
                     F.coalesce(_field(p, 1), _field(c, 2), _field("solution", 1)).alias("user_id"),
                     _field(c, 1).alias("competition_id"),
                     F.coalesce(_field(p, 3), _field(c, 4)).alias("category"),
