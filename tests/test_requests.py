@@ -69,8 +69,8 @@ def test_repeated_ids_and_predictions(spark):
     first = {r.request_id: (r.client_id, r.slot) for r in
              plan.first_request_per_slot(src.request_records(lines_frame(spark, texts))).collect()}
     assert first == {"r1": ("c1", "s1")}  # r2 is displaced; r1 keeps its smallest (client, slot)
-    paired = plan.attach_predictions(plan.first_request_per_slot(src.request_records(lines_frame(spark, texts))),
-                                     src.prediction_records(lines_frame(spark, texts))).collect()
+    winners = plan.slot_winners_and_predictions(src.log_records(lines_frame(spark, texts)))
+    paired = plan.paired_from_winners(winners).collect()
     assert [(r.request_id, r.predicted_status) for r in paired] == [("r1", "200")]
 
 

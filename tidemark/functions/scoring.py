@@ -27,6 +27,12 @@ def lookup(table: Mapping[str, float], key: Column) -> Column:
     return F.try_element_at(F.create_map(*[F.lit(x) for kv in table.items() for x in kv]), key)
 
 
+def is_scorable(status: Column, difficulty: Column, runtime: Column, time_taken: Column) -> Column:
+    """Whether a competition submission earns points: known status and difficulty, a runtime other than 0, and a time taken."""
+    return (status.isin(*COMPETITION_STATUS_WEIGHTS) & difficulty.isin(*COMPETITION_DIFFICULTY_WEIGHTS) & runtime.isNotNull()
+            & (runtime != 0) & time_taken.isNotNull())
+
+
 def competition_points(status: Column, difficulty: Column, runtime: Column, time_taken: Column) -> Column:
     """trunc(status weight x difficulty weight x max(1, 1 + 10000/runtime - 0.25 x time_taken)).
 
@@ -39,8 +45,7 @@ def competition_points(status: Column, difficulty: Column, runtime: Column, time
     # A value beyond the bigint range (an absurdly small positive runtime) gives null instead of
     # failing the job.
     points = ((sw * dw).cast("double") * bonus).try_cast("bigint")
-    scorable = sw.isNotNull() & dw.isNotNull() & runtime.isNotNull() & (runtime != 0) & time_taken.isNotNull()
-    return F.when(scorable, points)
+    return F.when(is_scorable(status, difficulty, runtime, time_taken), points)
 
 
 def rating_delta(status: Column, difficulty: Column, runtime: Column, k: int = RATING_K) -> Column:

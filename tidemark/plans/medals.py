@@ -8,10 +8,11 @@ repeated row on either side counts once per match.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from tidemark.operators.ranking import Key, first_per_group, top_n_per_group
 
@@ -193,3 +194,29 @@ def athlete_coach_gaps(athletes: DataFrame, coaches: DataFrame) -> DataFrame:
 def coach_year_tally(credited: DataFrame) -> DataFrame:
     """Points and medal counts per (athlete country, coach name, coach id, games year)."""
     return credited.groupBy("country", "coach_name", "coach_id", "year").agg(*_medal_counts())
+
+
+def athlete_master(frames_by_year: Mapping[int, DataFrame]) -> DataFrame:
+    """One row per athlete with the latest known value of each column over the yearly files.
+
+    Text is stripped and upper-cased, and empty text and NaN count as unknown. Of several values in the same games the smallest is taken.
+    Every choice is a minimum, combined before the shuffle, so an athlete with very many rows costs no more than another.
+    """
+    names = ["id", "name", "dob", "height", "weight", "sport", "country", "coach_id"]
+
+    def known(field) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, StringType):
+            value = F.upper(F.trim(value, F.lit(" \t\r\n")))
+            return F.when(value != "", value).alias(field.name)
+        return (F.when(~F.isnan(value), value) if isinstance(field.dataType, (DoubleType, FloatType)) else value).alias(field.name)
+
+    stacked = reduce(DataFrame.unionByName, [frame.select(*[known(frame.schema[c]) for c in names], F.lit(year).alias("year"))
+                                             for year, frame in frames_by_year.items()])
+    latest = {c: F.min(F.when(F.col(c).isNotNull(), F.struct((-F.col("year")).alias("y"), F.col(c).alias("v"))))["v"].alias(c)
+              for c in ("name", "dob", "height", "weight", "country", "coach_id")}
+    values = {c: F.collect_set(c) for c in ("sport", "year", "country", "coach_id")}
+    return stacked.groupBy("id").agg(
+        *latest.values(), F.array_sort(values["sport"]).alias("sports"), F.size(values["year"]).alias("games"), F.max("year").alias("last_year"),
+        F.size(values["country"]).cast("bigint").alias("countries"), F.size(values["coach_id"]).cast("bigint").alias("coaches")).select(
+        "id", "name", "dob", "height", "weight", "country", "coach_id", "sports", "games", "last_year", "countries", "coaches")

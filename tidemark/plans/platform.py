@@ -25,6 +25,11 @@ def _passed() -> Column:
     return F.col("status") == PASSED
 
 
+def whole_sum(name: str) -> Column:
+    """Aggregate: the sum of a column of whole numbers; null if it is beyond a bigint, so that no line stops the other rows."""
+    return F.sum(F.col(name).cast("decimal(19,0)")).try_cast("bigint")
+
+
 def language_counts(records: DataFrame) -> DataFrame:
     """Problem submissions per language (exact text)."""
     return _of_kind(records, "problem").groupBy("language").agg(F.count("*").alias("problems"))
@@ -75,16 +80,16 @@ def difficulty_stats(records: DataFrame) -> DataFrame:
 
 
 def competition_points(records: DataFrame) -> DataFrame:
-    """Points of each scorable competition submission, truncated per row."""
-    points = scoring.competition_points(F.col("status"), F.col("difficulty"), F.col("runtime"), F.col("time_taken"))
-    return (_of_kind(records, "competition")
-            .select("line_id", "competition_id", "user_id", points.alias("points"))
-            .where(F.col("points").isNotNull()))
+    """Points of each scorable competition submission, truncated per row; null if a tiny runtime takes them beyond a bigint."""
+    fields = [F.col(c) for c in ("status", "difficulty", "runtime", "time_taken")]
+    return (_of_kind(records, "competition").where(scoring.is_scorable(*fields))
+            .select("line_id", "competition_id", "user_id", scoring.competition_points(*fields).alias("points")))
 
 
 def competition_leaderboard(points: DataFrame) -> DataFrame:
-    """Total points per (competition, user); zero totals stay."""
-    return points.groupBy("competition_id", "user_id").agg(F.sum("points").cast("bigint").alias("points"))
+    """Total points per (competition, user); zero totals stay. A total beyond a bigint, or with such points in it, is null."""
+    total = F.when(F.count("points") == F.count("*"), whole_sum("points"))
+    return points.groupBy("competition_id", "user_id").agg(total.alias("points"))
 
 
 def competition_ranks(board: DataFrame) -> DataFrame:
@@ -108,9 +113,9 @@ def user_ratings(deltas: DataFrame) -> DataFrame:
 
 
 def user_upvotes(records: DataFrame) -> DataFrame:
-    """Solution count and upvote total per user."""
+    """Solution count and upvote total per user (null if beyond a bigint)."""
     return (_of_kind(records, "solution").groupBy("user_id")
-            .agg(F.count("*").alias("solutions"), F.sum("upvotes").cast("bigint").alias("upvotes")))
+            .agg(F.count("*").alias("solutions"), whole_sum("upvotes").alias("upvotes")))
 
 
 def best_contributors(upvotes: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def user_activity_summary(records: DataFrame) -> DataFrame:
                  F.count_if(kind == "competition").alias("competitions"),
                  F.count_if(kind == "solution").alias("solutions"),
                  F.count_if(kind.isin("problem", "competition") & _passed()).alias("passed"),
-                 F.sum(F.when(kind == "solution", F.col("upvotes"))).cast("bigint").alias("upvotes"),
+                 whole_sum("upvotes").alias("upvotes"),
                  F.count("_delta").alias("_scored"),
                  scoring.exact_sum(F.col("_delta")).alias("_sum"))
             .select("user_id", "problems", "competitions", "solutions", "passed", "upvotes",
@@ -201,11 +206,6 @@ def late_lines(lines: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
                                                    F.max(F.when(late, delay)).alias("max_delay_seconds"))
 
 
-def whole_sum(column: Column | str) -> Column:
-    """Aggregate: the sum of whole numbers as a bigint; null if it is beyond one, so that no row can stop the others."""
-    return F.sum(F.col(column).cast("decimal(20,0)") if isinstance(column, str) else column.cast("decimal(20,0)")).try_cast("bigint")
-
-
 def skill_ratings(records: DataFrame) -> DataFrame:
     """Ratings of users and problems against each other, from judged submissions (records with ``problem_id``)."""
     judged = _of_kind(records, "problem", "competition").where(F.col("status").isin(*scoring.RATING_STATUS_WEIGHTS))
@@ -223,7 +223,7 @@ def problem_profiles(records: DataFrame) -> DataFrame:
     attempt, solution = F.col("kind").isin("problem", "competition"), F.col("kind") == "solution"
     by_user = (records.where("problem_id is not null").groupBy("problem_id", "user_id")
                .agg(F.count_if(attempt).alias("attempts"), F.count_if(attempt & _passed()).alias("passed"),
-                    F.count_if(solution).alias("solutions"), F.sum(F.when(solution, F.col("upvotes")).cast("decimal(20,0)")).alias("upvotes")))
+                    F.count_if(solution).alias("solutions"), F.sum(F.col("upvotes").cast("decimal(19,0)")).alias("upvotes")))
     return (by_user.groupBy("problem_id")
             .agg(F.sum("attempts").alias("attempts"), F.sum("passed").alias("passed"), F.count_if(F.col("attempts") > 0).alias("users"),
                  F.count_if(F.col("passed") > 0).alias("solvers"), F.sum("solutions").alias("solutions"), F.sum("upvotes").alias("upvotes"))

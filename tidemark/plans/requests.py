@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.admission import admit, capacity_bound_of
+from tidemark.operators.admission import admit, capacity_bound_of, capacity_of
 from tidemark.sources import request_log
 from tidemark.sources.request_log import SERVERS
 
@@ -50,12 +50,6 @@ def first_request_per_slot(requests: DataFrame) -> DataFrame:
     return per_id.select("request_id", "w.client_id", "w.slot", "w.endpoint", "w.servers_down", "w.outage")
 
 
-def attach_predictions(first: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Inner pairing on request id; several predictions for one id give the smallest text."""
-    one_each = predictions.groupBy("request_id").agg(F.min("predicted_status").alias("predicted_status"))
-    return first.join(one_each, "request_id").select(*KEPT, "predicted_status")
-
-
 def admit_requests(paired: DataFrame, capacity_bound: Column | None = None,
                    servers: int = SERVERS) -> DataFrame:
     """Status 200 or 500 per paired request from its (slot, endpoint) capacity."""
@@ -87,6 +81,12 @@ def billing_lines(billing: DataFrame) -> DataFrame:
     return billing.select(F.format_string("%s %d/%d %d", "client_id", "correct", "total", "cost").alias("line"))
 
 
+def whole_capacity(first_down: Column, servers: int) -> Column:
+    """A group's capacity as a bigint; the largest one stands for all beyond it."""
+    capacity = capacity_of(first_down, servers)
+    return F.when(capacity < 2.0 ** 63, capacity.try_cast("bigint")).when(capacity.isNotNull(), F.lit(2 ** 63 - 1))
+
+
 def endpoint_slot_load(admitted: DataFrame, servers: int = SERVERS) -> DataFrame:
     """Requests, outages, capacity and served/refused counts per (slot, endpoint)."""
     first_down = F.min_by(F.when(~F.col("outage"), F.col("servers_down")),
@@ -94,7 +94,7 @@ def endpoint_slot_load(admitted: DataFrame, servers: int = SERVERS) -> DataFrame
     return (admitted.groupBy("slot", "endpoint")
             .agg(F.count("*").alias("requests"),
                  F.count_if("outage").alias("outage_requests"),
-                 (F.lit(servers) - first_down.try_cast("bigint")).cast("bigint").alias("capacity"),
+                 whole_capacity(first_down, servers).alias("capacity"),
                  F.count_if(F.col("actual_status") == "200").alias("served"),
                  F.count_if(F.col("actual_status") == "500").alias("refused")))
 
@@ -193,3 +193,29 @@ def client_retry_bursts(records: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("requests"), (F.count("*") - 1).alias("retries"),
                  F.count_distinct("request_id").alias("request_ids"), F.count_distinct("endpoint").alias("endpoints"))
             .where("requests > 1"))
+
+
+def capacity_scenarios(paired: DataFrame, most: int = 10, prices: dict[str, int] | None = None) -> DataFrame:
+    """Served, refused and outage requests and the revenue for each number of servers from 1 to ``most``.
+
+    With n servers, a request is an outage when n or more are down, and a (slot, endpoint) serves as many of its other requests as
+    the first of them leaves servers. All requests of a group have one price, so counting them is enough: one grouping,
+    combined before its shuffle, answers every scenario, and no slot is ranked or sorted.
+    """
+    counts = range(1, most + 1)
+    up = {n: F.col("servers_down") < n for n in counts}
+    groups = paired.groupBy("slot", "endpoint").agg(
+        F.count("*").alias("requests"), *[F.count_if(up[n]).alias(f"up{n}") for n in counts],
+        *[F.min(F.when(up[n], F.struct("request_id", "servers_down"))).alias(f"first{n}") for n in counts])
+    price = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for kv in sorted((prices or PRICES).items()) for x in kv]),
+                                        F.col("endpoint")), F.lit(0))
+
+    def served(n: int) -> Column:
+        room = F.greatest(F.lit(0.0), capacity_of(F.col(f"first{n}.servers_down"), n))
+        return F.coalesce(F.least(room, F.col(f"up{n}").cast("double")).cast("bigint"), F.lit(0))
+
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    sums = groups.agg(*[F.struct(F.lit(n).alias("servers"), total(served(n)).alias("served"), total(F.col(f"up{n}") - served(n)).alias("refused"),
+                                 total(F.col("requests") - F.col(f"up{n}")).alias("outages"), total(served(n) * price).alias("revenue"))
+                        .alias(f"s{n}") for n in counts])
+    return sums.select(F.inline(F.array(*[f"s{n}" for n in counts])))

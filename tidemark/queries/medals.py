@@ -108,3 +108,8 @@ def athlete_coach_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def coach_year_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and medal counts per coach, athlete country and year."""
     return plan.coach_year_tally(_coach_medals(spark, data_dir))
+
+
+def athlete_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One up-to-date record per athlete from the yearly files."""
+    return plan.athlete_master(athlete_frames(spark, data_dir))

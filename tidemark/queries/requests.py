@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import models
+from tidemark.operators.admission import capacity_of
 from tidemark.operators.estimates import distinct_estimate, frequent_keys
 from tidemark.plans import requests as plan
 from tidemark.sources import request_log as src
@@ -115,7 +116,7 @@ def request_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = src.request_records(lines)
     slot_load = requests.groupBy("slot", "endpoint").agg(F.count("*").cast("double").alias("load"))
     admitted = plan.admitted_from_lines(lines)
-    capacity = F.greatest(F.lit(src.SERVERS) - F.col("servers_down").try_cast("bigint"), F.lit(0)).cast("double")
+    capacity = F.greatest(capacity_of(F.col("servers_down"), src.SERVERS), F.lit(0.0))
     rows = (admitted.join(slot_load, ["slot", "endpoint"], "left")
             .select("request_id", "endpoint",
                     (F.col("actual_status") == "500").cast("double").alias("y"),
@@ -146,3 +147,8 @@ def duplicate_request_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients that sent several request lines in one slot."""
     return plan.client_retry_bursts(src.request_records(_lines(spark, data_dir)))
+
+
+def server_capacity_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one to ten servers would serve, refuse and earn."""
+    return plan.capacity_scenarios(attach_predictions(spark, data_dir))

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from tidemark.functions import scoring
+from tidemark.operators.changes import append_changes, newest_rows, start_changes
 from tidemark.operators.merge import ADD, REPLACE, KeyedTable
 from tidemark.plans import platform as plan
 from tidemark.plans import reports
@@ -25,6 +26,8 @@ from tidemark.sources.platform_lines import parse_platform_records, route_lines
 from tidemark.sources.sinks import new_run_id, publish, read_latest
 
 LINE_SCHEMA = "line_id bigint, received_at timestamp, line string"
+ARRIVAL_SCHEMA = "line_id bigint, received_at timestamp_ntz, line string"  # arrival times have no zone
+HOURLY_SCHEMA = "hour string, kind string, records bigint, passed bigint"
 TOPIC_SCHEMA = "line_id bigint, message string, topic string"
 LEADERBOARD_SCHEMA = StructType([StructField("competition_id", StringType()), StructField("user_id", StringType()),
                                  StructField("points", LongType())])
@@ -134,7 +137,7 @@ def leaderboard_stream(messages: DataFrame, table_path: str, checkpoint_dir: str
                        available_now: bool = True, text_col: str = "message") -> StreamingQuery:
     """Keep (competition, user) totals as state; each batch replaces the changed totals."""
     points = plan.competition_points(parse_platform_records(messages, text_col))
-    totals = points.groupBy("competition_id", "user_id").agg(F.sum("points").cast("bigint").alias("points"))
+    totals = plan.competition_leaderboard(points)
     spark = messages.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -167,7 +170,7 @@ def user_state(records: DataFrame) -> DataFrame:
     return (records.select("user_id", "kind", "upvotes", delta.alias("_delta"))
             .groupBy("user_id")
             .agg(F.count_if(kind == "solution").alias("solutions"),
-                 F.sum(F.when(kind == "solution", F.col("upvotes"))).cast("bigint").alias("upvotes"),
+                 plan.whole_sum("upvotes").alias("upvotes"),
                  F.count("_delta").alias("scored"),
                  scoring.exact_sum(F.col("_delta")).cast("decimal(38,15)").alias("delta_sum")))
 
@@ -247,3 +250,28 @@ def platform_reports(spark: SparkSession, work: str) -> DataFrame:
     return (problem_doc.select(F.lit("problem").alias("report"), "document")
             .unionByName(reports.competition_report(board).select(F.lit("competition").alias("report"), "document"))
             .unionByName(solution_report_from_users(users).select(F.lit("solution").alias("report"), "document")))
+
+
+def hourly_activity(records: DataFrame) -> DataFrame:
+    """Records and passes per hour of arrival and kind (records with ``received_at``)."""
+    at = F.col("received_at").cast("timestamp_ntz").cast("string")
+    hour = F.concat(F.substring(at, 1, 13), F.lit(":00"))
+    return (records.groupBy(hour.alias("hour"), "kind")
+            .agg(F.count("*").alias("records"), F.count_if(F.col("status") == plan.PASSED).alias("passed")))
+
+
+def hourly_activity_stream(lines: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the counts of :func:`hourly_activity` current in ``folder``; read them with :func:`read_hourly_activity`.
+
+    A line counts in the hour in which it arrived, however late it comes, so no hour is ever closed: the state is one row per
+    hour and kind. Each micro-batch writes only the hours that it changed. Late lines so correct hours written before.
+    """
+    counts = hourly_activity(parse_platform_records(lines, more=["received_at"]))
+    start_changes(lines.sparkSession, f"{folder}/rows", HOURLY_SCHEMA)
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, n: append_changes(batch, f"{folder}/rows", n))
+    return _start(writer, f"{folder}/checkpoint", available_now)
+
+
+def read_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest counts that :func:`hourly_activity_stream` wrote."""
+    return newest_rows(spark, f"{folder}/rows", ["hour", "kind"], HOURLY_SCHEMA)
