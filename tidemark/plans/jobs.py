@@ -8,15 +8,30 @@ report without deleting anything, and identical input gives an identical report.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import medals, requests, stores
+from tidemark.plans import medals, platform, requests, stores
 from tidemark.sources import platform_lines, request_log, store_docs
 from tidemark.sources.sinks import new_run_id, publish, read_latest
 from tidemark.streaming import platform as platform_streams
 
+@dataclass(frozen=True)
+class Inputs:
+    """What the four jobs read: lines with a ``line_id``, and the athlete, medal and coach tables."""
+
+    store_lines: DataFrame
+    request_lines: DataFrame
+    athletes: Mapping[int, DataFrame]
+    medals: DataFrame
+    coaches: DataFrame
+    platform_lines: DataFrame
+    platform_stream: DataFrame
+
+
 CITY_REPORT_SCHEMA = "city string, profit_stores bigint, loss_stores bigint"
 
 
@@ -67,15 +82,15 @@ def parse_medal_report(text: DataFrame) -> DataFrame:
     return text.select(lists[0].alias("athletes"), lists[1].alias("coaches"))
 
 
-def platform_report_job(spark: SparkSession, lines_source: str, out_dir: str) -> DataFrame:
+def platform_report_job(stream: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
     """Route platform lines and drain the three consumers; quarantine unparsable records.
 
-    Each run reads all lines anew. To continue where a stream stopped, call ``drain_platform`` with its folder.
+    ``stream`` and ``lines`` are the same input, as a stream and as a table. Each run reads all of it anew. To continue where a
+    stream stopped, call ``drain_platform`` with its folder.
     """
-    stream = platform_streams.read_lines_stream(spark, lines_source)
+    spark = lines.sparkSession
     reports = platform_streams.drain_platform(spark, stream, f"{out_dir}/streams/{new_run_id()}")
-    batch_lines = spark.read.schema(platform_streams.LINE_SCHEMA).parquet(lines_source)
-    publish(platform_lines.platform_line_rejects(batch_lines), f"{out_dir}/rejects")
+    publish(platform_lines.platform_line_rejects(lines), f"{out_dir}/rejects")
     publish(reports, f"{out_dir}/report", "json")
     return read_latest(spark, f"{out_dir}/report", "json", "report string, document string")
 
@@ -83,3 +98,43 @@ def platform_report_job(spark: SparkSession, lines_source: str, out_dir: str) ->
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest quarantine a job wrote under ``out_dir``."""
     return read_latest(spark, f"{out_dir}/rejects")
+
+
+def run_jobs(inputs: Inputs, out_dir: str) -> dict[str, DataFrame]:
+    """Run the store, request, medal and platform jobs; return each written report and quarantine by name."""
+    spark = inputs.medals.sparkSession
+    return {
+        "store_profit_report": store_report_job(inputs.store_lines, f"{out_dir}/stores"),
+        "request_billing_report": billing_report_job(inputs.request_lines, f"{out_dir}/requests"),
+        "medal_rankings_report": medal_report_job(inputs.athletes, inputs.medals, inputs.coaches, f"{out_dir}/medals"),
+        "platform_stream_reports": platform_report_job(inputs.platform_stream, inputs.platform_lines, f"{out_dir}/platform"),
+        "store_doc_rejects": quarantine(spark, f"{out_dir}/stores"),
+        "request_log_rejects": quarantine(spark, f"{out_dir}/requests"),
+        "platform_line_rejects": quarantine(spark, f"{out_dir}/platform"),
+    }
+
+
+def key_figures(inputs: Inputs) -> DataFrame:
+    """What the four jobs report, as rows of one shape: ``report``, what it is about (``names``) and its ``numbers``."""
+    def rows(report: str, table: DataFrame, names: list[str], numbers: list[str]) -> DataFrame:
+        return table.select(F.lit(report).alias("report"), F.array(*[F.col(c).cast("string") for c in names]).alias("names"),
+                            F.array(*[F.col(c).cast("bigint") for c in numbers]).alias("numbers"))
+
+    cities = stores.city_profit_counts(stores.store_profit(store_docs.parse_store_docs(inputs.store_lines, keep_exact=True)))
+    bills = requests.client_billing(requests.price_requests(requests.admitted_from_lines(inputs.request_lines)))
+    athletes, scored = medals.athletes_all_years(inputs.athletes), medals.scored_medals(inputs.medals)
+    best = medals.best_athlete_per_sport(medals.athlete_tally(medals.athlete_medals(athletes, scored)))
+    top = medals.top_coaches(medals.coach_tally(medals.coach_medals(athletes, inputs.coaches, scored)))
+    records = platform_lines.parse_platform_records(inputs.platform_lines)
+    figures = [
+        rows("store", cities, ["city"], ["profit_stores", "loss_stores"]),
+        rows("request", bills, ["client_id"], ["correct", "total", "cost"]),
+        rows("athlete", best, ["sport"], ["id", "total_points"]),
+        rows("coach", top, ["country", "rank"], ["coach_id", "total_points"]),
+        rows("language", platform.most_used_languages(records), ["language"], ["problems"]),
+        rows("category", platform.hardest_categories(records), ["category"], ["passed", "total"]),
+        rows("competition", platform.competition_leaderboard(platform.competition_points(records)), ["competition_id", "user_id"], ["points"]),
+        rows("contributor", platform.best_contributors(platform.user_upvotes(records)), ["user_id"], ["upvotes"]),
+        rows("rating", platform.user_ratings(platform.rating_deltas(records)), ["user_id"], ["rating"]),
+    ]
+    return reduce(DataFrame.unionByName, figures)

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# What a missing CSV value is called while it is read; anything that no value equals, so that empty text stays text.
+CSV_NULL = "\0missing\0"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -30,12 +34,14 @@ def load_text_table(spark: SparkSession, data_dir: str, name: str, tasks: int |
 def read_table(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "csv") -> DataFrame:
     """Read a CSV table with a header row (or another format).
 
-    With a schema the types are taken as given and the files are read once; without one,
-    CSV types are inferred, which costs an extra pass over the files.
+    With a schema the types are taken as given and the files are read once; without one, CSV types are inferred, which
+    costs an extra pass over the files. CSV values may hold quotes (doubled), commas, blanks and line breaks; nothing
+    between two commas is null, and "" is empty text. A file with line breaks in values can't be split, so large tables should
+    come as several files.
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(header=True, multiLine=True, escape='"', nullValue=CSV_NULL)
         reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     elif schema:
         reader = reader.schema(schema)
