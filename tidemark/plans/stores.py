@@ -10,36 +10,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.store_docs import EXACT
+from tidemark.functions.exact import REST_SUM, WHOLE, as_double, carried, minus
 
 
 def _complete(entry: Column) -> Column:
     return entry.isNotNull() & entry["revenue"].isNotNull() & entry["cogs"].isNotNull()
 
 
-def _exact(entry: Column, exact: Column, name: str) -> Column:
-    """The amount as an exact decimal, or null if it is too large or too fine for one."""
-    return F.when(exact[name].cast("double") == entry[name], exact[name])
-
-
 def _amounts(category: Column) -> Column:
-    """Revenue and cogs of a category as doubles, and their difference both as a decimal and as a double."""
+    """Revenue, cogs and their difference of a category, each as a double and exactly."""
     entry, exact = F.try_element_at("sales_data", category), F.try_element_at("sales_exact", category)
-    revenue, cogs = _exact(entry, exact, "revenue"), _exact(entry, exact, "cogs")
-    return F.struct(entry["revenue"].alias("revenue"), entry["cogs"].alias("cogs"), revenue.alias("exact_revenue"),
-                    cogs.alias("exact_cogs"), F.try_subtract(revenue, cogs).cast(EXACT).alias("exact_net"),
+    return F.struct(entry["revenue"].alias("revenue"), entry["cogs"].alias("cogs"), exact["revenue"].alias("exact_revenue"),
+                    exact["cogs"].alias("exact_cogs"), minus(exact["revenue"], exact["cogs"]).alias("exact_net"),
                     (entry["revenue"] - entry["cogs"]).alias("rough_net"))
 
 
 def _total(exact: str, rough: str) -> Column:
     """The exact sum of a group's amounts, or the sum of doubles if one of them has no exact form."""
-    return F.coalesce(F.when(F.count(exact) == F.count(rough), F.try_sum(exact)).cast("double"), F.sum(rough))
+    return F.coalesce(F.when(F.count(exact) == F.count(rough), as_double(F.try_sum(f"{exact}.whole"), F.sum(f"{exact}.rest"))), F.sum(rough))
+
+
+def _class(sales: Column, entries: Column, net: Column) -> Column:
+    """A store without sales data has no class; one with a positive net is a profit, and all others are a loss."""
+    return F.when(sales == 0, "no_data").when((entries > 0) & (net > 0), "profit").otherwise("loss")
 
 
 def usable_store_sales(stores: DataFrame) -> DataFrame:
     """One row per store and listed position whose category has both revenue and cogs."""
     return _listed(stores).select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "category", "a.revenue",
-                                  "a.cogs", F.coalesce(F.col("a.exact_net").cast("double"), "a.rough_net").alias("net"))
+                                  "a.cogs", 
+                                  F.coalesce(as_double(F.col("a.exact_net.whole"), F.col("a.exact_net.rest")), "a.rough_net").alias("net"))
 
 
 def _listed(stores: DataFrame) -> DataFrame:
@@ -54,15 +54,14 @@ def store_profit(stores: DataFrame) -> DataFrame:
     staged = stores.select("line_id", "city", F.size("sales_data").alias("_sales"),
                            F.inline(F.array(F.struct(F.filter(
                                F.transform("categories", _amounts), _complete).alias("_u")))))
-    exact = F.aggregate("_u", F.lit(0).cast(EXACT), lambda acc, x: F.try_add(acc, x["exact_net"]).cast(EXACT))
+    # One amount without an exact form, or a sum beyond it, leaves the whole part null; then the doubles count.
+    whole = F.aggregate("_u", F.lit(0).cast(WHOLE), lambda acc, x: F.try_add(acc, x["exact_net"]["whole"]))
+    rest = F.aggregate("_u", F.lit(0).cast(REST_SUM), lambda acc, x: (acc + x["exact_net"]["rest"]).cast(REST_SUM))
     rough = F.aggregate("_u", F.lit(0.0), lambda acc, x: acc + x["rough_net"])
-    summed = staged.select("line_id", "city", "_sales", F.size("_u").alias("_n"), exact.alias("_exact"), rough.alias("_rough"))
-    summed = summed.withColumn("_net", F.coalesce(F.col("_exact").cast("double"), "_rough"))
-    cls = (F.when(F.col("_sales") == 0, "no_data")
-           .when((F.col("_n") > 0) & (F.col("_net") > 0), "profit")
-           .otherwise("loss"))
-    return summed.select("line_id", "city", F.col("_n").cast("bigint").alias("usable_entries"),
-                         F.col("_net").cast("double").alias("net"), cls.alias("class"))
+    summed = staged.select("line_id", "city", "_sales", F.size("_u").alias("_n"), whole.alias("_whole"), rest.alias("_rest"), rough.alias("_rough"))
+    summed = summed.withColumn("_net", F.coalesce(as_double(F.col("_whole"), F.col("_rest")), "_rough"))
+    return summed.select("line_id", "city", F.col("_n").cast("bigint").alias("usable_entries"), F.col("_net").alias("net"),
+                         _class(F.col("_sales"), F.col("_n"), F.col("_net")).alias("class"))
 
 
 def city_profit_counts(profits: DataFrame) -> DataFrame:
@@ -92,3 +91,30 @@ def category_margin(stores: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("entries"), _total("exact_net", "rough_net").alias("net_total"),
                  _total("exact_revenue", "revenue").alias("revenue_total"))
             .withColumn("margin", F.try_divide(F.col("net_total"), F.col("revenue_total"))))
+
+
+def loss_store_causes(stores: DataFrame) -> DataFrame:
+    """For each store of class loss the category that loses most, and whether the store would profit without it.
+
+    Entries are summed for each store and category, and these for each store, so a store with very many categories is no
+    bottleneck and every line is parsed once.
+    """
+    usable = F.filter(F.transform("categories", lambda c: F.struct(c.alias("category"), _amounts(c).alias("a"))), lambda e: _complete(e["a"]))
+    entries = stores.select("line_id", "city", F.size("sales_data").alias("sales"), F.explode_outer(usable).alias("e"))
+    exact = F.col("e.a.exact_net")
+    sums = lambda n, whole, rest, rough: [F.sum(n).alias("n"), F.when(F.count(whole) == F.sum(n), F.try_sum(whole)).alias("whole"),
+                                          F.sum(rest).cast(REST_SUM).alias("rest"), F.sum(rough).alias("rough")]
+    usable_entry = F.col("e").isNotNull().cast("int")
+    by_category = entries.groupBy("line_id", "city", "sales", F.col("e.category").alias("category")).agg(
+        *sums(usable_entry, exact["whole"], exact["rest"], F.col("e.a.rough_net")))
+    net = F.coalesce(as_double(F.col("whole"), F.col("rest")), "rough")
+    # Sums that are one double are told apart by their exact parts.
+    whole, rest = carried(F.col("whole"), F.col("rest"))
+    worst = F.struct(net.alias("net"), whole.alias("whole"), rest.alias("rest"), "category")
+    by_store = by_category.withColumn("worst", F.when(F.col("n") > 0, worst)).groupBy("line_id", "city", "sales").agg(
+        F.sum("n").alias("n"), F.when(F.count("whole") == F.count("worst"), F.coalesce(F.try_sum("whole"), F.lit(0))).alias("whole"),
+        F.coalesce(F.sum("rest"), F.lit(0)).cast(REST_SUM).alias("rest"), F.sum("rough").alias("rough"), F.min("worst").alias("worst"))
+    without = F.coalesce(as_double(F.try_subtract("whole", "worst.whole"), F.col("rest") - F.col("worst.rest")), F.col("rough") - F.col("worst.net"))
+    return (by_store.where(_class(F.col("sales"), F.col("n"), net) == "loss")
+            .select("line_id", "city", net.alias("net"), F.col("worst.category").alias("worst_category"), F.col("worst.net").alias("worst_net"),
+                    F.coalesce(without > 0, F.lit(False)).alias("recovers")))

@@ -50,3 +50,8 @@ def category_net_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net margin per store category."""
     return plan.category_margin(_stores(spark, data_dir))
+
+
+def loss_store_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category that loses most in each store with a loss, and whether the store would profit without it."""
+    return plan.loss_store_causes(_stores(spark, data_dir))

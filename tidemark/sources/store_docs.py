@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.exact import exact_number
 from tidemark.functions.text import evaluate_once, strip_ws
 
-EXACT = "decimal(38,10)"
-SALES_TYPE = "map<string,struct<revenue:double,cogs:double>>"
-EXACT_SALES_TYPE = f"map<string,struct<revenue:{EXACT},cogs:{EXACT}>>"
 # Variant type names of JSON numbers.
 NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
@@ -38,7 +36,7 @@ def classify_store_lines(lines: DataFrame) -> DataFrame:
     """Parse every line and tag it ``ok``, ``skip``, ``malformed`` or ``bad_field``.
 
     Input columns: ``line_id``, ``file_name``, ``line_no``, ``line``. Output adds ``status``,
-    ``city``, ``categories``, ``sales_data`` (doubles) and ``sales_exact`` (exact decimals);
+    ``city``, ``categories``, ``sales_data`` (doubles) and ``sales_exact`` (the numbers as written);
     the typed columns are null unless the status is ``ok``.
     """
     body = F.regexp_replace(strip_ws(F.col("line")), ",$", "")
@@ -82,17 +80,15 @@ def classify_store_lines(lines: DataFrame) -> DataFrame:
                       F.array().cast("array<string>"))
     sales = F.coalesce(F.col("_sales"), F.create_map().cast("map<string,struct<revenue:variant,cogs:variant>>"))
 
-    def typed(kind: str) -> Column:
-        return F.transform_values(sales, lambda k, e: F.struct(
-            F.try_variant_get(e["revenue"], "$", kind).alias("revenue"),
-            F.try_variant_get(e["cogs"], "$", kind).alias("cogs")))
+    def amounts(number) -> Column:
+        return F.transform_values(sales, lambda k, e: F.struct(number(e["revenue"]).alias("revenue"), number(e["cogs"]).alias("cogs")))
 
     return staged.select(
         "line_id", "file_name", "line_no", "line", "status",
         F.when(ok, city).alias("city"),
         F.when(ok, cats).alias("categories"),
-        F.when(ok, typed("double")).alias("sales_data"),
-        F.when(ok, typed(EXACT)).alias("sales_exact"),
+        F.when(ok, amounts(lambda v: F.try_variant_get(v, "$", "double"))).alias("sales_data"),
+        F.when(ok, amounts(lambda v: exact_number(F.try_variant_get(v, "$", "string")))).alias("sales_exact"),
     )
 
 
