@@ -42,7 +42,7 @@ def test_city_counts_stream_survives_a_restart(spark, tmp_path):
     run()
     b.coalesce(1).write.mode("append").parquet(landing)
     run()
-    got = sorted(map(tuple, store_streams.city_table(spark, f"{work}/cities").read().collect()))
+    got = sorted(map(tuple, store_streams.read_city_counts(spark, f"{work}/cities").collect()))
     assert got == batch_counts(a.unionByName(b))
     rejects = spark.read.parquet(f"{work}/rejects").collect()
     assert [(r.line_id, r.reason) for r in rejects] == [(101, "bad_field")]
@@ -51,11 +51,10 @@ def test_city_counts_stream_survives_a_restart(spark, tmp_path):
 def test_file_deliveries_merge_once(spark, tmp_path):
     table = str(tmp_path / "cities")
     a, b = store_rows(spark, EXPORT, "a.json", 0), store_rows(spark, EXPORT_B, "b.json", 100)
-    assert store_streams.merge_export_file(spark, table, b, "b.json")
-    assert store_streams.merge_export_file(spark, table, a, "a.json")
-    assert store_streams.merge_export_file(spark, table, b, "b.json") is None
+    for delivery in (b, a, b, a.unionByName(b)):
+        store_streams.merge_export_files(delivery, table)
     got = {r.city: (r.profit_stores, r.loss_stores, r.files)
-           for r in store_streams.city_table(spark, table, with_files=True).read().collect()}
+           for r in store_streams.read_merged_cities(spark, table).collect()}
     expected = {c: (p, q) for c, p, q in batch_counts(a.unionByName(b))}
     assert {c: v[:2] for c, v in got.items()} == expected
     assert got["Avon"][2] == 2 and got["Cove"][2] == 1
@@ -65,8 +64,8 @@ def test_games_year_merges(spark, tmp_path):
     by_year, medals, _ = frames(spark)
     table = str(tmp_path / "tally")
     for year in (2020, 2012, 2016, 2020):
-        medal_merges.merge_games_year(spark, table, by_year[year], year, medals)
-    got = {(r.id, r.sport): (r.total_points, r.years) for r in medal_merges.tally_table(spark, table).read().collect()}
+        medal_merges.merge_games_year(table, by_year[year], year, medals)
+    got = {(r.id, r.sport): (r.total_points, r.years) for r in medal_merges.read_tally(spark, table).collect()}
     athletes = medal_plan.athletes_all_years(by_year)
     expected = medal_plan.athlete_tally(medal_plan.athlete_medals(athletes, medal_plan.scored_medals(medals)))
     assert {k: v[0] for k, v in got.items()} == {(r.id, r.sport): r.total_points for r in expected.collect()}

@@ -1,9 +1,7 @@
 import json
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
 from test_platform import EVENTS
-from tidemark.operators.merge import ADD, REPLACE, KeyedTable
+from tidemark.operators.changes import append_changes, newest_rows, start_changes, summed_batches
 from tidemark.plans import platform as plan
 from tidemark.plans import reports
 from tidemark.sources import platform_lines as src
@@ -54,26 +52,23 @@ def test_leaderboard_upsert_skips_retried_batches(spark, tmp_path):
     topic = st.read_topic(spark, f"{work}/topics", "competition")
     st.leaderboard_upsert_stream(topic, f"{work}/board", f"{work}/ck/board").awaitTermination()
     st.leaderboard_upsert_stream(topic, f"{work}/board", f"{work}/ck/board").awaitTermination()
-    table = KeyedTable(spark, f"{work}/board", ["competition_id", "user_id"], st.LEADERBOARD_SCHEMA)
-    got = {(r.competition_id, r.user_id): r.points for r in table.read().collect()}
-    assert got == {("k1", "u1"): 4406, ("k1", "u2"): 100, ("k2", "u3"): 0}
-
-
-SCHEMA = StructType([StructField("k", StringType()), StructField("v", LongType())])
-
-
-def test_keyed_table_merges_are_idempotent(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], SCHEMA)
-    assert table.read().count() == 0
-    a = spark.createDataFrame([("x", 1), ("y", 2)], SCHEMA)
-    b = spark.createDataFrame([("x", 10), ("z", 3)], SCHEMA)
-    assert table.merge(a, "a", ADD)
-    assert table.merge(b, "b", ADD)
-    assert not table.merge(a, "a", ADD)
-    assert dict(map(tuple, table.read().collect())) == {"x": 11, "y": 2, "z": 3}
-    assert table.merge(spark.createDataFrame([("y", 7)], SCHEMA), "c", REPLACE)
-    assert dict(map(tuple, table.read().collect())) == {"x": 11, "y": 7, "z": 3}
-    assert sorted(r.batch_id for r in table.merged_batches().collect()) == ["a", "b", "c"]
+    read = lambda: {(r.competition_id, r.user_id): r.points for r in st.read_summed_leaderboard(spark, f"{work}/board").collect()}
+    assert read() == {("k1", "u1"): 4406, ("k1", "u2"): 100, ("k2", "u3"): 0}
+    again = spark.createDataFrame([("k1", "u2", 100)], st.BOARD_SCHEMA)  # the first batch, run again after a failure
+    append_changes(again, f"{work}/board", 0)
+    assert read()["k1", "u2"] == 100
+
+
+def test_repeated_batches_count_once(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k string, v bigint"
+    batches = [(0, [("x", 1), ("y", 2)]), (1, [("x", 10), ("z", 3)]), (0, [("x", 1), ("y", 2)]), (2, [("y", None)]), (10, [("y", 7)])]
+    start_changes(spark, path, schema)
+    assert newest_rows(spark, path, ["k"], schema).count() == summed_batches(spark, path, ["k"], schema).count() == 0
+    for batch_id, rows in batches:
+        append_changes(spark.createDataFrame(rows, schema), path, batch_id)
+    start_changes(spark, path, schema)
+    assert dict(map(tuple, summed_batches(spark, path, ["k"], schema).collect())) == {"x": 11, "y": None, "z": 3}
+    assert dict(map(tuple, newest_rows(spark, path, ["k"], schema).collect())) == {"x": 10, "y": 7, "z": 3}
 
 
 def test_publish_topics_as_files(spark, tmp_path):

@@ -31,3 +31,15 @@ def newest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     values = [c for c in rows.columns if c not in (*keys, BATCH)]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
     return newest.select(*keys, "_row.*").select(*[c for c in rows.columns if c != BATCH])
+
+
+def summed_batches(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Totals of rows that each batch appended with its own sums; a batch that was written twice counts once.
+
+    A total is null if it is beyond a bigint or one of its parts is null.
+    """
+    rows = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, BATCH)]
+    once = rows.groupBy(BATCH, *keys).agg(*[F.any_value(v).alias(v) for v in values])
+    total = lambda v: F.when(F.count(v) == F.count("*"), F.sum(F.col(v).cast("decimal(19,0)")).try_cast("bigint")).alias(v)
+    return once.groupBy(*keys).agg(*map(total, values))

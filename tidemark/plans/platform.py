@@ -92,10 +92,20 @@ def competition_leaderboard(points: DataFrame) -> DataFrame:
     return points.groupBy("competition_id", "user_id").agg(total.alias("points"))
 
 
-def competition_ranks(board: DataFrame) -> DataFrame:
-    """Dense rank of users within each competition by points (runs on aggregated rows)."""
-    w = Window.partitionBy("competition_id").orderBy(F.col("points").desc())
-    return board.select("competition_id", "user_id", "points", F.dense_rank().over(w).cast("int").alias("rank"))
+def competition_ranks(board: DataFrame, width: int = 1 << 10) -> DataFrame:
+    """Dense rank of users within each competition by points; a total beyond a bigint (null) has no rank.
+
+    Only distinct totals are ranked. They are cut into ranges of ``width`` points, each ranked on its own, after as many
+    places as the ranges above it hold. So the users of one large competition are spread over many tasks.
+    """
+    totals = board.where("points is not null").select("competition_id", "points", F.floor(F.col("points") / width).alias("_range")).distinct()
+    within = Window.partitionBy("competition_id", "_range").orderBy(F.col("points").desc())
+    higher = Window.partitionBy("competition_id").orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = totals.groupBy("competition_id", "_range").agg(F.count("*").alias("_n")).select(
+        "competition_id", "_range", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
+    ranks = totals.withColumn("_rank", F.row_number().over(within)).join(above, ["competition_id", "_range"])
+    return (board.join(ranks, ["competition_id", "points"], "left")
+            .select("competition_id", "user_id", "points", (F.col("_above") + F.col("_rank")).cast("int").alias("rank")))
 
 
 def rating_deltas(records: DataFrame) -> DataFrame:

@@ -48,26 +48,26 @@ def _listed(stores: DataFrame) -> DataFrame:
     return exploded.withColumn("a", _amounts(F.col("category"))).where(_complete(F.col("a")))
 
 
-def store_profit(stores: DataFrame) -> DataFrame:
-    """Net over usable categories (exact decimals) and class profit, loss or no_data."""
+def store_profit(stores: DataFrame, *carried: str) -> DataFrame:
+    """Net over usable categories (exact decimals) and class profit, loss or no_data; ``carried`` names columns to keep."""
     # The usable list is built once per store inside a one-row generator, then read twice.
-    staged = stores.select("line_id", "city", F.size("sales_data").alias("_sales"),
+    staged = stores.select("line_id", "city", *carried, F.size("sales_data").alias("_sales"),
                            F.inline(F.array(F.struct(F.filter(
                                F.transform("categories", _amounts), _complete).alias("_u")))))
     # One amount without an exact form, or a sum beyond it, leaves the whole part null; then the doubles count.
     whole = F.aggregate("_u", F.lit(0).cast(WHOLE), lambda acc, x: F.try_add(acc, x["exact_net"]["whole"]))
     rest = F.aggregate("_u", F.lit(0).cast(REST_SUM), lambda acc, x: (acc + x["exact_net"]["rest"]).cast(REST_SUM))
     rough = F.aggregate("_u", F.lit(0.0), lambda acc, x: acc + x["rough_net"])
-    summed = staged.select("line_id", "city", "_sales", F.size("_u").alias("_n"), whole.alias("_whole"), rest.alias("_rest"), rough.alias("_rough"))
+    summed = staged.select("line_id", "city", *carried, "_sales", F.size("_u").alias("_n"), whole.alias("_whole"), rest.alias("_rest"), rough.alias("_rough"))
     summed = summed.withColumn("_net", F.coalesce(as_double(F.col("_whole"), F.col("_rest")), "_rough"))
     return summed.select("line_id", "city", F.col("_n").cast("bigint").alias("usable_entries"), F.col("_net").alias("net"),
-                         _class(F.col("_sales"), F.col("_n"), F.col("_net")).alias("class"))
+                         _class(F.col("_sales"), F.col("_n"), F.col("_net")).alias("class"), *carried)
 
 
-def city_profit_counts(profits: DataFrame) -> DataFrame:
-    """Profit and loss store counts per exact city text; no_data stores are left out."""
+def city_profit_counts(profits: DataFrame, *more: str) -> DataFrame:
+    """Profit and loss store counts per exact city text, and ``more`` columns; no_data stores are left out."""
     return (profits.where(F.col("class") != "no_data")
-            .groupBy("city")
+            .groupBy("city", *more)
             .agg(F.count_if(F.col("class") == "profit").alias("profit_stores"),
                  F.count_if(F.col("class") == "loss").alias("loss_stores")))
 

@@ -5,9 +5,8 @@ makes publishing exactly-once across restarts, and a consumer reading the folder
 stream sees only committed files. (With a Kafka connector on the classpath, the routed
 ``topic``/``value`` columns can be written to Kafka instead; see :func:`kafka_frame`.)
 
-Consumers keep their totals in checkpointed streaming state and hand each micro-batch to a
-``foreachBatch`` sink that either writes a new versioned snapshot (retries write identical
-content) or merges into a keyed table whose ledger skips batches already merged.
+Consumers keep their totals in checkpointed streaming state. Each micro-batch appends the rows it changed (see
+:mod:`tidemark.operators.changes`), and readers take the newest, so its cost does not grow with the number of users.
 """
 
 from __future__ import annotations
@@ -15,11 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from tidemark.functions import scoring
-from tidemark.operators.changes import append_changes, newest_rows, start_changes
-from tidemark.operators.merge import ADD, REPLACE, KeyedTable
+from tidemark.operators.changes import append_changes, newest_rows, start_changes, summed_batches
 from tidemark.plans import platform as plan
 from tidemark.plans import reports
 from tidemark.sources.platform_lines import parse_platform_records, route_lines
@@ -29,11 +26,10 @@ LINE_SCHEMA = "line_id bigint, received_at timestamp, line string"
 ARRIVAL_SCHEMA = "line_id bigint, received_at timestamp_ntz, line string"  # arrival times have no zone
 HOURLY_SCHEMA = "hour string, kind string, records bigint, passed bigint"
 TOPIC_SCHEMA = "line_id bigint, message string, topic string"
-LEADERBOARD_SCHEMA = StructType([StructField("competition_id", StringType()), StructField("user_id", StringType()),
-                                 StructField("points", LongType())])
-USER_SCHEMA = StructType([StructField("user_id", StringType()), StructField("solutions", LongType()),
-                          StructField("upvotes", LongType()), StructField("scored", LongType()),
-                          StructField("delta_sum", DecimalType(38, 15))])
+BOARD_KEYS = ["competition_id", "user_id"]
+BOARD_SCHEMA = "competition_id string, user_id string, points bigint"
+USER_SCHEMA = "user_id string, solutions bigint, upvotes bigint, scored bigint, delta_sum decimal(38,15)"
+PROBLEM_REPORT_SCHEMA = "most_used_language array<string>, most_difficult_category array<string>, document string"
 
 
 def read_lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
@@ -133,35 +129,41 @@ def problem_stats_stream(messages: DataFrame, snapshot_dir: str, checkpoint_dir:
     return _start(writer, checkpoint_dir, available_now)
 
 
-def leaderboard_stream(messages: DataFrame, table_path: str, checkpoint_dir: str,
-                       available_now: bool = True, text_col: str = "message") -> StreamingQuery:
-    """Keep (competition, user) totals as state; each batch replaces the changed totals."""
-    points = plan.competition_points(parse_platform_records(messages, text_col))
-    totals = plan.competition_leaderboard(points)
-    spark = messages.sparkSession
+def _keep(rows: DataFrame, mode: str, path: str, schema: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Append what each micro-batch emits to the folder of changes at ``path``."""
+    start_changes(rows.sparkSession, path, schema)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: append_changes(batch, path, batch_id))
+    return _start(writer, checkpoint_dir, available_now)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table = KeyedTable(spark, table_path, ["competition_id", "user_id"], LEADERBOARD_SCHEMA)
-        table.merge(batch, f"{checkpoint_dir}#{batch_id}", mode=REPLACE)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint_dir, available_now)
+def leaderboard_stream(messages: DataFrame, path: str, checkpoint_dir: str, available_now: bool = True,
+                       text_col: str = "message") -> StreamingQuery:
+    """Keep (competition, user) totals as state; each batch writes the changed ones. Read them with :func:`read_leaderboard`."""
+    totals = plan.competition_leaderboard(plan.competition_points(parse_platform_records(messages, text_col)))
+    return _keep(totals, "update", path, BOARD_SCHEMA, checkpoint_dir, available_now)
 
 
-def leaderboard_upsert_stream(messages: DataFrame, table_path: str, checkpoint_dir: str,
-                              available_now: bool = True, text_col: str = "message") -> StreamingQuery:
-    """Add each batch's new points into the leaderboard table; a retried batch is skipped."""
-    points = plan.competition_points(parse_platform_records(messages, text_col))
-    spark = messages.sparkSession
+def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
+    return newest_rows(spark, path, BOARD_KEYS, BOARD_SCHEMA)
+
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table = KeyedTable(spark, table_path, ["competition_id", "user_id"], LEADERBOARD_SCHEMA)
-        table.merge(plan.competition_leaderboard(batch), f"{checkpoint_dir}#{batch_id}", mode=ADD)
+def leaderboard_upsert_stream(messages: DataFrame, path: str, checkpoint_dir: str, available_now: bool = True,
+                              text_col: str = "message") -> StreamingQuery:
+    """Add each batch's points to the leaderboard without state; a batch that runs again counts once.
 
-    writer = points.writeStream.outputMode("append").foreachBatch(sink)
+    Read the leaderboard with :func:`read_summed_leaderboard`.
+    """
+    start_changes(messages.sparkSession, path, BOARD_SCHEMA)
+    points = plan.competition_points(parse_platform_records(messages, text_col))
+    writer = points.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: append_changes(plan.competition_leaderboard(batch), path, batch_id))
     return _start(writer, checkpoint_dir, available_now)
 
 
+def read_summed_leaderboard(spark: SparkSession, path: str) -> DataFrame:
+    return summed_batches(spark, path, BOARD_KEYS, BOARD_SCHEMA)
+
+
 def user_state(records: DataFrame) -> DataFrame:
     """Per-user sums from which upvotes and ratings follow; nulls where no record applies."""
     kind = F.col("kind")
@@ -187,20 +189,15 @@ def user_stats(state: DataFrame) -> DataFrame:
             .select("user_id", "upvotes", "rating", F.coalesce("best", F.lit(False)).alias("best")))
 
 
-def user_stats_stream(messages: DataFrame, table_path: str, snapshot_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, text_col: str = "message") -> StreamingQuery:
-    """Keep per-user sums from the mixed solution topic; each batch updates the user table
-    and writes a snapshot of upvotes, ratings and best contributors."""
-    state = user_state(parse_platform_records(messages, text_col))
-    spark = messages.sparkSession
+def user_stats_stream(messages: DataFrame, path: str, checkpoint_dir: str, available_now: bool = True,
+                      text_col: str = "message") -> StreamingQuery:
+    """Keep per-user sums from the mixed solution topic; each batch writes the changed users. Read them with :func:`read_user_stats`."""
+    return _keep(user_state(parse_platform_records(messages, text_col)), "update", path, USER_SCHEMA, checkpoint_dir, available_now)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table = KeyedTable(spark, table_path, ["user_id"], USER_SCHEMA)
-        version = table.merge(batch, f"{checkpoint_dir}#{batch_id}", mode=REPLACE)
-        publish(user_stats(table.read(version)), snapshot_dir, "parquet", run_id=new_run_id(batch_id))
 
-    writer = state.writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint_dir, available_now)
+def read_user_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Upvotes, ratings and best contributors from the latest sums."""
+    return user_stats(newest_rows(spark, path, ["user_id"], USER_SCHEMA))
 
 
 def solution_report_from_users(users: DataFrame) -> DataFrame:
@@ -210,7 +207,6 @@ def solution_report_from_users(users: DataFrame) -> DataFrame:
     return reports.solution_report(upvotes, ratings)
 
 
-
 def drain_platform(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
     """Route ``lines`` (a stream) and run the three consumers until the input is drained.
 
@@ -225,8 +221,7 @@ def drain_platform(spark: SparkSession, lines: DataFrame, work: str) -> DataFram
                              f"{checkpoints}/problem"),
         leaderboard_stream(read_topic(spark, topics, "competition"), f"{work}/leaderboard",
                            f"{checkpoints}/competition"),
-        user_stats_stream(read_topic(spark, topics, "solution"), f"{work}/users", f"{work}/user_stats",
-                          f"{checkpoints}/solution"),
+        user_stats_stream(read_topic(spark, topics, "solution"), f"{work}/users", f"{checkpoints}/solution"),
     ]
     for query in consumers:
         query.awaitTermination()
@@ -235,11 +230,8 @@ def drain_platform(spark: SparkSession, lines: DataFrame, work: str) -> DataFram
 
 def platform_reports(spark: SparkSession, work: str) -> DataFrame:
     """The three consumer reports from the outputs the streams left under ``work``."""
-    problem = read_latest(spark, f"{work}/problem_report", "json",
-                          "most_used_language array<string>, most_difficult_category array<string>, document string")
-    board = KeyedTable(spark, f"{work}/leaderboard", ["competition_id", "user_id"], LEADERBOARD_SCHEMA).read()
-    users = read_latest(spark, f"{work}/user_stats", "parquet",
-                        "user_id string, upvotes bigint, rating bigint, best boolean")
+    problem = read_latest(spark, f"{work}/problem_report", "json", PROBLEM_REPORT_SCHEMA)
+    board, users = read_leaderboard(spark, f"{work}/leaderboard"), read_user_stats(spark, f"{work}/users")
     empty_problem = reports.problem_report_from(
         spark.createDataFrame([], "language string, problems bigint"),
         spark.createDataFrame([], "category string, passed bigint, total bigint, pass_rate double"))
@@ -267,9 +259,7 @@ def hourly_activity_stream(lines: DataFrame, folder: str, available_now: bool =
     hour and kind. Each micro-batch writes only the hours that it changed. Late lines so correct hours written before.
     """
     counts = hourly_activity(parse_platform_records(lines, more=["received_at"]))
-    start_changes(lines.sparkSession, f"{folder}/rows", HOURLY_SCHEMA)
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, n: append_changes(batch, f"{folder}/rows", n))
-    return _start(writer, f"{folder}/checkpoint", available_now)
+    return _keep(counts, "update", f"{folder}/rows", HOURLY_SCHEMA, f"{folder}/checkpoint", available_now)
 
 
 def read_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
