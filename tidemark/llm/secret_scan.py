@@ -32,12 +32,12 @@ SENSITIVE = re.compile(r"auth|bearer|credential|key|passphrase|passw|private|pwd
 ASSIGNED = re.compile(rf"""(?:{SENSITIVE.pattern})[A-Z0-9_-]*["'`\]]*\s*[:=]>?\s*(?:(?:basic|bearer|token)\s+)?["'`]?\Z""",
                       re.IGNORECASE | re.ASCII)
 JOINED = re.compile(r"[A-Za-z0-9+/_=-]*\Z")
-BETWEEN = r"(?:\\[nrt]|[^A-Za-z0-9])*+"  # line breaks, also written as \n in a string, dots, quotes and the like
-GAP = re.compile(BETWEEN)
-# Header lines, then full lines, then what is left before the end mark: a short line, and a checksum in some formats.
-KEY_BLOCK = re.compile(rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:{BETWEEN}[A-Z][A-Za-z-]+: [^\n\\]*)*{BETWEEN}"
-                       rf"([A-Za-z0-9+/]{{32,}}=*(?:{BETWEEN}[A-Za-z0-9+/]{{32,}}=*)*"
-                       rf"(?:(?:{BETWEEN}[A-Za-z0-9+/]+=*){{1,2}}(?={BETWEEN}END))?)")
+# Line breaks, also written as \n in a string, dots, quotes and the like.
+GAP = re.compile(r"(?:\\[nrt]|[^A-Za-z0-9])*+")
+KEY_BEGIN = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
+KEY_HEADER = re.compile(r"[A-Z][A-Za-z-]++: [^\n\\]*+")
+KEY_LINE = re.compile(r"[A-Za-z0-9+/]++=*+")
+FULL_LINE = 32  # characters that a line within a key has at least
 # Not within longer strings, as those may be secrets that stand in many texts.
 WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_][A-Za-z0-9_]{3,10}(?![A-Za-z0-9+/_=-])")
 CUT_OFF = re.compile(r"[A-Za-z0-9+/_=-]*")
@@ -101,7 +101,7 @@ class SecretFinder:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
         named = sorted(end for _, kind, end in found if kind < 2)
-        found += [(m.start(1), 3, m.end(1)) for m in KEY_BLOCK.finditer(text)]
+        found += [(start, 3, end) for start, end in key_blocks(text)]
         found.sort()
         starts, ends = [start for start, _, _ in found], list(accumulate((end for _, _, end in found), max))
         inside = lambda start, end: (k := bisect_left(starts, end)) > 0 and ends[k - 1] > start
@@ -128,6 +128,33 @@ class SecretFinder:
         return sorted(found)
 
 
+def key_blocks(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the lines of each private key block, without its marks and headers.
+
+    The text is read onwards only, so the time grows with its length whatever it holds.
+    """
+    at = 0
+    while mark := KEY_BEGIN.search(text, at):
+        at = GAP.match(text, mark.end()).end()
+        while header := KEY_HEADER.match(text, at):
+            at = GAP.match(text, header.end()).end()
+        start, end = at, None
+        while (line := KEY_LINE.match(text, at)) and len(line[0].rstrip("=")) >= FULL_LINE:
+            end = line.end()
+            at = GAP.match(text, end).end()
+        if end is None:
+            continue
+        last = at
+        for _ in range(2):  # a short last line, and a checksum in some formats, count if the end mark follows
+            if not (line := KEY_LINE.match(text, last)):
+                break
+            last = GAP.match(text, line.end()).end()
+            if text.startswith("END", last):
+                end = line.end()
+                break
+        yield start, end
+
+
 def copies(text: str, values: set[str]) -> Iterator[tuple[int, int]]:
     """(start, end) of every place of ``values`` in ``text``, also within longer strings; of overlapping ones, the first."""
     lengths = defaultdict(set)
