@@ -20,7 +20,6 @@ RANGES = 16
 STATISTICS = 10
 FEATURES = WORD_BUCKETS + RANGES * STATISTICS
 TRAINING_ROWS = 12_000
-TRAINING_WORDS = 2_000  # distinct words of a training text that are used, the most frequent first
 # Letters, digits, white space, capitals, marks and bytes beyond ASCII.
 BYTE_CLASS = np.array([5 if b >= 0x80 else 3 if 65 <= b <= 90 else 0 if 97 <= b <= 122 else 1 if 48 <= b <= 57
                        else 2 if b in b" \t\n\r\x0b\x0c" else 4 for b in range(256)], np.uint8)
@@ -126,7 +125,6 @@ def train(sample: DataFrame, rows: int = TRAINING_ROWS, **options) -> Factorisat
         buckets = Buckets()
         for batch in batches:
             made = [features(t.as_py(), buckets) for t in batch.column(0)]
-            made = [(a, x) if len(a) <= TRAINING_WORDS else strongest(a, x) for a, x in made]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([a.astype(np.int32).tobytes() for a, _ in made], pa.binary()),
                  pa.array([x.tobytes() for _, x in made], pa.binary()), batch.column(1)], names=["at", "x", "label"])
@@ -136,13 +134,6 @@ def train(sample: DataFrame, rows: int = TRAINING_ROWS, **options) -> Factorisat
     return fit([(np.frombuffer(r["at"], np.int32), np.frombuffer(r["x"], np.float32), r["label"]) for r in made], **options)
 
 
-def strongest(at: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The statistics and the words with the largest values."""
-    words = np.argsort(-x[:-STATISTICS], kind="stable")[:TRAINING_WORDS - STATISTICS]
-    kept = np.concatenate([words, np.arange(len(at) - STATISTICS, len(at))])
-    return at[kept], x[kept]
-
-
 def quality_score(docs: DataFrame, model: FactorisationMachine, text: str = "text") -> Column:
     """A column of ``docs``: the probability, from 0 to 1, that a text is good. Every text gets one."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -12,14 +12,13 @@ before it without its own copies and without other secrets.
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import StringType
 
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -183,31 +182,43 @@ def secret_spans(docs: DataFrame, text: str = "text", identifiers: list[str] | N
     name, outside the other spans). A value found so is reported wherever it stands in its text.
     ``identifiers`` defaults to the most common short words of ``docs``. A null or empty text has no spans.
     """
-    identifiers = common_words(docs, text) if identifiers is None else identifiers
-    words = docs.sparkSession.sparkContext.broadcast(identifiers)
+    finder = _shared_finder(docs, text, identifiers, novel_bytes_per_char)
 
     @F.pandas_udf("array<struct<kind:string,start:long,end:long>>")
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = SecretFinder(words.value, novel_bytes_per_char)
+        spans = finder().spans
         for batch in texts:
-            yield pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in finder.spans(t)] for t in batch],
-                            dtype=object)
+            yield pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans(t)] for t in batch], dtype=object)
 
     return scan(F.col(text))
 
 
-def redact(text: str | None, spans) -> str | None:
-    """``text`` with every run of overlapping spans replaced by ``[SECRET]``."""
-    if text is None or spans is None or not len(spans):
+def _shared_finder(docs: DataFrame, text: str, identifiers: list[str] | None, novel_bytes_per_char: float) -> Callable[[], SecretFinder]:
+    words = docs.sparkSession.sparkContext.broadcast(common_words(docs, text) if identifiers is None else identifiers)
+    return lambda: SecretFinder(words.value, novel_bytes_per_char)
+
+
+def redacted(docs: DataFrame, text: str = "text", identifiers: list[str] | None = None,
+             novel_bytes_per_char: float = NOVEL_BYTES_PER_CHAR) -> Column:
+    """A column of ``docs``: its texts with every run of overlapping secrets (see :func:`secret_spans`) replaced by a mark."""
+    finder = _shared_finder(docs, text, identifiers, novel_bytes_per_char)
+
+    @F.pandas_udf("string")
+    def replace(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        spans = finder().spans
+        for batch in texts:
+            yield pd.Series([redact(t, [(a, b) for a, _, b in spans(t)]) for t in batch], dtype=object)
+
+    return replace(F.col(text))
+
+
+def redact(text: str | None, spans: list[tuple[int, int]]) -> str | None:
+    """``text`` with every run of overlapping (start, end) spans replaced by ``[SECRET]``."""
+    if text is None or not spans:
         return text
     kept, at = [], 0
-    for span in sorted(spans, key=lambda s: s["start"]):
-        if span["start"] >= at:
-            kept += [text[at:span["start"]], "[SECRET]"]
-        at = max(at, span["end"])
+    for start, end in sorted(spans):
+        if start >= at:
+            kept += [text[at:start], "[SECRET]"]
+        at = max(at, end)
     return "".join([*kept, text[at:]])
-
-
-@F.pandas_udf(StringType())
-def redacted(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    return pd.Series(list(map(redact, texts, spans)), dtype=object)
