@@ -21,12 +21,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Rows without an id or without words belong to no group and stay. Of rows that repeat an id, one stays.
+    Rows without an id or without words belong to no group and stay. Of rows that repeat an id and its text, one stays.
     """
     groups = shingle_join.near_duplicates(docs.where("doc_id is not null"))
     dropped = groups.where("n_shingles > 0 and doc_id != component_id").select("doc_id").distinct()
     others = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return others.where("doc_id is not null").dropDuplicates(["doc_id"]).union(others.where("doc_id is null"))
+    return others.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(others.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark."""
-    text = secret_scan.redacted(F.col("text"), secret_scan.secret_spans(docs))
-    changed = docs.withColumn("text", text)
+    changed = docs.withColumn("text", secret_scan.redacted(docs))
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 
