@@ -121,6 +121,8 @@ def test_unrepresentable_scores_do_not_fail_the_job(spark):
     texts = ["competition k1 u1 p c Hard s Passed Go 1e-300 1", "problem u1 p c Hard s Passed Go 1e-300",
              "problem u1 p c Hard s Passed Go 5", "problem u2 p c Hard s Passed Go 5"]
     recs = records(spark, texts)
-    assert plan.competition_points(recs).count() == 0
+    points = plan.competition_points(recs)
+    assert [(r.line_id, r.points) for r in points.collect()] == [(0, None)]  # a scorable line keeps its row
+    assert [r.points for r in plan.competition_leaderboard(points).collect()] == [None]
     ratings = {r.user_id: r.rating for r in plan.user_ratings(plan.rating_deltas(recs)).collect()}
     assert ratings == {"u1": None, "u2": 3232}
