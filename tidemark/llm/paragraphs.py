@@ -1,10 +1,9 @@
 """Find passages that texts share, paragraph by paragraph, and keep each passage once.
 
-Lines are paragraphs. But a shared passage may begin anywhere in a line, so others are set by their words: a text breaks
-where a word pair hashes lower than its neighbours, and a paragraph is a few pieces between breaks. Equal
-passages thus hold equal paragraphs wherever they stand. MinHash values of a paragraph's word n-grams
-form bands; paragraphs that share a band are compared exactly, and similar ones form groups. Lines are
-compared with lines only: a chain of similar paragraphs that overlap would link different passages of a text.
+Lines are paragraphs. MinHash values of a line's word n-grams form bands; lines that share a band are compared
+exactly, and similar ones form groups. But a shared passage may begin and end anywhere within lines, so runs of 20
+words are short paragraphs too. Of each few neighbouring runs, only the one whose first word pair hashes lowest counts, so
+equal passages hold equal runs wherever they stand (:mod:`tidemark.llm.word_windows`).
 """
 
 from collections.abc import Iterator
@@ -16,63 +15,37 @@ from pyspark.sql import DataFrame, functions as F
 from tidemark.llm.occurrences import LATER, ONCE, replies_of, rows_of, stored_chunks, with_replies
 from tidemark.llm.shingle_join import linked_sets, node_of
 from tidemark.llm.shingles import WORD_BASE, digest, distinct, hashed_words, mixed, word_runs
+from tidemark.llm.word_windows import NO_ID, Windows, with_first_places
 from tidemark.session import checkpointed
 
 # Two sets of similarity 0.75 share a band with probability 1 - (1 - 0.75**2)**5 = 0.98.
 BANDS, ROWS = 5, 2
-REACH = 4  # a break hashes lower than this many word pairs on either side, so pieces have 9 words on average
-PIECES = 3
-LEAST_WORDS = 16
+LEAST_WORDS = 16  # of a line
 SEEDS = np.random.default_rng(6).integers(1, 1 << 63, (BANDS, ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def piece_starts(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The words at which pieces begin: the first word of each text, and each break."""
-    following = np.concatenate([words[1:], [np.uint64(0)]])
-    following[firsts[1:][firsts[1:] > 0] - 1] = 0
-    # Texts are moved apart, so that none influences the breaks of another.
-    counts = np.diff(firsts)
-    place = np.arange(len(words)) + np.repeat(np.arange(1, len(counts) + 1), counts) * REACH
-    values = np.full(len(words) + (len(counts) + 1) * REACH, np.iinfo(np.uint64).max)
-    values[place] = mixed(words * WORD_BASE + following)
-    lowest = np.ones(len(words), bool)
-    for k in range(1, REACH + 1):
-        lowest &= (values[place] < values[place - k]) & (values[place] <= values[place + k])
-    lowest[firsts[:-1][counts > 0]] = True
-    return np.flatnonzero(lowest)
-
-
 def line_starts(raw: np.ndarray, starts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The words at which lines begin: the first word of each text, and each after a line break."""
     line = np.cumsum((raw == 0x0A) | (raw == 0x0D))[starts]
     return distinct(np.concatenate([firsts[:-1][np.diff(firsts) > 0], np.flatnonzero(np.diff(line)) + 1]))
 
 
-class Paragraphs:
-    """The paragraphs of a chunk of texts that are long enough to count: first word, end word and place in bytes.
-
-    They are the texts' ``lines``, or else runs of pieces.
-    """
+class Lines:
+    """The lines of a chunk of texts that are long enough to count: first word, end word and place in bytes."""
 
-    def __init__(self, row: dict, size: int, percent: int, lines: bool):
+    def __init__(self, row: dict, size: int):
         raw, offsets = np.frombuffer(row["texts"], np.uint8), np.array([0, *row["ends"]], np.int64)
         starts, ends, words, firsts = hashed_words(raw, offsets)
-        pieces, count = (line_starts(raw, starts, firsts), 1) if lines else (piece_starts(words, firsts), PIECES)
-        text = np.searchsorted(firsts, pieces, "right") - 1
-        last = np.searchsorted(pieces, firsts[text + 1])  # the number of the next text's first piece
-        k = np.arange(len(pieces))
-        full = (k + count <= last) | (k == np.searchsorted(pieces, firsts[text]))
-        until = np.append(pieces, len(words))[np.minimum(k + count, last)]
-        full &= until - pieces >= max(LEAST_WORDS, size)
-        # A paragraph that is similar to the one before, which it overlaps, would link a text with itself.
-        inside, both = until[:-1] - pieces[1:] - size + 1, until[1:] - pieces[:-1] - size + 1
-        full[1:] &= (text[1:] != text[:-1]) | (100 * inside < percent * both)
-        self.first, self.until, self.text = pieces[full], until[full], text[full]
+        first = line_starts(raw, starts, firsts)
+        until = np.append(first[1:], len(words))[:len(first)]
+        long = until - first >= max(LEAST_WORDS, size)
+        self.first, self.until = first[long], until[long]
+        self.text = np.searchsorted(firsts, self.first, "right") - 1
         self.start, self.end = starts[self.first], ends[self.until - 1]
         self.grams, self.size = word_runs(words, size), size
 
     def names(self) -> np.ndarray:
-        """For each paragraph, a name for each band, and one for its n-grams altogether."""
+        """For each line, a name for each band, and one for its n-grams altogether."""
         names = np.zeros((len(self.first), BANDS + 1), np.uint64)
         if len(names):
             edges = np.stack([self.first, self.until - self.size + 1], 1).ravel()
@@ -86,15 +59,8 @@ class Paragraphs:
         return names
 
     def shared(self, names: np.ndarray, replies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which bands occur in other paragraphs, and which paragraphs an earlier chunk holds too.
-
-        Paragraphs that overlap often have a band in common; that alone is no repeat.
-        """
-        again = np.zeros(names.shape, bool)
-        for k in range(1, PIECES):
-            overlap = self.first[k:] < self.until[:-k]
-            again[k:] |= overlap[:, None] & (names[k:] == names[:-k])
-        known, counts = np.unique(names[~again], return_counts=True)
+        """Which bands occur in other lines, and which lines an earlier chunk holds too."""
+        known, counts = np.unique(names, return_counts=True)
         place = np.searchsorted(known, names)
         return ((counts > 1) | (replies != ONCE))[place[:, :BANDS]], replies[place[:, BANDS]] >= LATER
 
@@ -102,13 +68,13 @@ class Paragraphs:
         return distinct(self.grams[self.first[k]:self.until[k] - self.size + 1])
 
 
-def colliding_paragraphs(chunks: DataFrame, size: int, percent: int, lines: bool) -> DataFrame:
-    """A row for each paragraph that shares a band with another; of equal ones, only the first has its text."""
-    known = with_replies(chunks, lambda row: Paragraphs(row, size, percent, lines).names().ravel(), "found")
+def colliding_lines(chunks: DataFrame, size: int) -> DataFrame:
+    """A row for each line that shares a band with another; of equal ones, only the first has its text."""
+    known = with_replies(chunks, lambda row: Lines(row, size).names().ravel(), "found")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            found = Paragraphs(row, size, percent, lines)
+            found = Lines(row, size)
             names = found.names()
             bands, shared, elsewhere = names[:, :BANDS], *found.shared(names, replies_of(row, "found"))
             rows, seen = [], set()
@@ -129,42 +95,38 @@ def colliding_paragraphs(chunks: DataFrame, size: int, percent: int, lines: bool
                                                  "grams array<long>, text binary"))
 
 
-def shared_paragraphs(found: DataFrame, size: int, percent: int) -> DataFrame:
-    """``chunk, start, end, first_id, stays`` of each paragraph in a group of several.
-
-    The paragraph of the smallest doc_id stays, and so do others of its text that overlap it.
-    """
+def shared_lines(found: DataFrame, size: int, percent: int) -> DataFrame:
+    """``chunk, start, end, first_id, stays`` of each line in a group of several; the one of the smallest doc_id stays."""
     graph = linked_sets(found, size, percent).withColumnRenamed("node", "key")
     grouped = found.select("chunk", "doc_id", "start", "end", "key").join(graph, "key", "left").select(
         "chunk", "start", "end", F.coalesce("component", "key").alias("group"),
         F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "chunk", "start", "end").alias("place"))
     first = grouped.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    overlaps = "chunk = first.chunk and start < first.end and end > first.start"
-    return grouped.join(first, "group").select("chunk", "start", "end", F.col("first.doc_id").alias("first_id"),
-                                               F.expr(overlaps).alias("stays"))
+    return grouped.join(first, "group").select("chunk", "start", "end", F.coalesce("first.doc_id", F.lit(NO_ID)).alias("first_id"),
+                                               (F.col("place") == F.col("first")).alias("stays"))
 
 
 def cut_shared_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
                           percent: int = 75) -> DataFrame:
     """``doc_id, n_bytes, shared, removed, first_ids, kept`` for every row of ``docs``.
 
-    Paragraphs are similar when their sets of ``size``-word n-grams are ``percent`` % similar (Jaccard) or
-    more. Of each group that such links connect, the paragraph with the smallest doc_id stays. ``shared``
-    and ``removed`` are the maximal runs of bytes in paragraphs of any group and in removed ones, as (start,
-    end); ``first_ids`` are the documents whose paragraphs stay for them; ``kept`` is the remaining text.
-    Paragraphs under 16 words are never shared. A null text is empty; rows with the same id are texts of
-    their own; a null id comes last.
+    Lines are similar when their sets of ``size``-word n-grams are ``percent`` % similar (Jaccard) or
+    more. Of each group that such links connect, the line with the smallest doc_id stays. Equal passages within or across
+    lines are found from 27 words on, and mostly from 22 on, up to a few words at either end; the one with the smallest doc_id stays.
+    ``shared`` and ``removed`` are the maximal runs of bytes in passages of any group and in removed ones, as (start,
+    end); ``first_ids`` are the documents whose passages stay for them; ``kept`` is the remaining text.
+    Lines under 16 words are never shared by themselves. A word or phrase that is repeated on and on is one passage. A null text is
+    empty; rows with the same id are texts of their own; a null id comes last. Passages within lines are known by 64-bit hashes.
     """
     chunks = stored_chunks(docs, doc_id, text)
-    lines, runs_of_pieces = (shared_paragraphs(colliding_paragraphs(chunks, size, percent, k), size, percent) for k in (True, False))
-    found = lines.union(runs_of_pieces)
-    spans = checkpointed(found.groupBy("chunk").agg(F.collect_list(F.struct("start", "end", "first_id", "stays")).alias("spans")))
+    lines = shared_lines(colliding_lines(chunks, size), size, percent)
+    spans = checkpointed(lines.groupBy("chunk").agg(F.collect_list(F.struct("start", "end", "first_id", "stays")).alias("spans")))
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def covered(length: int, spans: list[dict]) -> np.ndarray:
+    def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         edges = np.zeros(length + 1, np.int32)
-        np.add.at(edges, [s["start"] for s in spans], 1)
-        np.add.at(edges, [s["end"] for s in spans], -1)
+        np.add.at(edges, starts, 1)
+        np.add.at(edges, ends, -1)
         return np.cumsum(edges[:-1]) > 0
 
     def runs(marks: np.ndarray) -> list[dict]:
@@ -173,12 +135,15 @@ def cut_shared_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            raw, spans = np.frombuffer(row["texts"], np.uint8), row["spans"] or []
-            shared, gone = covered(len(raw), spans), covered(len(raw), [s for s in spans if not s["stays"]])
+            raw, lines = np.frombuffer(row["texts"], np.uint8), row["spans"] or []
+            starts, ends, first_ids, stays = (
+                np.concatenate([np.array([line[name] for line in lines], values.dtype), values])
+                for name, values in zip(("start", "end", "first_id", "stays"), Windows(row).shared(row["places"])))
+            shared, gone = covered(len(raw), starts, ends), covered(len(raw), starts[~stays], ends[~stays])
             firsts: list[set[int]] = [set() for _ in row["ends"]]
-            for s, k in zip(spans, np.searchsorted(row["ends"], [s["start"] for s in spans], "right")):
-                if s["first_id"] is not None:
-                    firsts[k].add(s["first_id"])
+            pairs = np.stack([np.searchsorted(row["ends"], starts, "right"), first_ids], 1)[first_ids != NO_ID]
+            for k, first in np.unique(pairs, axis=0).tolist():
+                firsts[k].add(first)
             texts = [slice(a, b) for a, b in zip([0, *row["ends"]], row["ends"])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row["doc_ids"], pa.int64()), pa.array([t.stop - t.start for t in texts], pa.int64()),
@@ -188,5 +153,5 @@ def cut_shared_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                 names=["doc_id", "n_bytes", "shared", "removed", "first_ids", "kept"])
 
     runs_type = "array<struct<start:long,end:long>>"
-    return chunks.join(spans, "chunk", "left").mapInArrow(
+    return with_first_places(chunks, "places").join(spans, "chunk", "left").mapInArrow(
         cut, f"doc_id long, n_bytes long, shared {runs_type}, removed {runs_type}, first_ids array<long>, kept binary")
