@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.llm.frequent import most_frequent
 from tidemark.llm.lexicon import Lexicon, build_lexicon
 from tidemark.llm.pieces import PIECE, PieceEncoder
 from tidemark.llm.shingles import text_slices
@@ -176,8 +177,7 @@ def frequent_words(docs: DataFrame, text: str = "text", limit: int = LEXICON_WOR
                                              names=["word", "n"])
 
     counted = docs.select(F.col(text).cast("string")).mapInArrow(count, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [r["word"] for r in top.collect()]
+    return most_frequent(counted, limit)
 
 
 def share_file(spark: SparkSession, data: np.ndarray) -> str:
