@@ -112,7 +112,8 @@ def cut_shared_paragraphs(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     Lines are similar when their sets of ``size``-word n-grams are ``percent`` % similar (Jaccard) or
     more. Of each group that such links connect, the line with the smallest doc_id stays. Equal passages within or across
-    lines are always found from 27 words on, and half of them at 22 words, up to a few words at either end; the one with the smallest doc_id stays.
+    lines are always found from 27 words on, and half of them at 22 words, up to a few words at either end; the one
+    with the smallest doc_id stays.
     ``shared`` and ``removed`` are the maximal runs of bytes in passages of any group and in removed ones, as (start,
     end); ``first_ids`` are the documents whose passages stay for them; ``kept`` is the remaining text.
     Lines under 16 words are never shared by themselves. A word or phrase that is repeated on and on is one passage. A null text is

@@ -67,7 +67,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when strings of 400 bytes that occur more than once are cut out."""
     cut = repeated_text.cut_repeats(load(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed")
 
 
 def shared_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
