@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import medals, platform, requests, stores
+from tidemark.session import checkpointed
 from tidemark.sources import platform_lines, request_log, store_docs
 from tidemark.sources.sinks import new_run_id, publish, read_latest
 from tidemark.streaming import platform as platform_streams
@@ -64,12 +65,13 @@ def parse_billing_lines(text: DataFrame) -> DataFrame:
 
 def medal_report_job(athletes_by_year: Mapping[int, DataFrame], medal_rows: DataFrame, coaches: DataFrame,
                      out_dir: str) -> DataFrame:
-    """Rank athletes and coaches and write the two-list report as one file."""
+    """Rank athletes and coaches; write both rankings, and the two-list report as one file."""
     spark = medal_rows.sparkSession
     athletes = medals.athletes_all_years(athletes_by_year)
     scored = medals.scored_medals(medal_rows)
-    best = medals.best_athlete_per_sport(medals.athlete_tally(medals.athlete_medals(athletes, scored)))
-    top = medals.top_coaches(medals.coach_tally(medals.coach_medals(athletes, coaches, scored)))
+    publish(medals.best_athlete_per_sport(medals.athlete_tally(medals.athlete_medals(athletes, scored))), f"{out_dir}/athletes")
+    publish(medals.top_coaches(medals.coach_tally(medals.coach_medals(athletes, coaches, scored))), f"{out_dir}/coaches")
+    best, top = read_latest(spark, f"{out_dir}/athletes"), read_latest(spark, f"{out_dir}/coaches")
     publish(medals.medal_report(best, top).select(F.col("line").alias("value")), f"{out_dir}/report", "text",
             single_file=True)
     return parse_medal_report(read_latest(spark, f"{out_dir}/report", "text", "value string"))
@@ -82,14 +84,14 @@ def parse_medal_report(text: DataFrame) -> DataFrame:
     return text.select(lists[0].alias("athletes"), lists[1].alias("coaches"))
 
 
-def platform_report_job(stream: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+def platform_report_job(stream: DataFrame, lines: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
     """Route platform lines and drain the three consumers; quarantine unparsable records.
 
     ``stream`` and ``lines`` are the same input, as a stream and as a table. Each run reads all of it anew. To continue where a
-    stream stopped, call ``drain_platform`` with its folder.
+    stream stopped, call ``drain_platform`` with its folder, ``streams/<run_id>``.
     """
     spark = lines.sparkSession
-    reports = platform_streams.drain_platform(spark, stream, f"{out_dir}/streams/{new_run_id()}")
+    reports = platform_streams.drain_platform(spark, stream, f"{out_dir}/streams/{run_id or new_run_id()}")
     publish(platform_lines.platform_line_rejects(lines), f"{out_dir}/rejects")
     publish(reports, f"{out_dir}/report", "json")
     return read_latest(spark, f"{out_dir}/report", "json", "report string, document string")
@@ -100,41 +102,71 @@ def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_latest(spark, f"{out_dir}/rejects")
 
 
-def run_jobs(inputs: Inputs, out_dir: str) -> dict[str, DataFrame]:
-    """Run the store, request, medal and platform jobs; return each written report and quarantine by name."""
+def run_jobs(inputs: Inputs, out_dir: str, run_id: str | None = None) -> dict[str, DataFrame]:
+    """Run the store, request, medal and platform jobs; return each written report and quarantine by name.
+
+    ``run_id`` names the folder of the platform job's streams.
+    """
     spark = inputs.medals.sparkSession
     return {
         "store_profit_report": store_report_job(inputs.store_lines, f"{out_dir}/stores"),
         "request_billing_report": billing_report_job(inputs.request_lines, f"{out_dir}/requests"),
         "medal_rankings_report": medal_report_job(inputs.athletes, inputs.medals, inputs.coaches, f"{out_dir}/medals"),
-        "platform_stream_reports": platform_report_job(inputs.platform_stream, inputs.platform_lines, f"{out_dir}/platform"),
+        "platform_stream_reports": platform_report_job(inputs.platform_stream, inputs.platform_lines, f"{out_dir}/platform", run_id),
         "store_doc_rejects": quarantine(spark, f"{out_dir}/stores"),
         "request_log_rejects": quarantine(spark, f"{out_dir}/requests"),
         "platform_line_rejects": quarantine(spark, f"{out_dir}/platform"),
     }
 
 
-def key_figures(inputs: Inputs) -> DataFrame:
-    """What the four jobs report, as rows of one shape: ``report``, what it is about (``names``) and its ``numbers``."""
-    def rows(report: str, table: DataFrame, names: list[str], numbers: list[str]) -> DataFrame:
-        return table.select(F.lit(report).alias("report"), F.array(*[F.col(c).cast("string") for c in names]).alias("names"),
-                            F.array(*[F.col(c).cast("bigint") for c in numbers]).alias("numbers"))
+def _figures(report: str, table: DataFrame, names: list[str], numbers: list[str]) -> DataFrame:
+    return table.select(F.lit(report).alias("report"), F.array(*[F.col(c).cast("string") for c in names]).alias("names"),
+                        F.array(*[F.col(c).cast("bigint") for c in numbers]).alias("numbers"))
 
-    cities = stores.city_profit_counts(stores.store_profit(store_docs.parse_store_docs(inputs.store_lines, keep_exact=True)))
-    bills = requests.client_billing(requests.price_requests(requests.admitted_from_lines(inputs.request_lines)))
-    athletes, scored = medals.athletes_all_years(inputs.athletes), medals.scored_medals(inputs.medals)
-    best = medals.best_athlete_per_sport(medals.athlete_tally(medals.athlete_medals(athletes, scored)))
-    top = medals.top_coaches(medals.coach_tally(medals.coach_medals(athletes, inputs.coaches, scored)))
-    records = platform_lines.parse_platform_records(inputs.platform_lines)
+
+def _all_figures(cities: DataFrame, bills: DataFrame, best: DataFrame, top: DataFrame, languages: DataFrame, categories: DataFrame,
+                 board: DataFrame, contributors: DataFrame, ratings: DataFrame) -> DataFrame:
     figures = [
-        rows("store", cities, ["city"], ["profit_stores", "loss_stores"]),
-        rows("request", bills, ["client_id"], ["correct", "total", "cost"]),
-        rows("athlete", best, ["sport"], ["id", "total_points"]),
-        rows("coach", top, ["country", "rank"], ["coach_id", "total_points"]),
-        rows("language", platform.most_used_languages(records), ["language"], ["problems"]),
-        rows("category", platform.hardest_categories(records), ["category"], ["passed", "total"]),
-        rows("competition", platform.competition_leaderboard(platform.competition_points(records)), ["competition_id", "user_id"], ["points"]),
-        rows("contributor", platform.best_contributors(platform.user_upvotes(records)), ["user_id"], ["upvotes"]),
-        rows("rating", platform.user_ratings(platform.rating_deltas(records)), ["user_id"], ["rating"]),
+        _figures("store", cities, ["city"], ["profit_stores", "loss_stores"]),
+        _figures("request", bills, ["client_id"], ["correct", "total", "cost"]),
+        _figures("athlete", best, ["sport"], ["id", "total_points"]),
+        _figures("coach", top, ["country", "rank"], ["coach_id", "total_points"]),
+        _figures("language", languages, ["language"], ["problems"]),
+        _figures("category", categories, ["category"], ["passed", "total"]),
+        _figures("competition", board, ["competition_id", "user_id"], ["points"]),
+        _figures("contributor", contributors, ["user_id"], ["upvotes"]),
+        _figures("rating", ratings, ["user_id"], ["rating"]),
     ]
     return reduce(DataFrame.unionByName, figures)
+
+
+def key_figures(inputs: Inputs) -> DataFrame:
+    """What the four jobs report, as rows of one shape: ``report``, what it is about (``names``) and its ``numbers``.
+
+    They are computed from the inputs; :func:`run_jobs_for_figures` reads them from the jobs' outputs.
+    """
+    athletes, scored = medals.athletes_all_years(inputs.athletes), medals.scored_medals(inputs.medals)
+    records = platform_lines.parse_platform_records(inputs.platform_lines)
+    return _all_figures(
+        stores.city_profit_counts(stores.store_profit(store_docs.parse_store_docs(inputs.store_lines, keep_exact=True))),
+        requests.client_billing(requests.price_requests(requests.admitted_from_lines(inputs.request_lines))),
+        medals.best_athlete_per_sport(medals.athlete_tally(medals.athlete_medals(athletes, scored))),
+        medals.top_coaches(medals.coach_tally(medals.coach_medals(athletes, inputs.coaches, scored))),
+        platform.most_used_languages(records), platform.hardest_categories(records),
+        platform.competition_leaderboard(platform.competition_points(records)),
+        platform.best_contributors(platform.user_upvotes(records)), platform.user_ratings(platform.rating_deltas(records)))
+
+
+def run_jobs_for_figures(inputs: Inputs, out_dir: str) -> DataFrame:
+    """Run the four jobs and return the rows of :func:`key_figures`, read from what the jobs wrote."""
+    spark, run_id = inputs.medals.sparkSession, new_run_id()
+    written = run_jobs(inputs, out_dir, run_id)
+    streams = f"{out_dir}/platform/streams/{run_id}"
+    problems = platform_lines.parse_platform_records(platform_streams.read_published_topic(spark, f"{streams}/topics", "problem"), "message")
+    users = checkpointed(platform_streams.read_user_stats(spark, f"{streams}/users"))
+    return _all_figures(
+        written["store_profit_report"], written["request_billing_report"],
+        read_latest(spark, f"{out_dir}/medals/athletes"), read_latest(spark, f"{out_dir}/medals/coaches"),
+        platform.most_used_languages(problems), platform.hardest_categories(problems),
+        platform_streams.read_leaderboard(spark, f"{streams}/leaderboard"),
+        users.where("best"), users.where(F.col("rating").isNotNull()))
