@@ -17,11 +17,20 @@ REST_SUM = f"decimal(37,{DECIMALS})"
 
 def exact_number(text: Column) -> Column:
     """A written number as ``whole`` and ``rest``; null if it has over 38 digits before or 28 behind the point."""
+    return exact_parts(plain_number(text))
+
+
+def plain_number(text: Column) -> Column:
+    """A written number without an exponent; null if it has one and no decimal type holds it."""
     # Numbers with an exponent come from doubles, whose 17 digits one of three types holds, unless they are tiny.
     value = text.try_cast("double")
     fits = F.coalesce(*[F.when(F.abs(value) < limit, text.try_cast(kind).cast("string"))
                         for limit, kind in ((1e9, f"decimal(38,{DECIMALS})"), (1e23, "decimal(38,14)"), (1e38, WHOLE))])
-    plain = F.when(~text.contains("E"), text).when(fits.cast("double") == value, fits)
+    return F.when(~text.contains("E"), text).when(fits.cast("double") == value, fits)
+
+
+def exact_parts(plain: Column) -> Column:
+    """A number written without an exponent as ``whole`` and ``rest``."""
     digits = F.rtrim(F.when(plain.contains("."), F.substring_index(plain, ".", -1)).otherwise(""), F.lit("0"))
     rest = F.concat(F.when(plain.startswith("-"), "-0.").otherwise("0."), digits).try_cast(REST)
     whole = F.substring_index(plain, ".", 1).try_cast(WHOLE)

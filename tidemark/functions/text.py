@@ -15,7 +15,7 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(" \t\n\v\f\r"))
 
 
 def ws_tokens(col: Column) -> Column:

@@ -39,17 +39,18 @@ CITY_REPORT_SCHEMA = "city string, profit_stores bigint, loss_stores bigint"
 def store_report_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Classify every store and write one JSON line per city; quarantine rejected lines."""
     spark = lines.sparkSession
-    parsed = store_docs.parse_store_docs(lines, keep_exact=True)
-    counts = stores.city_profit_counts(stores.store_profit(parsed))
+    judged = checkpointed(stores.judged_lines(store_docs.classify_store_lines(lines)))
+    counts = stores.city_profit_counts(judged.where(F.col("reason").isNull()))
     publish(counts.select("city", "profit_stores", "loss_stores"), f"{out_dir}/report", "json")
-    publish(store_docs.store_doc_rejects(lines), f"{out_dir}/rejects")
+    publish(judged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "line", "reason"), f"{out_dir}/rejects")
     return read_latest(spark, f"{out_dir}/report", "json", CITY_REPORT_SCHEMA)
 
 
 def billing_report_job(lines: DataFrame, out_dir: str) -> DataFrame:
     """Bill every client and write 'client correct/total cost' lines; quarantine bad lines."""
     spark = lines.sparkSession
-    billing = requests.client_billing(requests.price_requests(requests.admitted_from_lines(lines)))
+    winners = checkpointed(requests.slot_winners_and_predictions(request_log.log_records(lines)))
+    billing = requests.client_billing(requests.price_requests(requests.admitted_from_winners(winners)))
     publish(requests.billing_lines(billing), f"{out_dir}/report", "text")
     publish(request_log.request_log_rejects(lines), f"{out_dir}/rejects")
     return parse_billing_lines(read_latest(spark, f"{out_dir}/report", "text", "value string"))

@@ -146,7 +146,11 @@ def duplicate_request_share(requests: DataFrame, first: DataFrame) -> DataFrame:
 
 def admitted_from_lines(lines: DataFrame) -> DataFrame:
     """Parse, deduplicate, pair and admit the requests of a gateway log (``line_id, line``)."""
-    winners = slot_winners_and_predictions(request_log.log_records(lines))
+    return admitted_from_winners(slot_winners_and_predictions(request_log.log_records(lines)))
+
+
+def admitted_from_winners(winners: DataFrame) -> DataFrame:
+    """Pair and admit requests. The winners are read twice: for a bound of all capacities, and to be admitted."""
     return admit_requests(paired_from_winners(winners), capacity_bound=winners_capacity_bound(winners))
 
 

@@ -17,9 +17,14 @@ def _complete(entry: Column) -> Column:
     return entry.isNotNull() & entry["revenue"].isNotNull() & entry["cogs"].isNotNull()
 
 
-def _amounts(category: Column) -> Column:
+def _found(category: Column) -> Column:
+    """What a store sold of a category, as doubles and exactly."""
+    return F.struct(F.try_element_at("sales_data", category).alias("entry"), F.try_element_at("sales_exact", category).alias("exact"))
+
+
+def _amounts(found: Column) -> Column:
     """Revenue, cogs and their difference of a category, each as a double and exactly."""
-    entry, exact = F.try_element_at("sales_data", category), F.try_element_at("sales_exact", category)
+    entry, exact = found["entry"], found["exact"]
     return F.struct(entry["revenue"].alias("revenue"), entry["cogs"].alias("cogs"), exact["revenue"].alias("exact_revenue"),
                     exact["cogs"].alias("exact_cogs"), minus(exact["revenue"], exact["cogs"]).alias("exact_net"),
                     (entry["revenue"] - entry["cogs"]).alias("rough_net"))
@@ -45,7 +50,7 @@ def usable_store_sales(stores: DataFrame) -> DataFrame:
 def _listed(stores: DataFrame) -> DataFrame:
     exploded = stores.select("line_id", "city", "categories", "sales_data", "sales_exact",
                              F.posexplode("categories").alias("pos", "category"))
-    return exploded.withColumn("a", _amounts(F.col("category"))).where(_complete(F.col("a")))
+    return exploded.withColumn("a", _amounts(_found(F.col("category")))).where(_complete(F.col("a")))
 
 
 def store_profit(stores: DataFrame, *carried: str) -> DataFrame:
@@ -53,7 +58,7 @@ def store_profit(stores: DataFrame, *carried: str) -> DataFrame:
     # The usable list is built once per store inside a one-row generator, then read twice.
     staged = stores.select("line_id", "city", *carried, F.size("sales_data").alias("_sales"),
                            F.inline(F.array(F.struct(F.filter(
-                               F.transform("categories", _amounts), _complete).alias("_u")))))
+                               F.transform(F.transform("categories", _found), _amounts), _complete).alias("_u")))))
     # One amount without an exact form, or a sum beyond it, leaves the whole part null; then the doubles count.
     whole = F.aggregate("_u", F.lit(0).cast(WHOLE), lambda acc, x: F.try_add(acc, x["exact_net"]["whole"]))
     rest = F.aggregate("_u", F.lit(0).cast(REST_SUM), lambda acc, x: (acc + x["exact_net"]["rest"]).cast(REST_SUM))
@@ -64,6 +69,16 @@ def store_profit(stores: DataFrame, *carried: str) -> DataFrame:
                          _class(F.col("_sales"), F.col("_n"), F.col("_net")).alias("class"), *carried)
 
 
+def judged_lines(classified: DataFrame) -> DataFrame:
+    """Every store's city and class, and every rejected line with its ``reason``, from one pass over classified lines."""
+    rejected = F.col("status").isin("malformed", "bad_field")
+    kept = [F.when(rejected, F.col(c)).alias(c) for c in ("file_name", "line_no", "line")]
+    rows = classified.where(F.col("status") != "skip").select("line_id", *kept, "city", "categories", "sales_data", "sales_exact",
+                                                              F.when(rejected, F.col("status")).alias("reason"))
+    return store_profit(rows, "file_name", "line_no", "line", "reason").select(
+        "line_id", "file_name", "line_no", "line", "reason", "city", F.when(F.col("reason").isNull(), F.col("class")).alias("class"))
+
+
 def city_profit_counts(profits: DataFrame, *more: str) -> DataFrame:
     """Profit and loss store counts per exact city text, and ``more`` columns; no_data stores are left out."""
     return (profits.where(F.col("class") != "no_data")
@@ -99,7 +114,7 @@ def loss_store_causes(stores: DataFrame) -> DataFrame:
     Entries are summed for each store and category, and these for each store, so a store with very many categories is no
     bottleneck and every line is parsed once.
     """
-    usable = F.filter(F.transform("categories", lambda c: F.struct(c.alias("category"), _amounts(c).alias("a"))), lambda e: _complete(e["a"]))
+    usable = F.filter(F.transform("categories", lambda c: F.struct(c.alias("category"), _amounts(_found(c)).alias("a"))), lambda e: _complete(e["a"]))
     entries = stores.select("line_id", "city", F.size("sales_data").alias("sales"), F.explode_outer(usable).alias("e"))
     exact = F.col("e.a.exact_net")
     sums = lambda n, whole, rest, rough: [F.sum(n).alias("n"), F.when(F.count(whole) == F.sum(n), F.try_sum(whole)).alias("whole"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.exact import exact_number
+from tidemark.functions.exact import exact_parts, plain_number
 from tidemark.functions.text import evaluate_once, strip_ws
 
 # Variant type names of JSON numbers.
@@ -80,15 +80,18 @@ def classify_store_lines(lines: DataFrame) -> DataFrame:
                       F.array().cast("array<string>"))
     sales = F.coalesce(F.col("_sales"), F.create_map().cast("map<string,struct<revenue:variant,cogs:variant>>"))
 
-    def amounts(number) -> Column:
-        return F.transform_values(sales, lambda k, e: F.struct(number(e["revenue"]).alias("revenue"), number(e["cogs"]).alias("cogs")))
+    def amounts(entries: Column, number) -> Column:
+        return F.transform_values(entries, lambda k, e: F.struct(number(e["revenue"]).alias("revenue"), number(e["cogs"]).alias("cogs")))
+
+    # Numbers become plain text in steps of their own, since each next step looks at the text many times.
+    written = amounts(amounts(sales, lambda v: F.try_variant_get(v, "$", "string")), plain_number)
 
     return staged.select(
         "line_id", "file_name", "line_no", "line", "status",
         F.when(ok, city).alias("city"),
         F.when(ok, cats).alias("categories"),
-        F.when(ok, amounts(lambda v: F.try_variant_get(v, "$", "double"))).alias("sales_data"),
-        F.when(ok, amounts(lambda v: exact_number(F.try_variant_get(v, "$", "string")))).alias("sales_exact"),
+        F.when(ok, amounts(sales, lambda v: F.try_variant_get(v, "$", "double"))).alias("sales_data"),
+        F.when(ok, amounts(written, exact_parts)).alias("sales_exact"),
     )
 
 
