@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -121,3 +122,14 @@ def test_long_sums_do_not_stop_other_rows(spark):
     assert [tuple(r)[:5] for r in plan.retry_effect_by_user(records).collect()] == [("b", 1, 0, 0, 7)]
 
 
+def test_only_messages_are_shuffled_to_find_retries(spark):
+    """Made-up lines; white space at the ends of a line doesn't make it another submission."""
+    lines = ["problem a p math Easy s1 Passed Java 100", " problem a p math Easy s1 Passed Java 100\t", "problem a p math Easy s2 Odd Java x",
+             "competition k a p math Hard s3 Passed Java 100 5", "competition k a p math Hard s3 Passed Java 100 5",
+             "solution b 3", "solution b 3", "solution b 4", "solution b p s4 -2", "solution b p s4 -2", "solution c p s5 1", "ping", "", None]
+    table = spark.createDataFrame([*enumerate(lines)], "line_id long, line string")
+    found = plan.retry_effect_by_user(parse_platform_records(table, more=["problem_id", "message"]))
+    first = [x for x in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in x][-1]
+    assert re.search(r"hashpartitioning\(message#\d+, \d+\)", first)
+    assert sorted(map(tuple, found.collect())) == [("a", 2, 1, 29925, 0, 109.6 + 132.0), ("b", 2, 0, 0, 1, 0.0)]
+    assert plan.retry_effect_by_user(parse_platform_records(table.limit(0), more=["problem_id", "message"])).count() == 0

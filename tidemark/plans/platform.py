retry_effect_by_user: shuffle only messages to find retried lines

Symptom: The query shuffled far more than it reads, 149 MB for a table of 0.04 GB.
Evidence: The grouping that finds equal lines moved each message together with nine fields parsed from it: 119 of the 149 MB.
Fix: Group by the message alone and parse each different message after the shuffle; solutions, which are never resubmissions, are no longer summed per problem.
Effect: at 1 GB of input CPU 502 -> 508 s, shuffle 1.64 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 411 -> 470 MB; at 6 GB of input CPU 2008 -> 2028 s, shuffle 10.30 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 805 -> 906 MB; with hot keys, at 1 GB of input CPU 523 -> 549 s, shuffle 1.64 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 411 -> 470 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import scoring
 from tidemark.operators.joint_ratings import joint_ratings
 from tidemark.operators.ranking import exact_ratio, ties_at_extreme
+from tidemark.sources.platform_lines import parse_platform_records
 
 PASSED = "Passed"
 
@@ -242,21 +243,23 @@ def problem_profiles(records: DataFrame) -> DataFrame:
 
 
 def retry_effect_by_user(records: DataFrame) -> DataFrame:
-    """Retried lines and real resubmissions of each user, and what the retries add (records with ``problem_id`` and ``message``).
+    """Retried lines and real resubmissions of each user, and what the retries add (records with ``message``).
 
     Messages carry a submission id, so equal ones are one submission, sent again. All but the first of them are retries, and of the
     different messages of one user on one problem, all but the first are resubmissions. So counts are enough, and no history is sorted.
+    A message holds all fields of its record. So only messages are shuffled to find equal ones, and each is parsed again after that.
     """
+    messages = records.groupBy("message").agg((F.count("*") - 1).alias("retries"), F.min("line_id").alias("line_id"))
+    different = parse_platform_records(messages, "message", ["problem_id", "retries"])
     points = scoring.competition_points(F.col("status"), F.col("difficulty"), F.col("runtime"), F.col("time_taken"))
     delta = scoring.rating_delta(F.col("status"), F.col("difficulty"), F.col("runtime"))
     attempt = F.col("kind") != "solution"
-    messages = (records.groupBy("message", "kind", "competition_id", "user_id", "problem_id", "status", "difficulty", "runtime",
-                                "time_taken", "upvotes").agg((F.count("*") - 1).alias("retries")))
     times = F.col("retries").cast("decimal(18,0)")
-    extra = messages.select("kind", "competition_id", "user_id", "problem_id", "retries",
-                            F.when(F.col("kind") == "competition", points.cast("decimal(19,0)") * times).alias("points"),
-                            (F.col("upvotes").cast("decimal(19,0)") * times).alias("upvotes"),
-                            F.when(attempt, delta * F.col("retries")).alias("rating"))
+    # Solutions are never resubmissions, so they need no sums of their own for each problem.
+    extra = different.select("kind", "competition_id", "user_id", F.when(attempt, F.col("problem_id")).alias("problem_id"), "retries",
+                             F.when(F.col("kind") == "competition", points.cast("decimal(19,0)") * times).alias("points"),
+                             (F.col("upvotes").cast("decimal(19,0)") * times).alias("upvotes"),
+                             F.when(attempt, delta * F.col("retries")).alias("rating"))
     sums = ["retries", "points", "upvotes"]
     by_problem = (extra.groupBy("kind", "competition_id", "user_id", "problem_id")
                   .agg(*[F.sum(c).alias(c) for c in sums], scoring.steady_sum("rating").alias("rating"),
