@@ -4,7 +4,7 @@ from conftest import lines_frame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip_ws
-from tidemark.plans import jobs
+from tidemark.plans import jobs, requests
 
 # Made-up lines.
 STORES = ["[", '{"city": "Rome", "categories": ["a"], "sales_data": {"a": {"revenue": 5, "cogs": 2}}},', '{"city": 3}', "broken", "]"]
@@ -39,6 +39,16 @@ def test_the_request_job_reads_each_line_for_the_bills_and_for_the_rejects(spark
     assert sorted(tuple(r) for r in report.collect()) == [("c1", 1, 1, 700), ("c2", 0, 1, 700)]
 
 
+def test_admission_reads_each_line_once(spark):
+    """The bound of all capacities and the admission share one pass, also with repeated, empty and missing lines."""
+    texts = [*LOG, *LOG, "", None, "r4 c1 cart/add t -1.0", "r4 200", "r5 c3 cart/add t 3", "r5 500", "r6 c4 cart/add t x"]
+    lines, seen = counted(lines_frame(spark, texts))
+    admitted = requests.admitted_from_lines(lines).select("request_id", "client_id", "predicted_status", "actual_status").collect()
+    assert seen.value == len(texts)
+    assert sorted(map(tuple, admitted)) == [("r1", "c1", "200", "200"), ("r2", "c2", "500", "200"), ("r5", "c3", "500", "500")]
+    assert requests.admitted_from_lines(lines_frame(spark, ["ping"])).count() == 0
+
+
 def test_only_white_space_at_the_ends_is_stripped(spark):
     texts = {"\t a  b \r\n\f\v": "a  b", " \n": "", "a \u2028": "a \u2028", "\u00a0a ": "\u00a0a"}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws(F.col("t")).alias("s")).collect()

@@ -159,20 +159,21 @@ def slot_winners_and_predictions(records: DataFrame) -> DataFrame:
 
     One grouping handles both kinds: requests by (client, slot), keeping the smallest
     (request id, endpoint, servers) struct; predictions by request id, keeping the smallest
-    status. Both combine map-side before the shuffle.
+    status. Both combine map-side before the shuffle. Each kind leaves the other's fields null, so
+    one struct serves both, and all that reads the winners can share one shuffle.
     """
     is_request = F.col("kind") == "request"
-    winner = F.struct("request_id", "endpoint", "servers_down_text", "servers_down", "outage")
+    first = F.struct(F.when(is_request, F.col("request_id")).alias("request_id"), "endpoint", "servers_down_text", "servers_down",
+                     "outage", "predicted_status")
     grouped = (records.groupBy(is_request.alias("_is_request"),
                                F.when(is_request, F.col("client_id")).otherwise(F.col("request_id")).alias("_a"),
                                F.when(is_request, F.col("slot")).alias("_b"))
-               .agg(F.min(F.when(is_request, winner)).alias("_w"),
-                    F.min(F.when(~is_request, F.col("predicted_status"))).alias("_p")))
+               .agg(F.min(first).alias("_first")))
     return grouped.select(
-        F.when(F.col("_is_request"), F.col("_w.request_id")).otherwise(F.col("_a")).alias("request_id"),
+        F.when(F.col("_is_request"), F.col("_first.request_id")).otherwise(F.col("_a")).alias("request_id"),
         F.when(F.col("_is_request"), F.struct(F.col("_a").alias("client_id"), F.col("_b").alias("slot"),
-                                              "_w.endpoint", "_w.servers_down", "_w.outage")).alias("w"),
-        F.col("_p").alias("p"))
+                                              "_first.endpoint", "_first.servers_down", "_first.outage")).alias("w"),
+        F.col("_first.predicted_status").alias("p"))
 
 
 def paired_from_winners(winners: DataFrame) -> DataFrame:
@@ -185,10 +186,13 @@ def paired_from_winners(winners: DataFrame) -> DataFrame:
 
 
 def winners_capacity_bound(winners: DataFrame, servers: int = SERVERS) -> Column:
-    """A capacity bound from the per-slot winners (every paired request is one of them), so the
-    bound reads the same first-stage rows instead of the log again."""
-    return capacity_bound_of(winners.where(F.col("w").isNotNull() & ~F.col("w.outage"))
-                             .select(F.col("w.servers_down").alias("servers_down")), "servers_down", servers)
+    """A capacity bound from the per-slot winners (every paired request is one of them).
+
+    Predictions have no ``w.outage``, so the filter drops them too. A test of ``w`` itself would be moved below the grouping, and
+    then Spark would parse and shuffle the log a second time instead of reading the winners' shuffle again.
+    """
+    return capacity_bound_of(winners.where(~F.col("w.outage")).select(F.col("w.servers_down").alias("servers_down")),
+                             "servers_down", servers)
 
 
 def client_retry_bursts(records: DataFrame) -> DataFrame:
