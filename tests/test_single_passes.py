@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip_ws
 from tidemark.plans import jobs, requests
+from tidemark.sources.sinks import read_latest
+from tidemark.streaming import platform as streams
 
 # Made-up lines.
 STORES = ["[", '{"city": "Rome", "categories": ["a"], "sales_data": {"a": {"revenue": 5, "cogs": 2}}},', '{"city": 3}', "broken", "]"]
@@ -49,6 +51,20 @@ def test_admission_reads_each_line_once(spark):
     assert requests.admitted_from_lines(lines_frame(spark, ["ping"])).count() == 0
 
 
+def test_problem_counts_update_their_state_once(spark, tmp_path):
+    """Each micro-batch loads and saves the counts once, however often its report reads them; lines without a problem give an empty report."""
+    for name, texts, expected in (
+            ("some", ["problem a p math Easy s Passed Java 1", "problem a p math Easy s Failed C 1", "problem a p x Easy s Passed C 1", "ping", ""],
+             (["C"], ["math"])), ("none", ["ping"], ([], []))):
+        spark.createDataFrame([*enumerate(texts)], "line_id long, message string").withColumn("topic", F.lit("problem")).write.parquet(f"{tmp_path}/{name}/topics")
+        messages = streams.read_topic(spark, f"{tmp_path}/{name}/topics", "problem")
+        query = streams.problem_stats_stream(messages, f"{tmp_path}/{name}/report", f"{tmp_path}/{name}/checkpoint")
+        query.awaitTermination()
+        assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) == (3 if name == "some" else 0)
+        report = read_latest(spark, f"{tmp_path}/{name}/report", "json", streams.PROBLEM_REPORT_SCHEMA).first()
+        assert (report.most_used_language, report.most_difficult_category) == expected
+
+
 def test_only_white_space_at_the_ends_is_stripped(spark):
     texts = {"\t a  b \r\n\f\v": "a  b", " \n": "", "a \u2028": "a \u2028", "\u00a0a ": "\u00a0a"}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws(F.col("t")).alias("s")).collect()

@@ -19,6 +19,7 @@ from tidemark.functions import scoring
 from tidemark.operators.changes import append_changes, newest_rows, start_changes, summed_batches
 from tidemark.plans import platform as plan
 from tidemark.plans import reports
+from tidemark.session import checkpointed
 from tidemark.sources.platform_lines import parse_platform_records, route_lines
 from tidemark.sources.sinks import new_run_id, publish, read_latest
 
@@ -114,16 +115,14 @@ def problem_stats_stream(messages: DataFrame, snapshot_dir: str, checkpoint_dir:
              .agg(F.count("*").alias("n"), F.count_if(F.col("status") == plan.PASSED).alias("passed")))
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        # The report reads the state several times; keep this batch's (small) state for it.
-        batch.persist()
-        try:
-            counts = batch.groupBy("language").agg(F.sum("n").alias("problems"))
-            rates = (batch.groupBy("category").agg(F.sum("passed").alias("passed"), F.sum("n").alias("total"))
-                     .withColumn("pass_rate", F.col("passed") / F.col("total")))
-            publish(reports.problem_report_from(counts, rates), snapshot_dir, "json",
-                    run_id=new_run_id(batch_id), single_file=True)
-        finally:
-            batch.unpersist()
+        # The report reads the counts several times, and each read of the batch itself loads and saves the whole state again. So they
+        # are written first, as one file: there is a row per language and category.
+        counted = checkpointed(batch.repartition(1))
+        counts = counted.groupBy("language").agg(F.sum("n").alias("problems"))
+        rates = (counted.groupBy("category").agg(F.sum("passed").alias("passed"), F.sum("n").alias("total"))
+                 .withColumn("pass_rate", F.col("passed") / F.col("total")))
+        publish(reports.problem_report_from(counts, rates), snapshot_dir, "json",
+                run_id=new_run_id(batch_id), single_file=True)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(snapshot)
     return _start(writer, checkpoint_dir, available_now)
